@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adlens.functions.text import nonblank
+from adlens.functions.text import nonblank, nonblank_sql
 
 # Id columns in priority order, each with its primary-id prefix and its
 # all-ids prefix.
@@ -74,3 +74,25 @@ def all_user_ids() -> Column:
             ]
         )
     )
+
+
+# Reference SQL (DuckDB) over a view named bid_log.
+_ANY_ID_SQL = " OR ".join(nonblank_sql(name) for name, _, _ in ID_COLUMNS)
+
+_PRIMARY_ID_SQL = (
+    "CASE "
+    + " ".join(f"WHEN {nonblank_sql(name)} THEN '{prefix}: ' || {name}" for name, prefix, _ in ID_COLUMNS)
+    + " END"
+)
+
+_ALL_IDS_SQL = (
+    "list_filter(["
+    + ", ".join(f"CASE WHEN {nonblank_sql(name)} THEN '{prefix}: ' || {name} END" for name, _, prefix in ID_COLUMNS)
+    + "], lambda x: x IS NOT NULL)"
+)
+
+USER_ID_FILTER_SQL = f"SELECT sessionid FROM bid_log WHERE {_ANY_ID_SQL}"
+
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, {_PRIMARY_ID_SQL} AS user_id FROM bid_log"
+
+ALL_USER_IDS_SQL = f"SELECT sessionid, {_ALL_IDS_SQL} AS ids FROM bid_log"

@@ -77,3 +77,23 @@ def utf16_length(c: Column | str) -> Column:
     """Length of ``c`` in UTF-16 code units, so an emoji counts 2."""
     c = F.col(c) if isinstance(c, str) else c
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
+
+
+# The same rules as SQL text for DuckDB, used by the reference queries.
+def nonblank_sql(c: str) -> str:
+    """DuckDB: true when ``c`` holds a non-white-space character."""
+    return f"coalesce(regexp_matches({c}, '{_NON_WHITESPACE}'), false)"
+
+
+def lenient_double_sql(c: str) -> str:
+    """DuckDB: ``c`` parsed as a double by the rules of :func:`lenient_double`."""
+    t = f"regexp_replace({c}, '{_JAVA_TRIM}', '', 'g')"
+    return (
+        f"coalesce(CASE WHEN regexp_matches({t}, '{_JAVA_DOUBLE}') "
+        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
+    )
+
+
+def utf16_length_sql(c: str) -> str:
+    """DuckDB: length of ``c`` in UTF-16 code units."""
+    return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import geohash
-from adlens.functions.text import lenient_double
+from adlens.functions.geohash import GEOHASH_ALPHABET, geohash
+from adlens.functions.text import lenient_double, lenient_double_sql
 from adlens.operators.joins import broadcast_if_small
 from adlens.operators.tags import parse_area_cache
 from adlens.sinks.keyed import upsert_keyed_table
@@ -150,3 +150,38 @@ def business_area_tags_long(log: DataFrame, area_cells: DataFrame) -> DataFrame:
     side = broadcast_if_small(area_cells.select("geohash", "areas"))
     joined = cells.join(side, "geohash", "inner")
     return joined.select("sessionid", "geohash", F.explode("areas").alias("tag"))
+
+
+# Reference SQL (DuckDB) over views named bid_log and area_cache.
+def _geohash_sql(lat: str, long: str) -> str:
+    bits = CELL_PRECISION * 5 // 2
+    scale = float(1 << bits)
+    x = f"least(greatest(floor(({long} + 180.0) / 360.0 * {scale})::BIGINT, 0), {(1 << bits) - 1})"
+    y = f"least(greatest(floor(({lat} + 90.0) / 180.0 * {scale})::BIGINT, 0), {(1 << bits) - 1})"
+    code = (
+        f"list_sum(list_transform(range({bits}), lambda i: "
+        f"((({x} >> i) & 1) << (2 * i + 1)) | ((({y} >> i) & 1) << (2 * i))))"
+    )
+    total = CELL_PRECISION * 5
+    return (
+        f"array_to_string(list_transform(range({CELL_PRECISION}), lambda k: "
+        f"substr('{GEOHASH_ALPHABET}', ((({code}) >> ({total - 5} - 5 * k)) & 31)::INT + 1, 1)), '')"
+    )
+
+
+_PARSED_POINTS_SQL = f"""
+SELECT sessionid, {lenient_double_sql('long')} AS long, {lenient_double_sql('lat')} AS lat FROM bid_log
+"""
+
+GEO_BOUNDS_SQL = f"""
+SELECT sessionid, long, lat FROM ({_PARSED_POINTS_SQL})
+WHERE long BETWEEN {MIN_LONG} AND {MAX_LONG} AND lat BETWEEN {MIN_LAT} AND {MAX_LAT}
+"""
+
+GEO_CELLS_SQL = f"SELECT sessionid, {_geohash_sql('lat', 'long')} AS geohash FROM ({GEO_BOUNDS_SQL})"
+
+TAG_BUSINESS_AREA_SQL = f"""
+SELECT sessionid, tag FROM (
+  SELECT c.sessionid, unnest(list_filter(string_split(a.areas, ','), lambda p: p <> '' AND p <> 'null')) AS tag
+  FROM ({GEO_CELLS_SQL}) c JOIN area_cache a USING (geohash))
+"""

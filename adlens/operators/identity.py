@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import all_user_ids
+from adlens.functions.ids import ALL_USER_IDS_SQL, all_user_ids
 from adlens.operators import profiles as P
 from adlens.operators import tags as T
 from adlens.operators.graph import connected_components
@@ -92,3 +92,39 @@ def unified_profiles(
     per_first = kept.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     labelled = per_first.join(components.select(F.col("id").alias("first_id"), "component"), "first_id")
     return labelled.groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+
+
+# Reference SQL (DuckDB) over a view named bid_log.
+_ROWS_WITH_IDS_SQL = f"SELECT * FROM ({ALL_USER_IDS_SQL}) WHERE len(ids) > 0"
+
+IDENTITY_EDGES_SQL = f"SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst FROM ({_ROWS_WITH_IDS_SQL})"
+
+IDENTITY_VERTICES_SQL = f"""
+SELECT id, count(*) FILTER (WHERE pos = 1)::BIGINT AS payload_rows
+FROM (SELECT unnest(ids) AS id, unnest(range(1, len(ids) + 1)) AS pos FROM ({_ROWS_WITH_IDS_SQL}))
+GROUP BY id
+"""
+
+# Reachability by a recursive walk over both directions of every edge.
+CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT src AS a, dst AS b FROM ({IDENTITY_EDGES_SQL})
+  UNION SELECT dst, src FROM ({IDENTITY_EDGES_SQL})
+),
+walk(id, reach) AS (
+  SELECT a, a FROM e
+  UNION SELECT w.id, e.b FROM walk w JOIN e ON w.reach = e.a
+)
+SELECT id, min(reach) AS component FROM walk GROUP BY id
+"""
+
+COMPONENT_MEMBERS_SQL = f"""
+SELECT component, list_sort(list(id)) AS members FROM ({CONNECTED_COMPONENTS_SQL}) GROUP BY component
+"""
+
+COMPONENT_SIZE_SQL = f"""
+SELECT c.component, count(*)::BIGINT AS ids, coalesce(sum(f.n), 0)::BIGINT AS log_rows
+FROM ({CONNECTED_COMPONENTS_SQL}) c
+LEFT JOIN (SELECT ids[1] AS id, count(*) AS n FROM ({_ROWS_WITH_IDS_SQL}) GROUP BY 1) f USING (id)
+GROUP BY c.component
+"""

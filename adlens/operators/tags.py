@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import has_user_id, primary_user_id
-from adlens.functions.text import nonblank, utf16_length
+from adlens.functions.text import nonblank, nonblank_sql, utf16_length, utf16_length_sql
+from adlens.sources.app_dict import APP_DICT_LATEST_SQL
 from adlens.operators.joins import broadcast_if_small
 
 OTHER = "其他"  # "other": the app tag of an unknown app id
@@ -195,3 +196,60 @@ def drop_stop_words(tags: DataFrame, stop_words: DataFrame, word: str = "_word")
     """Remove keyword candidates (non-NULL ``word``) that equal a stop word."""
     stops = broadcast_if_small(stop_words.select(F.col("word").alias("_stop")))
     return tags.join(stops, F.col(word) == F.col("_stop"), "left_anti")
+
+
+# Reference SQL (DuckDB) for the single-family taggers, over a view named bid_log.
+def _tag_sql(*tag_exprs: str, source: str = "bid_log") -> str:
+    items = ", ".join(tag_exprs)
+    return (
+        f"SELECT sessionid, tag FROM (SELECT sessionid, unnest([{items}]) AS tag FROM {source}) "
+        "WHERE tag IS NOT NULL"
+    )
+
+
+def _code_sql(column: str, codes: dict, other: str) -> str:
+    whens = " ".join(f"WHEN {column} = {value!r} THEN '{code}'" for value, code in codes.items())
+    return f"CASE {whens} ELSE '{other}' END"
+
+
+TAG_AD_SLOT_SQL = _tag_sql(
+    "CASE WHEN adspacetype > 0 THEN printf('LC%02d', adspacetype) END",
+    f"CASE WHEN {nonblank_sql('adspacetypename')} THEN 'LN' || adspacetypename END",
+)
+
+TAG_CHANNEL_SQL = _tag_sql(
+    f"CASE WHEN adplatformproviderid >= {CHANNEL_MIN_ID} THEN 'CN' || adplatformproviderid::VARCHAR END"
+)
+
+TAG_OS_SQL = _tag_sql(_code_sql("client", OS_CODES, OS_OTHER))
+
+TAG_NETWORK_SQL = _tag_sql(_code_sql("networkmannername", NETWORK_CODES, NETWORK_OTHER))
+
+TAG_CARRIER_SQL = _tag_sql(_code_sql("ispname", CARRIER_CODES, CARRIER_OTHER))
+
+TAG_REGION_SQL = _tag_sql(
+    f"CASE WHEN {nonblank_sql('provincename')} THEN 'ZP' || provincename END",
+    f"CASE WHEN {nonblank_sql('cityname')} THEN 'ZC' || cityname END",
+)
+
+_APP_TAG_SQL = (
+    f"CASE WHEN {nonblank_sql('appname')} THEN 'APP' || appname "
+    f"WHEN {nonblank_sql('appid')} THEN 'APP' || coalesce(d.name, '{OTHER}') END"
+)
+
+TAG_APP_SQL = f"""
+SELECT sessionid, {_APP_TAG_SQL} AS tag
+FROM bid_log l LEFT JOIN ({APP_DICT_LATEST_SQL}) d USING (appid)
+WHERE {_APP_TAG_SQL} IS NOT NULL
+"""
+
+TAG_KEYWORDS_SQL = f"""
+SELECT sessionid, 'K' || w AS tag
+FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS w FROM bid_log)
+WHERE {utf16_length_sql('w')} BETWEEN {KEYWORD_MIN_UNITS} AND {KEYWORD_MAX_UNITS}
+  AND w NOT IN (SELECT word FROM stop_words)
+"""
+
+_AREA_CACHE_SQL = """
+SELECT geohash, list_filter(string_split(areas, ','), lambda p: p <> '' AND p <> 'null') AS areas FROM area_cache
+"""

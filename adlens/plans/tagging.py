@@ -153,3 +153,15 @@ def custom_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
         area_cells_as_given(spark, data_dir),
         custom=[hour_of_day_tagger()],
     )
+
+
+# Reference SQL (DuckDB) for the per-user region tags, over a view named bid_log.
+def _region_user_tags_sql() -> str:
+    from adlens.functions.ids import PRIMARY_USER_ID_SQL
+
+    tags = T.TAG_REGION_SQL.replace("FROM bid_log", "FROM (SELECT l.*, u.user_id FROM bid_log l POSITIONAL JOIN (" + PRIMARY_USER_ID_SQL + ") u)")
+    tags = tags.replace("SELECT sessionid, tag FROM (SELECT sessionid,", "SELECT user_id, tag FROM (SELECT user_id,")
+    return f"SELECT user_id, tag, count(*)::BIGINT AS weight FROM ({tags}) WHERE user_id IS NOT NULL GROUP BY ALL"
+
+
+REGION_USER_TAGS_SQL = _region_user_tags_sql()
