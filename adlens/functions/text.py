@@ -25,13 +25,13 @@ WHITESPACE_CLASS = (
 _NON_WHITESPACE = "[^" + WHITESPACE_CLASS + "]"
 
 # Java's integer grammar: optional sign and ASCII digits, nothing else.
-_JAVA_INT = r"^[+-]?[0-9]+$"
+_JAVA_INT = r"^[+-]?[0-9]+\z"
 
 # Java's floating-point grammar (decimal form): optional sign, digits with an
 # optional point or a leading point, optional exponent and an optional type
 # suffix; or the exact words NaN and Infinity.
 _JAVA_DOUBLE = (
-    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$"
+    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))\z"
 )
 
 # Characters that Java's String.trim removes from both ends.

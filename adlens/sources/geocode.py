@@ -41,7 +41,7 @@ def _objects(v: Column, path: str) -> Column:
 def usable(doc: Column) -> Column:
     """True for a parsed body with a non-zero integer status and a non-empty regeocode."""
     status = F.try_variant_get(doc, "$.status", "string")
-    status_ok = status.rlike(r"^[+-]?[0-9]+$") & (status.try_cast("long") != 0)
+    status_ok = status.rlike(r"^[+-]?[0-9]+\z") & (status.try_cast("long") != 0)
     regeo = F.try_variant_get(doc, "$.regeocode", "variant")
     regeo_ok = _is_object(regeo) & (_kind(regeo) != F.lit("OBJECT<>"))
     return F.coalesce(_is_object(doc) & status_ok & regeo_ok, F.lit(False))
