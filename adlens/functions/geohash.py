@@ -4,9 +4,10 @@ The standard geohash halves longitude over [-180, 180] and latitude over
 [-90, 90] alternately, longitude first, and writes five bits per character.
 Taking ``bits`` halvings per axis at once, the halvings are the binary digits
 of ``floor((long + 180) / 360 * 2^bits)`` and of the same expression for
-latitude.  The two digit strings are interleaved with ``zip_with``, cut into
-five-bit groups and mapped through the base-32 alphabet.  Every input
-appears once in the expression tree, so the generated code stays small.
+latitude.  Each character is then five of those digits, read with shifts
+and masks, looked up in the base-32 alphabet.  The expression is plain
+arithmetic, so it compiles into whole-stage generated code; the two axis
+numbers are common subexpressions that Spark evaluates once per row.
 """
 
 from __future__ import annotations
@@ -18,12 +19,11 @@ from pyspark.sql import functions as F
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
 
-def _axis_bits(value: Column, low: float, span: float, bits: int) -> Column:
-    """The ``bits`` halvings of one axis as a string of 0s and 1s."""
+def _axis(value: Column, low: float, span: float, bits: int) -> Column:
+    """The ``bits`` halvings of one axis as the digits of a non-negative number."""
     top = (1 << bits) - 1
     cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits)))
-    clamped = F.least(F.greatest(cell.cast("long"), F.lit(0).cast("long")), F.lit(top).cast("long"))
-    return F.lpad(F.bin(clamped), bits, "0")
+    return F.least(F.greatest(cell.cast("long"), F.lit(0).cast("long")), F.lit(top).cast("long"))
 
 
 def geohash(lat: Column | str, long: Column | str, precision: int = 8) -> Column:
@@ -39,11 +39,15 @@ def geohash(lat: Column | str, long: Column | str, precision: int = 8) -> Column
     total = precision * 5
     lon_bits = (total + 1) // 2
     lat_bits = total // 2
-    xb = F.split(_axis_bits(long, -180.0, 360.0, lon_bits), "")
-    yb = F.split(_axis_bits(lat, -90.0, 180.0, lat_bits), "")
-    interleaved = F.array_join(F.zip_with(xb, yb, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    groups = F.regexp_extract_all(interleaved, F.lit("([01]{5})"), 1)
-    chars = F.transform(
-        groups, lambda g: F.substr(F.lit(GEOHASH_ALPHABET), F.conv(g, 2, 10).cast("int") + 1, F.lit(1))
-    )
-    return F.array_join(chars, "")
+    x = _axis(long, -180.0, 360.0, lon_bits)
+    y = _axis(lat, -90.0, 180.0, lat_bits)
+    chars = []
+    for k in range(precision):
+        value = None
+        for j in range(5):
+            n = 5 * k + j  # position of the bit from the left, 0-based
+            axis, index = (x, lon_bits - 1 - n // 2) if n % 2 == 0 else (y, lat_bits - 1 - n // 2)
+            bit = F.shiftleft(F.shiftright(axis, index).bitwiseAND(F.lit(1)), 4 - j)
+            value = bit if value is None else value.bitwiseOR(bit)
+        chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (value + 1).cast("int"), F.lit(1)))
+    return F.concat(*chars)

@@ -34,8 +34,9 @@ _JAVA_DOUBLE = (
     r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))\z"
 )
 
-# Characters that Java's String.trim removes from both ends.
+# Characters that Java's String.trim removes from both ends (U+0000 to U+0020).
 _JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def nonblank(c: Column | str) -> Column:
@@ -67,7 +68,7 @@ def lenient_double(c: Column | str) -> Column:
     ``NaN`` and ``Infinity`` name special values).  Anything else becomes 0.0.
     """
     c = F.col(c) if isinstance(c, str) else c
-    t = F.regexp_replace(c, _JAVA_TRIM, "")
+    t = F.btrim(c, F.lit(_JAVA_TRIM_CHARS))
     body = F.regexp_replace(t, "[fFdD]$", "")
     parsed = F.when(t.rlike(_JAVA_DOUBLE), body.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0)).cast("double")
