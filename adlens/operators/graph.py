@@ -10,7 +10,11 @@ plain minimum-label propagation needs, so long chains stay cheap.
 * small-star: every node links itself and each smaller neighbour to the
   smallest of them.
 
-Each step is a min-aggregate per node and a join back to the edges; the
+String ids are first replaced by long ids that keep their order (a range
+partitioning sorted within partitions, numbered by
+``monotonically_increasing_id`` and checkpointed so the numbering is fixed),
+so every round shuffles pairs of longs; the labels are mapped back at the
+end.  Each step is a min-aggregate per node and a join back to the edges; the
 aggregate is partial before the shuffle, and adaptive execution splits the
 join for a node with a huge degree (a placeholder id shared by many
 devices), so no node's neighbour list is ever gathered in one place.  Edge
@@ -72,20 +76,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(
-    spark: SparkSession,
-    vertices: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-) -> DataFrame:
-    """(id, component) for every vertex: the smallest id connected to it.
+def _encode(vertices: DataFrame, edges: DataFrame, partitions: int):
+    """Order-preserving long ids for string vertices, and the edges in those ids."""
+    ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
+        edges.select(F.col("dst").alias("id"))
+    ).distinct()
+    mapping = (
+        ids.repartitionByRange(partitions, "id")
+        .sortWithinPartitions("id")
+        .withColumn("vid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    src = mapping.select(F.col("id").alias("src"), F.col("vid").alias("src_vid"))
+    dst = mapping.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid"))
+    coded = edges.join(src, "src").join(dst, "dst").select(F.col("src_vid").alias("src"), F.col("dst_vid").alias("dst"))
+    return mapping, coded
 
-    ``vertices`` has an ``id`` column; ``edges`` has ``src`` and ``dst``
-    columns of the same type, read as undirected.  Ids compare with their
-    natural order (code-point order for strings).  Raises ``RuntimeError``
-    when ``max_rounds`` rounds do not converge.
-    """
-    shared_root(spark)
+
+def _components(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
     current = _canonical(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(current):
@@ -97,3 +105,34 @@ def connected_components(
     centres = current.select(F.col("a").alias("id"), F.col("b").alias("_centre"))
     labelled = vertices.select("id").distinct().join(centres, "id", "left")
     return labelled.select("id", F.coalesce("_centre", "id").alias("component"))
+
+
+def connected_components(
+    spark: SparkSession,
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    encode_ids: bool = True,
+) -> DataFrame:
+    """(id, component) for every vertex: the smallest id connected to it.
+
+    ``vertices`` has an ``id`` column; ``edges`` has ``src`` and ``dst``
+    columns of the same type, read as undirected.  Ids compare with their
+    natural order (code-point order for strings).  String ids are replaced by
+    order-preserving long ids for the rounds when ``encode_ids`` is set.
+    Raises ``RuntimeError`` when ``max_rounds`` rounds do not converge.
+    """
+    shared_root(spark)
+    if not encode_ids or vertices.schema["id"].dataType.simpleString() != "string":
+        return _components(vertices, edges, max_rounds)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mapping, coded = _encode(vertices, edges, partitions)
+    coded_vertices = vertices.select("id").join(mapping, "id").select(F.col("vid").alias("id"))
+    labels = _components(coded_vertices, coded, max_rounds)
+    names = mapping.select(F.col("vid").alias("id"), F.col("id").alias("_name"))
+    comps = mapping.select(F.col("vid").alias("component"), F.col("id").alias("_component_name"))
+    return (
+        labels.join(names, "id")
+        .join(comps, "component")
+        .select(F.col("_name").alias("id"), F.col("_component_name").alias("component"))
+    )
