@@ -4,8 +4,9 @@ A keyed table is a Parquet folder partitioned either by a natural column
 (the profile table by ``day``) or by a hash bucket of its key.  An upsert
 rewrites only the partitions that the new rows touch:
 
-1. the touched partitions' old rows minus the keys being written, plus the
-   new rows, are staged under the shared working folder;
+1. the new rows are written once to the shared working folder; the touched
+   partitions' old rows minus the keys being written, plus the new rows,
+   are staged there too;
 2. the staged rows replace those partitions with a dynamic partition
    overwrite, leaving every other partition untouched.
 
@@ -58,14 +59,20 @@ def upsert_keyed_table(
     if existing is None:
         staged_rows.write.mode("errorifexists").partitionBy(*parts).parquet(path)
         return
-    touched = broadcast_if_small(staged_rows.select(*parts).distinct())
+    # Materialize the new rows once: they feed the partition list, the
+    # anti-join and the union below.
+    incoming = new_work_path(spark, "upsert-rows")
+    staged_rows.write.mode("errorifexists").parquet(incoming)
+    new_rows = spark.read.schema(staged_rows.schema).parquet(incoming)
+    touched = broadcast_if_small(new_rows.select(*parts).distinct())
     old = existing.select(*columns).join(touched, parts, "left_semi")
-    kept = old.join(staged_rows.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(staged_rows)
+    kept = old.join(new_rows.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(new_rows)
     staging = new_work_path(spark, "upsert-staging")
     merged.write.mode("errorifexists").parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(staged_rows.schema)
+        .parquet(staging)
         .select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
