@@ -28,7 +28,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import has_user_id, primary_user_id
 from adlens.functions.text import nonblank, nonblank_sql, utf16_length, utf16_length_sql
 from adlens.sources.app_dict import APP_DICT_LATEST_SQL
 from adlens.operators.joins import broadcast_if_small
