@@ -8,6 +8,7 @@ from adlens.operators import reports as R
 from adlens.plans.profiles import DEFAULT_DAY, daily_profile_job
 from adlens.plans.tagging import app_dictionary
 from adlens.session import new_work_path, read_table
+from adlens.sinks.files import write_parquet
 from adlens.sources.ad_log import AD_LOG_SCHEMA, parse_ad_log_lines
 
 
@@ -16,6 +17,16 @@ def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ad_log_lines(read_table(spark, data_dir, "bid_log_lines"), "line")
 
 
+def parquet_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ingest the raw lines into a new Snappy Parquet log at ``path`` and read it back.
+
+    Fails when ``path`` exists, so an ingest never overwrites a log.
+    """
+    path = path or new_work_path(spark, "ad-log")
+    write_parquet(log_ingest_job(spark, data_dir), path)
+    return spark.read.schema(AD_LOG_SCHEMA).parquet(path)
+
+
 def append_to_log(spark: SparkSession, lines: DataFrame, log_path: str) -> None:
     """Parse raw lines and append them to the Parquet log at ``log_path``."""
     parse_ad_log_lines(lines, "line").write.mode("append").parquet(log_path)

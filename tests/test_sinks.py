@@ -72,3 +72,18 @@ def test_profile_table_partition_values_stay_text(spark, tmp_path):
     rows = spark.createDataFrame([("u", [("t", 1)])], PROFILE)
     table = upsert_daily_profiles(spark, rows, "00000007", path)
     assert table.select(F.col("day")).first().day == "00000007"
+
+
+def test_parquet_sink_round_trip(spark, sf001, tmp_path):
+    from adlens.plans import ingest
+
+    path = str(tmp_path / "log")
+    back = ingest.parquet_sink(spark, sf001, path)
+    direct = ingest.log_ingest_job(spark, sf001)
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+    try:
+        ingest.parquet_sink(spark, sf001, path)
+    except Exception as err:  # Spark refuses to write over an existing path
+        assert "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err)
+    else:
+        raise AssertionError("second write should fail")
