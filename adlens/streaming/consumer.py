@@ -11,8 +11,10 @@ and replays.  Each micro-batch runs in ``foreachBatch``:
 2. write the batch's outputs (raw values, parsed log rows, funnel partials)
    into a ``batch_id`` partition of their tables, replacing that partition,
    so a replayed batch rewrites rather than appends;
-3. only then record the next offset per (group, topic, partition) for the
-   batch, also in a ``batch_id`` partition.
+3. only then upsert the next offset per (group, topic, partition) into a
+   keyed progress table, whose size is bounded by the partition count; each
+   row also keeps the start position its batch used, so a replayed batch
+   reads the same records again.
 
 Recovery is decided by the streaming checkpoint; the outputs are idempotent
 per batch, so a restart neither loses nor repeats a record.  Nothing is
@@ -33,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlens.functions.funnel import funnel_from_partials, funnel_partials
 from adlens.operators.joins import broadcast_if_small
 from adlens.session import read_if_exists
+from adlens.sinks.keyed import upsert_keyed_table
 from adlens.sources.ad_log import AD_LOG_SCHEMA, parse_ad_log_lines
 
 RECORD_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -45,7 +48,14 @@ BATCH_SECONDS = 3
 
 VALUES, LOG, FUNNEL, PROGRESS, CHECKPOINT = "values", "log", "funnel", "progress", "checkpoint"
 
-PROGRESS_SCHEMA = "group_id string, topic string, partition int, next_offset bigint, batch_id long"
+# The keyed progress table: one row per (group_id, topic, partition) with the
+# next offset after the last batch that read the partition, the start offset
+# that batch used and the batch's id.
+PROGRESS_SCHEMA = (
+    "group_id string, topic string, partition int, next_offset bigint, prev_offset bigint, "
+    "batch_id long, key_bucket int"
+)
+PROGRESS_KEYS = ["group_id", "topic", "partition"]
 
 
 def kafka_records(
@@ -141,14 +151,16 @@ def _write_batch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def _committed(spark: SparkSession, work_dir: str, group_id: str, epoch: int) -> DataFrame | None:
+    """Start positions for batch ``epoch`` from the keyed progress table.
+
+    A row written by this same batch (a replay after a failure) still holds
+    the position from before it, so the replay starts where the first try did.
+    """
     progress = read_if_exists(spark, f"{work_dir}/{PROGRESS}", schema=PROGRESS_SCHEMA)
     if progress is None:
         return None
-    return (
-        progress.filter((F.col("batch_id") < epoch) & (F.col("group_id") == group_id))
-        .groupBy("topic", "partition")
-        .agg(F.max("next_offset").alias("start_offset"))
-    )
+    start = F.when(F.col("batch_id") >= epoch, F.col("prev_offset")).otherwise(F.col("next_offset"))
+    return progress.filter(F.col("group_id") == group_id).select("topic", "partition", start.alias("start_offset"))
 
 
 def consume(
@@ -176,12 +188,15 @@ def consume(
     def handle(batch: DataFrame, epoch: int) -> None:
         b = batch.filter(F.col("topic") == topic)
         starts = [s for s in (start, _committed(spark, work_dir, group_id, epoch)) if s is not None]
+        merged = None
         if starts:
             merged = starts[0]
             for s in starts[1:]:
                 merged = merged.unionByName(s)
-            merged = merged.groupBy("topic", "partition").agg(F.max("start_offset").alias("_start"))
-            b = b.join(broadcast_if_small(merged), ["topic", "partition"], "left").filter(
+            merged = broadcast_if_small(
+                merged.groupBy("topic", "partition").agg(F.max("start_offset").alias("_start"))
+            )
+            b = b.join(merged, ["topic", "partition"], "left").filter(
                 F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))
             )
         b = b.dropDuplicates(POSITION).select("key", "value", "topic", "partition", "offset", "timestamp")
@@ -195,9 +210,20 @@ def consume(
                 if funnel_keys:
                     partials = parsed.groupBy(*funnel_keys).agg(*funnel_partials())
                     _write_batch(partials, f"{work_dir}/{FUNNEL}", epoch)
-            progress = b.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-            progress = progress.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset")
-            _write_batch(progress, f"{work_dir}/{PROGRESS}", epoch)
+            read = b.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_read"))
+            if merged is not None:
+                read = read.join(merged, ["topic", "partition"], "left")
+            else:
+                read = read.withColumn("_start", F.lit(None).cast("long"))
+            progress = read.select(
+                F.lit(group_id).alias("group_id"),
+                "topic",
+                "partition",
+                F.greatest("_read", "_start").alias("next_offset"),
+                F.col("_start").alias("prev_offset"),
+                F.lit(epoch).cast("long").alias("batch_id"),
+            )
+            upsert_keyed_table(spark, progress, f"{work_dir}/{PROGRESS}", PROGRESS_KEYS, buckets=1)
         finally:
             b.unpersist()
 
@@ -257,7 +283,7 @@ def committed_offsets(spark: SparkSession, saved: DataFrame, work_dir: str) -> D
     Per (group_id, topic, partition) the greater of the saved and the
     committed next offset; replaying a batch never lowers a value.
     """
-    columns = ["group_id", "topic", "partition", "next_offset"]
+    columns = PROGRESS_KEYS + ["next_offset"]
     progress = read_if_exists(spark, f"{work_dir}/{PROGRESS}", schema=PROGRESS_SCHEMA)
     rows = saved.select(*columns)
     if progress is not None:
