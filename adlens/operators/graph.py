@@ -10,7 +10,7 @@ plain minimum-label propagation needs, so long chains stay cheap.
 * small-star: every node links itself and each smaller neighbour to the
   smallest of them.
 
-String ids are first replaced by long ids that keep their order (a range
+On large graphs, string ids are first replaced by long ids that keep their order (a range
 partitioning sorted within partitions, numbered by
 ``monotonically_increasing_id`` and checkpointed so the numbering is fixed),
 so every round shuffles pairs of longs; the labels are mapped back at the
@@ -77,24 +77,27 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _encode(vertices: DataFrame, edges: DataFrame, partitions: int):
-    """Order-preserving long ids for string vertices, and the edges in those ids."""
-    ids = vertices.select("id").unionByName(edges.select(F.col("src").alias("id"))).unionByName(
-        edges.select(F.col("dst").alias("id"))
-    ).distinct()
+    """Order-preserving long ids for string vertices, and the (a, b) edges in those ids."""
+    ids = (
+        vertices.select("id")
+        .unionByName(edges.select(F.col("a").alias("id")))
+        .unionByName(edges.select(F.col("b").alias("id")))
+        .distinct()
+    )
     mapping = (
         ids.repartitionByRange(partitions, "id")
         .sortWithinPartitions("id")
         .withColumn("vid", F.monotonically_increasing_id())
         .checkpoint()
     )
-    src = mapping.select(F.col("id").alias("src"), F.col("vid").alias("src_vid"))
-    dst = mapping.select(F.col("id").alias("dst"), F.col("vid").alias("dst_vid"))
-    coded = edges.join(src, "src").join(dst, "dst").select(F.col("src_vid").alias("src"), F.col("dst_vid").alias("dst"))
-    return mapping, coded
+    big = mapping.select(F.col("id").alias("a"), F.col("vid").alias("a_vid"))
+    small = mapping.select(F.col("id").alias("b"), F.col("vid").alias("b_vid"))
+    coded = edges.join(big, "a").join(small, "b").select(F.col("a_vid").alias("a"), F.col("b_vid").alias("b"))
+    return mapping, coded.checkpoint()
 
 
-def _components(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    current = _canonical(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
+def _components(vertices: DataFrame, current: DataFrame, max_rounds: int) -> DataFrame:
+    """Labels from canonical, checkpointed edges (a, b), a > b."""
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
@@ -107,26 +110,34 @@ def _components(vertices: DataFrame, edges: DataFrame, max_rounds: int) -> DataF
     return labelled.select("id", F.coalesce("_centre", "id").alias("component"))
 
 
+# Edge count above which string ids are replaced by long ids for the rounds.
+ENCODE_ABOVE_EDGES = 5_000_000
+
+
 def connected_components(
     spark: SparkSession,
     vertices: DataFrame,
     edges: DataFrame,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
-    encode_ids: bool = True,
+    encode_above_edges: int = ENCODE_ABOVE_EDGES,
 ) -> DataFrame:
     """(id, component) for every vertex: the smallest id connected to it.
 
     ``vertices`` has an ``id`` column; ``edges`` has ``src`` and ``dst``
     columns of the same type, read as undirected.  Ids compare with their
-    natural order (code-point order for strings).  String ids are replaced by
-    order-preserving long ids for the rounds when ``encode_ids`` is set.
-    Raises ``RuntimeError`` when ``max_rounds`` rounds do not converge.
+    natural order (code-point order for strings).  When the graph has more
+    than ``encode_above_edges`` distinct edges, string ids are replaced by
+    order-preserving long ids for the rounds; below that the fixed cost of
+    the encoding outweighs the smaller shuffles.  Raises ``RuntimeError``
+    when ``max_rounds`` rounds do not converge.
     """
     shared_root(spark)
-    if not encode_ids or vertices.schema["id"].dataType.simpleString() != "string":
-        return _components(vertices, edges, max_rounds)
+    current = _canonical(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
+    is_string = vertices.schema["id"].dataType.simpleString() == "string"
+    if not is_string or current.limit(encode_above_edges + 1).count() <= encode_above_edges:
+        return _components(vertices, current, max_rounds)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    mapping, coded = _encode(vertices, edges, partitions)
+    mapping, coded = _encode(vertices, current, partitions)
     coded_vertices = vertices.select("id").join(mapping, "id").select(F.col("vid").alias("id"))
     labels = _components(coded_vertices, coded, max_rounds)
     names = mapping.select(F.col("vid").alias("id"), F.col("id").alias("_name"))

@@ -34,6 +34,11 @@ def _with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET_COLUMN, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
 
 
+def _by_partition(df: DataFrame, parts: Sequence[str], bucketed: bool) -> DataFrame:
+    """Route each hash bucket to one writer task, so a bucket is one file, not one per task."""
+    return df.repartition(BUCKET_COLUMN) if bucketed else df
+
+
 def upsert_keyed_table(
     spark: SparkSession,
     rows: DataFrame,
@@ -57,7 +62,9 @@ def upsert_keyed_table(
     columns = staged_rows.columns
     existing = read_if_exists(spark, path, schema=staged_rows.schema)
     if existing is None:
-        staged_rows.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+        _by_partition(staged_rows, parts, bucketed=not partition_by).write.mode("errorifexists").partitionBy(
+            *parts
+        ).parquet(path)
         return
     # Materialize the new rows once: they feed the partition list, the
     # anti-join and the union below.
@@ -70,10 +77,9 @@ def upsert_keyed_table(
     merged = kept.unionByName(new_rows)
     staging = new_work_path(spark, "upsert-staging")
     merged.write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(staged_rows.schema).parquet(staging).select(*columns)
     (
-        spark.read.schema(staged_rows.schema)
-        .parquet(staging)
-        .select(*columns)
+        _by_partition(staged, parts, bucketed=not partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

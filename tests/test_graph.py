@@ -29,10 +29,11 @@ def union_find(vertices, edges):
     return {v: min(members) for members in groups.values() for v in members}
 
 
-def run(spark, vertices, edges, kind="string"):
+def run(spark, vertices, edges, kind="string", encode_above_edges=0):
     vdf = spark.createDataFrame([(v,) for v in vertices], f"id {kind}")
     edf = spark.createDataFrame(edges, f"src {kind}, dst {kind}") if edges else spark.createDataFrame([], f"src {kind}, dst {kind}")
-    return {r.id: r.component for r in connected_components(spark, vdf, edf).collect()}
+    labels = connected_components(spark, vdf, edf, encode_above_edges=encode_above_edges)
+    return {r.id: r.component for r in labels.collect()}
 
 
 def test_twelve_vertex_case(spark):
@@ -72,3 +73,9 @@ def test_random_graphs_match_union_find(spark, pairs):
     vertices = sorted({f"n{a:02d}" for p in pairs for a in p} | {"n99"})
     edges = [(f"n{a:02d}", f"n{b:02d}") for a, b in pairs]
     assert run(spark, vertices, edges) == union_find(vertices, edges)
+
+
+def test_string_ids_without_encoding(spark):
+    ids = [f"v{i:03d}" for i in range(60)]
+    edges = list(zip(ids[::2], ids[1::2])) + [(ids[0], ids[59])]
+    assert run(spark, ids, edges, encode_above_edges=10**9) == union_find(ids, edges)
