@@ -21,6 +21,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{205F}\x{3000}"
 )
 
+# The same characters as one string, for trimming.
+_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B) if c != 0x2007)
+    + "\u2028\u2029\u205f\u3000"
+)
+
 # One character that is not white space in the sense above.
 _NON_WHITESPACE = "[^" + WHITESPACE_CLASS + "]"
 
@@ -43,10 +50,11 @@ def nonblank(c: Column | str) -> Column:
     """True when ``c`` holds at least one non-white-space character.
 
     NULL, ``''`` and text made only of white space are blank.  The result is
-    never NULL.
+    never NULL.  Trimming the white-space set from both ends leaves text
+    exactly when a non-white-space character exists, without a regex.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(_NON_WHITESPACE), F.lit(False))
+    return F.coalesce(F.btrim(c, F.lit(_WHITESPACE_CHARS)) != F.lit(""), F.lit(False))
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -60,17 +68,23 @@ def lenient_int(c: Column | str) -> Column:
     return F.coalesce(parsed, F.lit(0)).cast("int")
 
 
+# Spark's text-to-double cast is Java's parser plus these case-insensitive
+# words, which Java rejects unless spelled exactly as in _JAVA_SPECIAL.
+_CAST_SPECIAL = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan", "+nan", "-nan"]
+_JAVA_SPECIAL = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
+
+
 def lenient_double(c: Column | str) -> Column:
     """Parse text as a double the way the log ingest does.
 
-    The text is trimmed of control characters and spaces, then parsed with
-    Java's grammar (``1.5d`` and ``1e3`` are accepted, only the spellings
-    ``NaN`` and ``Infinity`` name special values).  Anything else becomes 0.0.
+    Java's grammar applies: surrounding control characters and spaces are
+    ignored, ``1.5d`` and ``1e3`` are accepted, and only the spellings
+    ``NaN`` and ``Infinity`` name special values.  Anything else becomes 0.0.
     """
     c = F.col(c) if isinstance(c, str) else c
     t = F.btrim(c, F.lit(_JAVA_TRIM_CHARS))
-    body = F.regexp_replace(t, "[fFdD]$", "")
-    parsed = F.when(t.rlike(_JAVA_DOUBLE), body.try_cast("double"))
+    loose = F.lower(t).isin(*_CAST_SPECIAL) & ~t.isin(*_JAVA_SPECIAL)
+    parsed = F.when(~loose, c.try_cast("double"))
     return F.coalesce(parsed, F.lit(0.0)).cast("double")
 
 

@@ -82,13 +82,8 @@ def unified_profiles(
     """
     if components is None:
         components = identity_components(spark, log)
-    rows = P.tagged_rows(log, app_dict, area_cells, custom).withColumn("_ids", all_user_ids())
-    id_tags = F.transform(
-        "_ids",
-        lambda i: F.struct(i.alias("tag"), F.lit(0).alias("weight"), F.lit(None).cast("string").alias("word")),
-    )
-    exploded = rows.select(F.get("_ids", 0).alias("first_id"), F.inline(F.concat("_tags", id_tags)))
-    kept = T.drop_stop_words(exploded, stop_words, word="word")
+    tags = P.tagged_rows(log, app_dict, area_cells, custom, with_ids=True)
+    kept = T.drop_stop_words(tags, stop_words, word="word")
     per_first = kept.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
     labelled = per_first.join(components.select(F.col("id").alias("first_id"), "component"), "first_id")
     return labelled.groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))

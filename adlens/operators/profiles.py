@@ -14,50 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import has_user_id, primary_user_id
+from adlens.functions.ids import all_user_ids, has_user_id, primary_user_id
 from adlens.operators import tags as T
 from adlens.operators.geo import with_geo_cell
 from adlens.sinks.keyed import upsert_keyed_table
 from adlens.session import read_if_exists
 
-_ELEMENT = "struct<tag:string,weight:int,word:string>"
-
 # The daily profile table; ``day`` is its partition column.
 PROFILE_TABLE_SCHEMA = "user_id string, tags array<struct<tag:string,weight:bigint>>, day string"
 
 
-def _plain(tags: Column) -> Column:
-    return F.transform(
-        tags,
-        lambda t: F.struct(t.alias("tag"), F.lit(1).alias("weight"), F.lit(None).cast("string").alias("word")),
-    ).cast(f"array<{_ELEMENT}>")
-
-
-def _custom(tags: Column) -> Column:
-    return F.transform(
-        tags,
-        lambda t: F.struct(
-            t["tag"].alias("tag"), t["weight"].cast("int").alias("weight"), F.lit(None).cast("string").alias("word")
-        ),
-    ).cast(f"array<{_ELEMENT}>")
-
-
-def _keywords() -> Column:
-    return F.transform(
-        T.keyword_candidates(),
-        lambda w: F.struct(F.concat(F.lit("K"), w).alias("tag"), F.lit(1).alias("weight"), w.alias("word")),
-    ).cast(f"array<{_ELEMENT}>")
-
-
-def builtin_tag_elements(with_app: bool = True, with_areas: bool = True) -> Column:
-    """All built-in tags of the current row, keyword candidates marked by ``word``."""
-    plain = [T.ad_slot_tags()]
-    if with_app:
-        plain.append(T.app_tags())
-    plain += [T.channel_tags(), T.os_tags(), T.network_tags(), T.carrier_tags(), T.region_tags()]
-    if with_areas:
-        plain.append(T.business_area_tags())
-    return F.concat(_plain(F.concat(*plain)), _keywords())
+def _custom_parts(custom: Sequence[T.Tagger]) -> tuple[Column, Column]:
+    """Tags and weights of the user rules as two aligned arrays."""
+    tags = [F.transform(t.tags(), lambda x: x["tag"]) for t in custom]
+    weights = [F.transform(t.tags(), lambda x: x["weight"].cast("int")) for t in custom]
+    return F.concat(*tags), F.concat(*weights)
 
 
 def tagged_rows(
@@ -65,21 +36,65 @@ def tagged_rows(
     app_dict: DataFrame,
     area_cells: DataFrame,
     custom: Sequence[T.Tagger] = (),
+    with_ids: bool = False,
 ) -> DataFrame:
-    """Rows with a device id, with ``user_id``, ``ids`` inputs and a ``_tags`` array column.
-
-    Side inputs are attached by left joins before one projection computes
-    every tag.
+    """Rows with a device id, one output row per candidate tag.
+
+    Columns: ``sessionid``, ``user_id``, ``first_id`` (first of the row's
+    all-ids list), ``tag``, ``weight`` and ``word`` (the raw piece for
+    keyword tags, NULL otherwise, for the stop-word check).
+
+    Side inputs are attached by left joins, then every candidate of a row --
+    the fixed-slot tags, the cell's areas, the raw keyword pieces and, with
+    ``with_ids``, the row's ids at weight 0 -- is laid out in one string
+    array and emitted by a single ``posexplode``.  Positions tell the parts
+    apart, so no per-element lambda runs and the projection stays in
+    generated code.
     """
     rows = log.filter(has_user_id()).withColumn("user_id", primary_user_id())
     rows = with_geo_cell(rows, "_cell")
     rows = T.attach_side_inputs(rows, app_dict, area_cells, cell_column="_cell")
-    extra = []
     for tagger in custom:
         if tagger.prepare is not None:
             rows = tagger.prepare(rows)
-        extra.append(_custom(tagger.tags()))
-    return rows.withColumn("_tags", F.concat(builtin_tag_elements(), *extra))
+    parts = {
+        "_fixed": F.array(*T.fixed_candidates()),
+        "_areas": T.business_area_tags(),
+        "_words": T.keyword_pieces(),
+        "_ids": all_user_ids() if with_ids else F.array().cast("array<string>"),
+    }
+    custom_weights = F.array().cast("array<int>")
+    if custom:
+        parts["_custom"], custom_weights = _custom_parts(custom)
+    laid_out = rows.select(
+        "sessionid", "user_id", *[c.alias(n) for n, c in parts.items()], custom_weights.alias("_custom_weights")
+    )
+    n_fixed = F.size("_fixed")
+    staged = laid_out.select(
+        "sessionid",
+        "user_id",
+        F.get("_ids", 0).alias("first_id"),
+        (n_fixed + F.size("_areas")).alias("_kw_from"),
+        (n_fixed + F.size("_areas") + F.size("_words")).alias("_kw_to"),
+        (n_fixed + F.size("_areas") + F.size("_words") + F.size("_ids")).alias("_ids_to"),
+        "_custom_weights",
+        F.posexplode(F.concat(*[F.col(n) for n in parts])).alias("_pos", "_tag"),
+    )
+    is_kw = (F.col("_pos") >= F.col("_kw_from")) & (F.col("_pos") < F.col("_kw_to"))
+    kept = staged.filter(F.col("_tag").isNotNull() & (~is_kw | T.keyword_length_ok(F.col("_tag"))))
+    weight = (
+        F.when(F.col("_pos") < F.col("_kw_to"), F.lit(1))
+        .when(F.col("_pos") < F.col("_ids_to"), F.lit(0))
+        .otherwise(F.element_at("_custom_weights", (F.col("_pos") - F.col("_ids_to") + 1).cast("int")))
+    )
+    return kept.select(
+        "sessionid",
+        "user_id",
+        "first_id",
+        F.when(is_kw, F.concat(F.lit("K"), F.col("_tag"))).otherwise(F.col("_tag")).alias("tag"),
+        weight.cast("int").alias("weight"),
+        F.when(is_kw, F.col("_tag")).alias("word"),
+    )
 
 
 def row_tags(
@@ -94,9 +109,8 @@ def row_tags(
     ``app_dict`` holds one name per appid, ``area_cells`` one (geohash,
     areas array) row per cell.  Repeated rows and repeated tags repeat.
     """
-    rows = tagged_rows(log, app_dict, area_cells, custom)
-    exploded = rows.select("sessionid", "user_id", F.inline("_tags"))
-    kept = T.drop_stop_words(exploded, stop_words, word="word")
+    tags = tagged_rows(log, app_dict, area_cells, custom)
+    kept = T.drop_stop_words(tags, stop_words, word="word")
     return kept.select("sessionid", "user_id", "tag", "weight")
 
 

@@ -63,13 +63,18 @@ def weighted(tags: Column, weight: int = 1) -> Column:
     return F.transform(tags, lambda t: F.struct(t.alias("tag"), F.lit(weight).alias("weight")))
 
 
-def ad_slot_tags() -> Column:
+def ad_slot_candidates() -> list[Column]:
+    """Slot type and slot name tags; a NULL entry means no tag."""
     slot = F.col("adspacetype")
     name = F.col("adspacetypename")
-    return _tags(
+    return [
         F.when(slot > 0, F.format_string("LC%02d", slot)),
         F.when(nonblank(name), F.concat(F.lit("LN"), name)),
-    )
+    ]
+
+
+def ad_slot_tags() -> Column:
+    return _tags(*ad_slot_candidates())
 
 
 def app_tags(dict_name: Column | None = None, blank_name_is_other: bool = False) -> Column:
@@ -78,19 +83,26 @@ def app_tags(dict_name: Column | None = None, blank_name_is_other: bool = False)
     With ``blank_name_is_other`` a blank dictionary name also gives
     ``APP其他`` (the rule for the published dictionary table).
     """
+    return _tags(app_candidate(dict_name, blank_name_is_other))
+
+
+def app_candidate(dict_name: Column | None = None, blank_name_is_other: bool = False) -> Column:
+    """The app tag of :func:`app_tags` as one nullable value."""
     name, appid = F.col("appname"), F.col("appid")
     looked_up = F.col(DICT_NAME) if dict_name is None else dict_name
     if blank_name_is_other:
         looked_up = F.when(nonblank(looked_up), looked_up)
     fallback = F.concat(F.lit("APP"), F.coalesce(looked_up, F.lit(OTHER)))
-    return _tags(
-        F.when(nonblank(name), F.concat(F.lit("APP"), name)).when(nonblank(appid), fallback)
-    )
+    return F.when(nonblank(name), F.concat(F.lit("APP"), name)).when(nonblank(appid), fallback)
 
 
-def channel_tags() -> Column:
+def channel_candidate() -> Column:
     cid = F.col("adplatformproviderid")
-    return _tags(F.when(cid >= CHANNEL_MIN_ID, F.concat(F.lit("CN"), cid.cast("string"))))
+    return F.when(cid >= CHANNEL_MIN_ID, F.concat(F.lit("CN"), cid.cast("string")))
+
+
+def channel_tags() -> Column:
+    return _tags(channel_candidate())
 
 
 def _code(column: str, codes: dict, other: str) -> Column:
@@ -113,12 +125,43 @@ def carrier_tags() -> Column:
     return _tags(_code("ispname", CARRIER_CODES, CARRIER_OTHER))
 
 
-def region_tags() -> Column:
+def region_candidates() -> list[Column]:
     prov, city = F.col("provincename"), F.col("cityname")
-    return _tags(
+    return [
         F.when(nonblank(prov), F.concat(F.lit("ZP"), prov)),
         F.when(nonblank(city), F.concat(F.lit("ZC"), city)),
-    )
+    ]
+
+
+def region_tags() -> Column:
+    return _tags(*region_candidates())
+
+
+def device_code_candidates() -> list[Column]:
+    """The OS, network and carrier codes (never NULL)."""
+    return [
+        _code("client", OS_CODES, OS_OTHER),
+        _code("networkmannername", NETWORK_CODES, NETWORK_OTHER),
+        _code("ispname", CARRIER_CODES, CARRIER_OTHER),
+    ]
+
+
+def fixed_candidates(with_app: bool = True) -> list[Column]:
+    """Every built-in tag that takes one fixed slot per row, NULL where absent."""
+    cands = ad_slot_candidates()
+    if with_app:
+        cands.append(app_candidate())
+    return cands + [channel_candidate(), *device_code_candidates(), *region_candidates()]
+
+
+def keyword_pieces() -> Column:
+    """All ``|``-separated pieces of ``keywords``, empty ones kept; empty for NULL."""
+    return F.coalesce(F.split(F.col("keywords"), r"\|", -1), F.array().cast("array<string>"))
+
+
+def keyword_length_ok(piece: Column) -> Column:
+    """True for pieces of 3 to 8 UTF-16 units."""
+    return utf16_length(piece).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS)
 
 
 def keyword_candidates() -> Column:
