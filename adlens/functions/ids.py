@@ -61,6 +61,19 @@ def primary_user_id() -> Column:
     )
 
 
+def id_candidates() -> list[Column]:
+    """The fifteen ids in priority order with all-ids prefixes, NULL where blank."""
+    return [
+        F.when(nonblank(name), F.concat(F.lit(prefix + ": "), F.col(name)))
+        for name, _, prefix in ID_COLUMNS
+    ]
+
+
+def first_user_id() -> Column:
+    """The first entry of :func:`all_user_ids`; NULL when the row has no id."""
+    return F.coalesce(*id_candidates())
+
+
 def all_user_ids() -> Column:
     """Every non-blank id of the row in priority order, as ``<prefix>: <value>``.
 

@@ -16,12 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import ALL_USER_IDS_SQL, all_user_ids
+from adlens.functions.ids import ALL_USER_IDS_SQL, all_user_ids, first_user_id, id_candidates
 from adlens.operators import profiles as P
 from adlens.operators import tags as T
 from adlens.operators.graph import connected_components
 
 
+def _ids_long(log: DataFrame) -> DataFrame:
+    """(first_id, id) for every id of every row that has one.
+
+    Ids of one row are distinct strings (each column has its own prefix), so
+    ``id == first_id`` marks the row's first id.
+    """
+    staged = log.select(first_user_id().alias("first_id"), F.array(*id_candidates()).alias("_ids"))
+    return staged.select("first_id", F.explode("_ids").alias("id")).filter(F.col("id").isNotNull())
+
+
 def rows_with_ids(log: DataFrame) -> DataFrame:
     """(sessionid, ids) for rows with at least one id."""
     return log.select("sessionid", all_user_ids().alias("ids")).filter(F.size("ids") > 0)
@@ -29,15 +39,13 @@ def rows_with_ids(log: DataFrame) -> DataFrame:
 
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct (src, dst): each row's first id to each of its ids, itself included."""
-    rows = rows_with_ids(log)
-    return rows.select(F.get("ids", 0).alias("src"), F.explode("ids").alias("dst")).distinct()
+    return _ids_long(log).select(F.col("first_id").alias("src"), F.col("id").alias("dst")).distinct()
 
 
 def identity_vertices(log: DataFrame) -> DataFrame:
     """(id, payload_rows): every id with the number of rows it is first in."""
-    rows = rows_with_ids(log)
-    pos = rows.select(F.posexplode("ids").alias("pos", "id"))
-    return pos.groupBy("id").agg(F.count(F.when(F.col("pos") == 0, F.lit(1))).alias("payload_rows"))
+    pairs = _ids_long(log)
+    return pairs.groupBy("id").agg(F.count(F.when(F.col("id") == F.col("first_id"), F.lit(1))).alias("payload_rows"))
 
 
 def identity_components(spark: SparkSession, log: DataFrame) -> DataFrame:
@@ -58,7 +66,12 @@ def component_members(components: DataFrame) -> DataFrame:
 
 def component_sizes(components: DataFrame, log: DataFrame) -> DataFrame:
     """(component, ids, log_rows): distinct ids and rows whose first id is in it."""
-    firsts = rows_with_ids(log).groupBy(F.get("ids", 0).alias("id")).agg(F.count(F.lit(1)).alias("_rows"))
+    firsts = (
+        log.select(first_user_id().alias("id"))
+        .filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
     joined = components.join(firsts, "id", "left")
     return joined.groupBy("component").agg(
         F.count(F.lit(1)).alias("ids"), F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("log_rows")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import all_user_ids, has_user_id, primary_user_id
+from adlens.functions.ids import ID_COLUMN_NAMES, first_user_id, has_user_id, id_candidates, primary_user_id
 from adlens.operators import tags as T
 from adlens.operators.geo import with_geo_cell
 from adlens.sinks.keyed import upsert_keyed_table
@@ -61,19 +61,23 @@ def tagged_rows(
         "_fixed": F.array(*T.fixed_candidates()),
         "_areas": T.business_area_tags(),
         "_words": T.keyword_pieces(),
-        "_ids": all_user_ids() if with_ids else F.array().cast("array<string>"),
+        "_ids": F.array(*id_candidates()) if with_ids else F.array().cast("array<string>"),
     }
     custom_weights = F.array().cast("array<int>")
     if custom:
         parts["_custom"], custom_weights = _custom_parts(custom)
     laid_out = rows.select(
-        "sessionid", "user_id", *[c.alias(n) for n, c in parts.items()], custom_weights.alias("_custom_weights")
+        "sessionid",
+        "user_id",
+        *[c.alias(n) for n, c in parts.items()],
+        custom_weights.alias("_custom_weights"),
+        *[F.col(name) for name in ID_COLUMN_NAMES] if with_ids else [],
     )
     n_fixed = F.size("_fixed")
     staged = laid_out.select(
         "sessionid",
         "user_id",
-        F.get("_ids", 0).alias("first_id"),
+        (first_user_id() if with_ids else F.lit(None).cast("string")).alias("first_id"),
         (n_fixed + F.size("_areas")).alias("_kw_from"),
         (n_fixed + F.size("_areas") + F.size("_words")).alias("_kw_to"),
         (n_fixed + F.size("_areas") + F.size("_words") + F.size("_ids")).alias("_ids_to"),

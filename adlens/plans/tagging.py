@@ -36,49 +36,52 @@ def area_cells_as_given(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.parse_area_cache(read_table(spark, data_dir, "area_cache"))
 
 
-def _explode(log: DataFrame, tags: Column) -> DataFrame:
-    return log.select("sessionid", F.explode(tags).alias("tag"))
+def _explode(log: DataFrame, candidates: list[Column]) -> DataFrame:
+    """(sessionid, tag) for each non-NULL candidate tag of each row."""
+    exploded = log.select("sessionid", F.explode(F.array(*candidates)).alias("tag"))
+    return exploded.filter(F.col("tag").isNotNull())
 
 
 def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad slot type and slot name tags per log row."""
-    return _explode(_log(spark, data_dir), T.ad_slot_tags())
+    return _explode(_log(spark, data_dir), T.ad_slot_candidates())
 
 
 def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """App name tags per log row, blank names filled from the dictionary."""
     log = T.attach_side_inputs(_log(spark, data_dir), app_dict=app_dictionary(spark, data_dir))
-    return _explode(log, T.app_tags())
+    return _explode(log, [T.app_candidate()])
 
 
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform channel tags per log row."""
-    return _explode(_log(spark, data_dir), T.channel_tags())
+    return _explode(_log(spark, data_dir), [T.channel_candidate()])
 
 
 def tag_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating-system code tag per log row."""
-    return _explode(_log(spark, data_dir), T.os_tags())
+    return _explode(_log(spark, data_dir), T.device_code_candidates()[:1])
 
 
 def tag_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-type code tag per log row."""
-    return _explode(_log(spark, data_dir), T.network_tags())
+    return _explode(_log(spark, data_dir), T.device_code_candidates()[1:2])
 
 
 def tag_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier code tag per log row."""
-    return _explode(_log(spark, data_dir), T.carrier_tags())
+    return _explode(_log(spark, data_dir), T.device_code_candidates()[2:])
 
 
 def tag_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province and city tags per log row."""
-    return _explode(_log(spark, data_dir), T.region_tags())
+    return _explode(_log(spark, data_dir), T.region_candidates())
 
 
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword tags per log row, stop words removed."""
-    pieces = _log(spark, data_dir).select("sessionid", F.explode(T.keyword_candidates()).alias("_word"))
+    pieces = _log(spark, data_dir).select("sessionid", F.explode(T.keyword_pieces()).alias("_word"))
+    pieces = pieces.filter(T.keyword_length_ok(F.col("_word")))
     kept = T.drop_stop_words(pieces, stop_word_list(spark, data_dir), word="_word")
     return kept.select("sessionid", F.concat(F.lit("K"), F.col("_word")).alias("tag"))
 
@@ -109,7 +112,8 @@ def all_user_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_user_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province and city tag counts per user."""
     log = _log(spark, data_dir).withColumn("user_id", primary_user_id()).filter(F.col("user_id").isNotNull())
-    tags = log.select("user_id", F.explode(T.region_tags()).alias("tag"), F.lit(1).alias("weight"))
+    tags = log.select("user_id", F.explode(F.array(*T.region_candidates())).alias("tag"), F.lit(1).alias("weight"))
+    tags = tags.filter(F.col("tag").isNotNull())
     return P.sum_profiles(tags)
 
 
