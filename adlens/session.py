@@ -34,9 +34,11 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {_CHECKPOINT_KEY} to a folder that every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="adlens-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not sc.getCheckpointDir():
+        # Core settings cannot change on a running session; register the
+        # folder with the context, which later calls read back.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="adlens-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
