@@ -75,3 +75,24 @@ def read_if_exists(
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
+
+
+# The tables a data folder holds.
+TABLES = [
+    "bid_log", "bid_log_lines", "app_catalog", "stop_words", "area_cache",
+    "geo_replies", "user_tag_days", "ad_stream", "consumer_offsets",
+]
+
+
+def register_views(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> list[str]:
+    """Expose the folder's Parquet tables to ``spark.sql`` as temporary views.
+
+    Returns the names registered; tables missing from the folder are skipped.
+    """
+    names = []
+    for name in tables or TABLES:
+        df = read_if_exists(spark, table_path(data_dir, name))
+        if df is not None:
+            df.createOrReplaceTempView(name)
+            names.append(name)
+    return names

@@ -87,3 +87,11 @@ def test_parquet_sink_round_trip(spark, sf001, tmp_path):
         assert "already exists" in str(err) or "PATH_ALREADY_EXISTS" in str(err)
     else:
         raise AssertionError("second write should fail")
+
+
+def test_register_views(spark, sf001):
+    from adlens.session import register_views
+
+    names = register_views(spark, sf001)
+    assert "bid_log" in names and "app_catalog" in names
+    assert spark.sql("SELECT count(*) FROM bid_log").first()[0] == spark.read.parquet(f"{sf001}/bid_log.parquet").count()
