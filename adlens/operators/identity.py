@@ -20,6 +20,7 @@ from adlens.functions.ids import ALL_USER_IDS_SQL, all_user_ids, first_user_id,
 from adlens.operators import profiles as P
 from adlens.operators import tags as T
 from adlens.operators.graph import connected_components
+from adlens.session import shared_root
 
 
 def _ids_long(log: DataFrame) -> DataFrame:
@@ -49,8 +50,13 @@ def identity_vertices(log: DataFrame) -> DataFrame:
 
 
 def identity_components(spark: SparkSession, log: DataFrame) -> DataFrame:
-    """(id, component) for every id of the identity graph."""
-    edges = identity_edges(log)
+    """(id, component) for every id of the identity graph.
+
+    The distinct edge table is checkpointed once: it feeds both the rounds
+    and the vertex list, and is far smaller than the log it comes from.
+    """
+    shared_root(spark)
+    edges = identity_edges(log).checkpoint()
     vertices = edges.select(F.col("dst").alias("id"))
     return connected_components(spark, vertices, edges)
 
