@@ -33,11 +33,6 @@ def _ids_long(log: DataFrame) -> DataFrame:
     return staged.select("first_id", F.explode("_ids").alias("id")).filter(F.col("id").isNotNull())
 
 
-def rows_with_ids(log: DataFrame) -> DataFrame:
-    """(sessionid, ids) for rows with at least one id."""
-    return log.select("sessionid", all_user_ids().alias("ids")).filter(F.size("ids") > 0)
-
-
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct (src, dst): each row's first id to each of its ids, itself included."""
     return _ids_long(log).select(F.col("first_id").alias("src"), F.col("id").alias("dst")).distinct()

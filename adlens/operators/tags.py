@@ -22,8 +22,8 @@ Built-in rules (every tag has weight 1):
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,12 +164,6 @@ def keyword_length_ok(piece: Column) -> Column:
     return utf16_length(piece).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS)
 
 
-def keyword_candidates() -> Column:
-    """Keyword pieces of 3 to 8 UTF-16 units, before stop words are removed."""
-    pieces = F.split(F.col("keywords"), r"\|", -1)
-    return F.filter(pieces, lambda w: utf16_length(w).between(KEYWORD_MIN_UNITS, KEYWORD_MAX_UNITS))
-
-
 def business_area_tags(areas: Column | None = None) -> Column:
     """One tag per business area of the row's cell (attached by a left join)."""
     areas = F.col(CELL_AREAS) if areas is None else areas
@@ -190,7 +184,6 @@ class Tagger:
     name: str
     tags: Callable[[], Column]
     prepare: Callable[[DataFrame], DataFrame] | None = None
-    columns: Sequence[str] = field(default_factory=tuple)
 
 
 def parse_area_cache(cache: DataFrame) -> DataFrame:
@@ -204,13 +197,6 @@ def parse_area_cache(cache: DataFrame) -> DataFrame:
     return cache.select("geohash", kept.alias("areas"))
 
 
-# Log columns read by the built-in taggers.
-TAGGER_COLUMNS = [
-    "adspacetype", "adspacetypename", "appname", "appid", "adplatformproviderid",
-    "client", "networkmannername", "ispname", "keywords", "provincename", "cityname",
-]
-
-
 def attach_side_inputs(
     log: DataFrame,
     app_dict: DataFrame | None = None,

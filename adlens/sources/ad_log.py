@@ -90,16 +90,6 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line", keep: list[str] |
     )
 
 
-def read_ad_log_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
-    """Read raw log lines from a Parquet table with one string column."""
-    return spark.read.parquet(path).select(F.col(column).alias("line"))
-
-
-def read_ad_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw log lines from text files, one record per line."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
-
-
 def read_ad_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan the typed Parquet log at one or more paths or globs."""
     return spark.read.parquet(*paths)
