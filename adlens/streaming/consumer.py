@@ -25,7 +25,7 @@ start offsets, whose size is bounded by the partition count.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,23 +163,20 @@ def _committed(spark: SparkSession, work_dir: str, group_id: str, epoch: int) ->
     return progress.filter(F.col("group_id") == group_id).select("topic", "partition", start.alias("start_offset"))
 
 
-def consume(
+def batch_handler(
     spark: SparkSession,
-    records: DataFrame,
     work_dir: str,
     group_id: str,
     topic: str,
     positions: DataFrame | None = None,
     parse_log: bool = False,
     funnel_keys: Sequence[str] | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start the consumer; its tables and checkpoint live under ``work_dir``.
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of the consumer (see :func:`consume`).
 
-    ``positions`` (topic, partition, start_offset) is where a new consumer
-    starts; records before it are skipped.  ``parse_log`` also writes the
-    parsed ad-log rows, and ``funnel_keys`` the funnel partials per key.
-    ``trigger`` defaults to a batch every three seconds.
+    Running it again for the same batch id -- as Spark does after a failure
+    between the output and the checkpoint commit -- rewrites the same output
+    and leaves the progress table as the first run left it.
     """
     start = None
     if positions is not None:
@@ -227,6 +224,28 @@ def consume(
         finally:
             b.unpersist()
 
+    return handle
+
+
+def consume(
+    spark: SparkSession,
+    records: DataFrame,
+    work_dir: str,
+    group_id: str,
+    topic: str,
+    positions: DataFrame | None = None,
+    parse_log: bool = False,
+    funnel_keys: Sequence[str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the consumer; its tables and checkpoint live under ``work_dir``.
+
+    ``positions`` (topic, partition, start_offset) is where a new consumer
+    starts; records before it are skipped.  ``parse_log`` also writes the
+    parsed ad-log rows, and ``funnel_keys`` the funnel partials per key.
+    ``trigger`` defaults to a batch every three seconds.
+    """
+    handle = batch_handler(spark, work_dir, group_id, topic, positions, parse_log, funnel_keys)
     writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/{CHECKPOINT}")
     writer = writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"}))
     return writer.start()

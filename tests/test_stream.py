@@ -72,3 +72,32 @@ def test_stream_funnel_matches_parsed_log(spark, sf001, tmp_path):
     for k, v in got.items():
         for a, b in zip(v, direct[k]):
             assert a == b or (a != a and b != b) or abs(a - b) < 1e-6
+
+
+def test_replayed_batch_is_idempotent(spark, sf001, tmp_path):
+    records = spark.read.parquet(f"{sf001}/ad_stream.parquet").select(
+        "key", "value", "topic", "partition", "offset", "timestamp"
+    )
+    log_records = records.filter("topic = 'ad-log'")
+    cut = log_records.selectExpr("percentile_approx(offset, 0.5)").first()[0]
+    first, second = records.filter(f"offset < {cut}"), records.filter(f"offset >= {cut}")
+    work = str(tmp_path / "w")
+    handle = C.batch_handler(spark, work, "g", "ad-log", parse_log=True, funnel_keys=["provincename", "cityname"])
+    handle(first, 0)
+    handle(second, 1)
+    progress_once = {(r.topic, r.partition): r.next_offset for r in C.committed_offsets(spark, first.limit(0).selectExpr("'g' AS group_id", "topic", "partition", "offset AS next_offset"), work).collect()}
+    handle(second, 1)  # the same batch again, as after a failure before the commit
+    handle(first, 2)  # an old delivery arriving later
+    values = spark.read.parquet(f"{work}/values")
+    distinct = log_records.dropDuplicates(["topic", "partition", "offset"]).count()
+    assert values.count() == distinct == C.consumed_values(spark, work).count()
+    progress = {(r.topic, r.partition): r.next_offset for r in C.committed_offsets(spark, first.limit(0).selectExpr("'g' AS group_id", "topic", "partition", "offset AS next_offset"), work).collect()}
+    assert progress == progress_once
+    want = log_records.groupBy("partition").agg({"offset": "max"}).collect()
+    assert progress == {("ad-log", r[0]): r[1] + 1 for r in want}
+    report = {tuple(r)[:2]: tuple(r)[2:] for r in C.funnel_report(spark, work, ["provincename", "cityname"]).collect()}
+    direct = {tuple(r)[:2]: tuple(r)[2:] for r in streams.stream_region_funnel_from_log(spark, work).collect()}
+    assert report.keys() == direct.keys()
+    for k, v in report.items():
+        for a, b in zip(v, direct[k]):
+            assert a == b or (a != a and b != b) or abs(a - b) < 1e-6
