@@ -50,10 +50,12 @@ def _canonical(pairs: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    # Every output (v, m) has v > u >= m, so it is already oriented and free of
+    # self loops; repeats are left for the small-star step, which removes them.
     d = _both_ways(edges)
     low = d.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     larger = d.filter(F.col("v") > F.col("u"))
-    return _canonical(larger.join(low, "u").select(F.col("v").alias("x"), F.col("m").alias("y")))
+    return larger.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
