@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest side, in rows, that is broadcast to every executor (side tables carry
+# short names or small arrays per row, so this stays within a few hundred MB).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def small_enough(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

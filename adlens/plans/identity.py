@@ -41,9 +41,13 @@ def component_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.component_sizes(I.identity_components(spark, log), log)
 
 
-def unified_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One merged tag profile per person (component), after a cache refresh."""
-    cells = refreshed_area_cells(spark, data_dir)
+def unified_profile_job(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
+    """One merged tag profile per person (component), after a cache refresh.
+
+    ``cache_path`` is the persistent business-area cache table (a fresh one
+    seeded from the folder's ``area_cache`` when not given).
+    """
+    cells = refreshed_area_cells(spark, data_dir, cache_path=cache_path)
     return I.unified_profiles(
         spark, _log(spark, data_dir), app_dictionary(spark, data_dir), stop_word_list(spark, data_dir), cells
     )

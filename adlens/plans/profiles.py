@@ -13,10 +13,16 @@ from adlens.session import new_work_path, read_table
 DEFAULT_DAY = "20260307"
 
 
-def new_profiles(spark: SparkSession, data_dir: str, log: DataFrame | None = None) -> DataFrame:
-    """(user_id, tags array) from the whole log, with a refreshed area cache."""
+def new_profiles(
+    spark: SparkSession, data_dir: str, log: DataFrame | None = None, cache_path: str | None = None
+) -> DataFrame:
+    """(user_id, tags array) from the whole log, with a refreshed area cache.
+
+    ``cache_path`` is the persistent business-area cache table (a fresh one
+    seeded from the folder's ``area_cache`` when not given).
+    """
     log = log if log is not None else read_table(spark, data_dir, "bid_log")
-    cells = refreshed_area_cells(spark, data_dir, log=log)
+    cells = refreshed_area_cells(spark, data_dir, cache_path=cache_path, log=log)
     tags = P.row_tags(log, app_dictionary(spark, data_dir), stop_word_list(spark, data_dir), cells)
     return P.profile_arrays(P.sum_profiles(tags))
 
@@ -33,17 +39,18 @@ def daily_profile_job(
     table_path: str | None = None,
     export_path: str | None = None,
     log: DataFrame | None = None,
+    cache_path: str | None = None,
 ) -> DataFrame:
     """Build the day's profiles, upsert them into the profile table, export the text form.
 
     The profile table at ``table_path`` (partitioned by day) is created from
     the stored ``user_tag_days`` rows when it does not exist.  The text form
-    of the new profiles is written to ``export_path``.  Returns the table
-    after the upsert.
+    of the new profiles is written to ``export_path``; the area cache lives
+    at ``cache_path``.  Returns the table after the upsert.
     """
     table_path = table_path or new_work_path(spark, "user-tag-days")
     export_path = export_path or new_work_path(spark, "profile-text")
-    arrays = new_profiles(spark, data_dir, log).checkpoint()
+    arrays = new_profiles(spark, data_dir, log, cache_path).checkpoint()
     P.profile_text(arrays).write.mode("errorifexists").parquet(export_path)
     seed = read_table(spark, data_dir, "user_tag_days")
     return P.upsert_daily_profiles(spark, arrays, day, table_path, seed=seed)
