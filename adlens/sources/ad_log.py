@@ -93,3 +93,26 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line", keep: list[str] |
 def read_ad_log(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan the typed Parquet log at one or more paths or globs."""
     return spark.read.parquet(*paths)
+
+
+# Reference SQL (DuckDB) for the raw-line ingest, over a view named bid_log_lines.
+def _ingest_sql() -> str:
+    from adlens.functions.text import lenient_double_sql
+
+    cols = []
+    for i, (name, kind) in enumerate(AD_LOG_COLUMNS):
+        field = f"f[{i + 1}]"
+        if kind == "i":
+            expr = f"coalesce(CASE WHEN regexp_matches({field}, '^[+-]?[0-9]+\\z') THEN TRY_CAST({field} AS INTEGER) END, 0)"
+        elif kind == "d":
+            expr = lenient_double_sql(field)
+        else:
+            expr = field
+        cols.append(f"{expr} AS {name}")
+    return (
+        f"SELECT {', '.join(cols)} FROM (SELECT line, string_split(line, ',') AS f FROM bid_log_lines) "
+        f"WHERE len(f) >= {AD_LOG_FIELD_COUNT} AND length(line) >= {AD_LOG_FIELD_COUNT}"
+    )
+
+
+LOG_INGEST_SQL = _ingest_sql()
