@@ -75,3 +75,56 @@ def stream_region_funnel(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_region_funnel_from_log(spark: SparkSession, work_dir: str) -> DataFrame:
     """The region funnel recomputed from the consumed log rows (a check of the partials)."""
     return region_funnel_report(C.consumed_log(spark, work_dir))
+
+
+# Reference SQL (DuckDB) over views named ad_stream and consumer_offsets.
+_POSITIONS_SQL = f"SELECT DISTINCT topic, partition, \"offset\", value FROM ad_stream WHERE topic = '{AD_LOG_TOPIC}'"
+
+STREAM_INGEST_SQL = _POSITIONS_SQL
+
+STREAM_START_POSITIONS_SQL = f"""
+SELECT p.topic, p.partition, coalesce(s.next_offset, p.first_offset)::BIGINT AS start_offset,
+       s.next_offset IS NOT NULL AS from_saved
+FROM (SELECT topic, partition, min("offset") AS first_offset FROM ad_stream
+      WHERE topic = '{AD_LOG_TOPIC}' GROUP BY topic, partition) p
+LEFT JOIN (SELECT topic, partition, next_offset FROM consumer_offsets WHERE group_id = '{REPORT_GROUP}') s
+USING (topic, partition)
+"""
+
+STREAM_RESUME_SQL = f"""
+SELECT r.topic, r.partition, r."offset", r.value
+FROM ({_POSITIONS_SQL}) r JOIN ({STREAM_START_POSITIONS_SQL}) s USING (topic, partition)
+WHERE r."offset" >= s.start_offset
+"""
+
+STREAM_PROGRESS_SQL = f"""
+SELECT group_id, topic, partition, max(next_offset)::BIGINT AS next_offset FROM (
+  SELECT group_id, topic, partition, next_offset FROM consumer_offsets
+  UNION ALL
+  SELECT '{REPORT_GROUP}', topic, partition, max("offset") + 1 FROM ({STREAM_RESUME_SQL}) GROUP BY topic, partition
+) GROUP BY group_id, topic, partition
+"""
+
+
+def _stream_log_sql() -> str:
+    from adlens.sources.ad_log import LOG_INGEST_SQL
+
+    lines = f"(SELECT topic, partition, \"offset\", value AS line FROM ({_POSITIONS_SQL}))"
+    sql = LOG_INGEST_SQL.replace("SELECT line, string_split(line, ',') AS f FROM bid_log_lines",
+                                 f"SELECT topic, partition, \"offset\", line, string_split(line, ',') AS f FROM {lines}")
+    return sql.replace("SELECT ", "SELECT topic, partition, \"offset\", ", 1)
+
+
+STREAM_LOG_INGEST_SQL = _stream_log_sql()
+
+
+def _stream_region_funnel_sql() -> str:
+    from adlens.operators.reports import FUNNEL_SQL_MEASURES
+
+    return (
+        f"SELECT provincename, cityname, {FUNNEL_SQL_MEASURES} FROM ({STREAM_LOG_INGEST_SQL}) "
+        "GROUP BY provincename, cityname"
+    )
+
+
+STREAM_REGION_FUNNEL_SQL = _stream_region_funnel_sql()
