@@ -9,7 +9,13 @@ from adlens.functions.ids import primary_user_id
 from adlens.operators import tags as T
 from adlens.sinks.keyed import read_keyed_table, upsert_keyed_table
 from adlens.session import new_work_path, read_table
-from adlens.sources.app_dict import latest_app_dict, load_app_dict, load_app_dict_regex, load_stop_words
+from adlens.sources.app_dict import (
+    APP_DICT_LATEST_SQL,
+    latest_app_dict,
+    load_app_dict,
+    load_app_dict_regex,
+    load_stop_words,
+)
 
 # Hash buckets of the published dictionary table; an upsert rewrites only
 # the buckets its ids fall in.
@@ -61,3 +67,26 @@ def stored_dict_app_tags(spark: SparkSession, data_dir: str, table_path: str | N
     log = log.filter(F.col("user_id").isNotNull())
     joined = T.attach_side_inputs(log, app_dict=published)
     return joined.select("sessionid", "user_id", F.explode(T.app_tags(blank_name_is_other=True)).alias("tag"))
+
+
+# Reference SQL (DuckDB) over views named bid_log and app_catalog.
+def _stored_dict_app_tags_sql() -> str:
+    from adlens.functions.ids import PRIMARY_USER_ID_SQL
+    from adlens.functions.text import nonblank_sql
+    users = f"SELECT l.*, u.user_id FROM bid_log l POSITIONAL JOIN ({PRIMARY_USER_ID_SQL}) u"
+    stored = f"CASE WHEN {nonblank_sql('d.name')} THEN d.name END"
+    tag = (
+        f"CASE WHEN {nonblank_sql('t.appname')} THEN 'APP' || t.appname "
+        f"WHEN {nonblank_sql('t.appid')} THEN 'APP' || coalesce({stored}, '{T.OTHER}') END"
+    )
+    return (
+        f"SELECT sessionid, user_id, tag FROM (SELECT t.sessionid, t.user_id, {tag} AS tag "
+        f"FROM ({users}) t LEFT JOIN ({APP_DICT_LATEST_SQL}) d ON t.appid = d.appid) "
+        "WHERE user_id IS NOT NULL AND tag IS NOT NULL"
+    )
+
+
+STORED_DICT_APP_TAGS_SQL = _stored_dict_app_tags_sql()
+
+# Publishing into a new table gives the reduced dictionary itself.
+APP_DICT_PUBLISH_SQL = APP_DICT_LATEST_SQL
