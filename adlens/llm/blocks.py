@@ -55,18 +55,19 @@ def requests(block: int, keys: np.ndarray, times: list[np.ndarray], ranges: int)
             "block": pa.array(np.full(len(used), block), pa.int64()),
             "range": pa.array(used, pa.int64()),
             "keys": pa.array([keys[bounds[r] : bounds[r + 1]].tobytes() for r in used], pa.binary()),
-            "times": pa.array([_packed(numbers[:, bounds[r] : bounds[r + 1]]) for r in used], pa.binary()),
+            "times": pa.array([pack(numbers[:, bounds[r] : bounds[r + 1]]) for r in used], pa.binary()),
         }
     )
 
 
-def _packed(numbers: np.ndarray) -> bytes:
+def pack(numbers: np.ndarray) -> bytes:
     """Whole numbers in the fewest bytes that fit all, after one byte that says how many."""
     width = next(w for w in (1, 2, 4, 8) if w == 8 or not numbers.size or numbers.max() < 1 << (8 * w - 1))
     return bytes([width]) + numbers.astype(f"<i{width}").tobytes()
 
 
-def _unpacked(data: bytes, rows: int) -> np.ndarray:
+def unpack(data: bytes, rows: int) -> np.ndarray:
+    """Numbers from :func:`pack`, in ``rows`` rows."""
     return np.frombuffer(data, f"<i{data[0]}", offset=1).reshape(rows, -1)
 
 
@@ -78,7 +79,7 @@ def _sorted_totals(table: pa.Table, kinds: int):
     order = np.argsort(keys)
     keys = keys[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    times = np.concatenate([_unpacked(t.as_py(), kinds) for t in table["times"]], axis=1)
+    times = np.concatenate([unpack(t.as_py(), kinds) for t in table["times"]], axis=1)
     totals = np.add.reduceat(times[:, order], np.flatnonzero(new), axis=1, dtype=np.int64)
     which = np.empty(len(keys), np.int64)
     which[order] = np.cumsum(new) - 1
@@ -90,7 +91,7 @@ def totals(asked: DataFrame, kinds: int = 1) -> DataFrame:
 
     def add_up(table: pa.Table) -> pa.Table:
         bounds, which, sums = _sorted_totals(table, kinds)
-        answers = [_packed(sums[:, which[a:b]]) for a, b in zip(bounds, bounds[1:])]
+        answers = [pack(sums[:, which[a:b]]) for a, b in zip(bounds, bounds[1:])]
         return pa.table([table["block"], table["range"], pa.array(answers, pa.binary())], ["block", "range", "answer"])
 
     return asked.groupBy("range").applyInArrow(add_up, ANSWER)
@@ -98,7 +99,7 @@ def totals(asked: DataFrame, kinds: int = 1) -> DataFrame:
 
 def read_totals(answers: pa.Table, kinds: int = 1) -> np.ndarray:
     """Totals for a block's sorted keys, one row for each kind of number."""
-    parts = [_unpacked(a.as_py(), kinds) for a in answers.sort_by("range")["answer"]]
+    parts = [unpack(a.as_py(), kinds) for a in answers.sort_by("range")["answer"]]
     return np.concatenate(parts, axis=1).astype(np.int64) if parts else np.zeros((kinds, 0), np.int64)
 
 

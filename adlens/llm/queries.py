@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.session import read_table
@@ -23,3 +24,10 @@ def long_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_long_repeats(docs, "doc_id", "text", size=35).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document; a fifth of the documents is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(docs, "doc_id", "text", held_out).withColumnRenamed("id", "doc_id")
