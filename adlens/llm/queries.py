@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.interpolated_lm import score_texts
+from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.session import read_table
@@ -31,3 +32,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_texts(docs, "doc_id", "text", held_out).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of each document whose 5-word shingles overlap by 85 % with others; the first of each is kept."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), "doc_id", "text", percent=85)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
