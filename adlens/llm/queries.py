@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.decontamination import benchmark_overlap
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
+from adlens.llm.url_rules import Rule, judge_urls
 from adlens.session import read_table
 
 
@@ -43,3 +45,35 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and a digest of their ids."""
+    found = benchmark_overlap(
+        read_table(spark, data_dir, "documents"), "doc_id", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text"
+    )
+    items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+PAGE_RULES = (
+    Rule("net/", "block"),
+    Rule("example.net/en/", "allow"),
+    Rule("example.com/de/", "block"),
+    Rule("org/fr/", "allow"),
+)
+# Hosts whose names give away what they sell.
+BLOCKED_HOSTS = ("*spam**", "*cheap-**", "*casino**", "*-pills**", "*adult**", "*-bets**", "ads-**", "*.ads-**")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by its URL."""
+    pages = read_table(spark, data_dir, "pages")
+    return judge_urls(pages, "page_id", "url", PAGE_RULES, BLOCKED_HOSTS).withColumnRenamed("id", "page_id")
