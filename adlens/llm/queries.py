@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm import decision_lists
 from adlens.llm.decontamination import benchmark_overlap
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.llm.url_rules import Rule, judge_urls
-from adlens.session import read_table
+from adlens.session import read_table, shared_root
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +78,23 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by its URL."""
     pages = read_table(spark, data_dir, "pages")
     return judge_urls(pages, "page_id", "url", PAGE_RULES, BLOCKED_HOSTS).withColumnRenamed("id", "page_id")
+
+
+def learned_quality_rules(spark: SparkSession, data_dir: str) -> decision_lists.Learned:
+    """Quality rules learned from the folder's labels."""
+    return decision_lists.learn(
+        read_table(spark, data_dir, "documents"), "doc_id", "text",
+        read_table(spark, data_dir, "labels"), "doc_id", F.col("quality") == 0, F.col("toxic") == 1,
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document, and whether it passes fixed and learned quality rules."""
+    shared_root(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = decision_lists.apply_rules(docs, "text", learned_quality_rules(spark, data_dir))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("failed").isNull()).alias("kept"), F.col("failed").alias("failed_rule"),
+    )
