@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import decision_lists
 from adlens.llm.decontamination import benchmark_overlap
+from adlens.llm.importance_resampling import resample
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
@@ -98,3 +99,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("failed").isNull()).alias("kept"), F.col("failed").alias("failed_rule"),
     )
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample of the documents that resemble good ones, as large as the share of good ones among the labels."""
+    labels = read_table(spark, data_dir, "labels")
+    is_good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.agg(F.avg(F.coalesce(is_good, F.lit(False)).cast("int"))).first()[0] or 0.0
+    docs = read_table(spark, data_dir, "documents")
+    drawn = resample(docs, "doc_id", "text", labels.filter(is_good).select("doc_id"), share)
+    return drawn.select(F.col("id").alias("doc_id"), "log_weight", F.lit(True).alias("kept"))
