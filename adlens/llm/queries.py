@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from adlens.llm.importance_resampling import resample
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
+from adlens.llm.sentencepiece_codec import encode_texts
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.llm.url_rules import Rule, judge_urls
 from adlens.session import read_table, shared_root
@@ -109,3 +113,14 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     drawn = resample(docs, "doc_id", "text", labels.filter(is_good).select("doc_id"), share)
     return drawn.select(F.col("id").alias("doc_id"), "log_weight", F.lit(True).alias("kept"))
+
+
+def token_model(tokenizer_dir: str | None = None) -> bytes:
+    """Bytes of the SentencePiece model in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of each document, checked against the SentencePiece library and by decoding."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, "text", token_model()).withColumn("n_tokens", F.size("ids"))
