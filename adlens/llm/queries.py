@@ -12,6 +12,7 @@ from adlens.llm import decision_lists
 from adlens.llm.decontamination import benchmark_overlap
 from adlens.llm.importance_resampling import resample
 from adlens.llm.interpolated_lm import score_texts
+from adlens.llm.line_dedup import repeated_lines
 from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sentencepiece_codec import encode_texts
@@ -85,23 +86,30 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, "page_id", "url", PAGE_RULES, BLOCKED_HOSTS).withColumnRenamed("id", "page_id")
 
 
-def learned_quality_rules(spark: SparkSession, data_dir: str) -> decision_lists.Learned:
-    """Quality rules learned from the folder's labels."""
-    return decision_lists.learn(
-        read_table(spark, data_dir, "documents"), "doc_id", "text",
-        read_table(spark, data_dir, "labels"), "doc_id", F.col("quality") == 0, F.col("toxic") == 1,
-    )
+def learned_quality_rules(docs: DataFrame, labels: DataFrame) -> decision_lists.Learned:
+    """Quality rules learned from documents that are labelled poor or toxic, or neither."""
+    shared_root(docs.sparkSession)
+    return decision_lists.learn(docs, "doc_id", "text", labels, "doc_id", F.col("quality") == 0, F.col("toxic") == 1)
+
+
+def judged_documents(docs: DataFrame, learned: decision_lists.Learned) -> DataFrame:
+    """``docs`` with text statistics, ``base_failed`` and ``kept``.
+
+    A text fails the fixed rules with fewer than 20 words, or if over 30 % of
+    them lie in repeated windows; it is kept if it passes these and the
+    learned rules.
+    """
+    judged = decision_lists.apply_rules(docs.withColumn("_judged", F.col("text")), "_judged", learned)
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("failed").isNull())
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of each document, and whether it passes fixed and learned quality rules."""
-    shared_root(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = decision_lists.apply_rules(docs, "text", learned_quality_rules(spark, data_dir))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return judged.select(
+    return judged_documents(docs, learned_quality_rules(docs, read_table(spark, data_dir, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.col("failed").isNull()).alias("kept"), F.col("failed").alias("failed_rule"),
+        "base_failed", "kept", F.col("failed").alias("failed_rule"),
     )
 
 
@@ -124,3 +132,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document, checked against the SentencePiece library and by decoding."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_texts(docs, "text", token_model()).withColumn("n_tokens", F.size("ids"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of documents that nearly repeat an earlier line."""
+    found = repeated_lines(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    return found.select(F.col("id").alias("doc_id"), "line")

@@ -82,12 +82,13 @@ def text_counts(docs: DataFrame, text_col: str, listed_words: Sequence[str] = ()
     a word that equal an earlier line, ``n_repeat_words`` words in 8-word
     windows found twice or more in the text, ``n_capitals`` letters A-Z, and
     ``n_listed_words`` occurrences of ``listed_words`` in any case, beside
-    punctuation too.  A null or empty text has zeros.
+    punctuation too.  A null or empty text has zeros.  Columns named like a count
+    are replaced.
     """
     encoded = [w.encode() for w in listed_words]
     ends = np.cumsum([0, *map(len, encoded)], dtype=np.int64)
     listed = np.sort(fingerprints(np.frombuffer(b"".join(encoded), np.uint8), ends[:-1], ends[1:]))
-    rest = [c for c in docs.columns if c != text_col]
+    rest = [c for c in docs.columns if c != text_col and c not in COUNTS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

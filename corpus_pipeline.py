@@ -1,3 +1,67 @@
-"""Clean a folder's documents for training a language model, stage by stage."""
+"""Clean a folder's documents for training a language model, stage by stage.
 
-STAGES = []
+Each stage takes all documents that the one before kept, written as Parquet
+and read again.  All but the last return the columns of the documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adlens.llm import queries
+from adlens.llm.decontamination import benchmark_overlap
+from adlens.llm.line_dedup import remove_repeated_lines
+from adlens.llm.minhash import near_duplicates
+from adlens.llm.sentencepiece_codec import encode_texts
+from adlens.session import new_work_path, read_table
+
+
+def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that fail the fixed quality rules or those learned from the folder's labels."""
+    learned = queries.learned_quality_rules(docs, read_table(spark, data_dir, "labels"))
+    return queries.judged_documents(docs, learned).filter("kept").select(*docs.columns)
+
+
+def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Take out lines that nearly repeat an earlier one, and documents that lose all their text by that."""
+    had_text = docs.withColumn("_had_text", F.coalesce(F.length("text") > 0, F.lit(False)))
+    left = remove_repeated_lines(had_text, "doc_id", "text").filter(~F.col("_had_text") | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the first document of each group whose 5-word shingles overlap by 80 % or more."""
+    groups = near_duplicates(docs, "doc_id", "text", percent=80)
+    return docs.join(groups.filter("id != component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
+    found = benchmark_overlap(docs, "doc_id", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    hit = found.filter(F.size("hits") > 0).select(F.col("id").alias("doc_id"))
+    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+
+
+def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of each document instead of its text."""
+    return encode_texts(docs, "text", queries.token_model()).withColumn("n_tokens", F.size("ids"))
+
+
+STAGES = [
+    ("quality_rules", quality_rules),
+    ("line_dedup", line_dedup),
+    ("near_dedup", near_dedup),
+    ("decontamination", decontamination),
+    ("encoding", encoding),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the folder's documents; the tables between them stay in the shared folder."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        path = new_work_path(spark, name)
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
