@@ -6,7 +6,7 @@ prefix is joined; the lengths of the lines and the places of the shared word
 rule out most pairs before the sets are compared.
 
 A common line has many variants that share their prefix.  Each line is first
-compared with two lines of each shared word: the earliest and the most copied.
+compared with two lines of each shared word, one of them the most copied.
 Only lines that are still kept are then joined with all others.
 
 Everything here is built-in DataFrame functions.
@@ -57,21 +57,22 @@ def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
     ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (cast(w as bigint) & 4294967295)))")
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
-    line = F.struct("place", "copies", "key", "n")
-    levelled = lines.select(line.alias("line"), "n", "words", _word_levels(lines).alias("levels"))
-    return levelled.select("line", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
+    levelled = lines.select("key", "copies", "n", "words", _word_levels(lines).alias("levels"))
+    rows = levelled.select("key", "copies", "n", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
+    return rows.repartition("word")  # one shuffle serves all uses below
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Keys of the later lines of those ``pairs`` whose word sets are similar enough."""
-    words = lines.select("key", "words")
+def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Key of the later line of each of the ``pairs`` (a, b) whose word sets are similar enough."""
+    sets = lines.select("key", "place", "words")
     both = (
-        pairs.join(words.toDF("later", "later_words"), "later")
-        .join(words.toDF("earlier", "earlier_words"), "earlier")
-        .withColumn("shared", F.size(F.array_intersect("later_words", "earlier_words")))
+        pairs.join(sets.toDF("a", "a_place", "a_words"), "a")
+        .join(sets.toDF("b", "b_place", "b_words"), "b")
+        .withColumn("shared", F.size(F.array_intersect("a_words", "b_words")))
     )
-    union = F.size("later_words") + F.size("earlier_words") - F.col("shared")
-    return both.filter(100 * F.col("shared") >= percent * union).select(F.col("later").alias("key")).distinct()
+    union = F.size("a_words") + F.size("b_words") - F.col("shared")
+    later = F.when(F.col("a_place") > F.col("b_place"), F.col("a")).otherwise(F.col("b"))
+    return both.filter(100 * F.col("shared") >= percent * union).select(later.alias("key")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 80) -> DataFrame:
@@ -100,38 +101,33 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         .checkpoint()
     )
     prefixes = _prefixes(distinct, percent)
+    line = F.struct("key", "n")
     common = (
         prefixes.groupBy("word")
         .agg(
             F.count("*").alias("lines"),
-            F.min("line").alias("earliest"),
-            F.max_by("line", F.struct("line.copies", "line.key")).alias("copied"),
+            F.max_by(line, F.struct("copies", "key")).alias("copied"),
+            F.min(line).alias("any"),
         )
         .filter("lines > 1")
         .drop("lines")
     )
-    shared = prefixes.join(common, "word").checkpoint()
+    shared = prefixes.join(common, "word")
 
-    fits = f"least(line.n, other.n) * 100 >= {percent} * greatest(line.n, other.n)"
-    hubs = (
-        shared.select("line", F.explode(F.array("earliest", "copied")).alias("other"))
-        .filter(f"other.place < line.place AND {fits}")
-        .select(F.col("line.key").alias("later"), F.col("other.key").alias("earlier"))
-        .distinct()
-    )
-    first_found = _similar(hubs, distinct, percent).checkpoint()
+    def paired(rows: DataFrame) -> DataFrame:
+        """Pairs of lines whose lengths allow them to be similar, once each."""
+        fits = f"key != other.key AND least(n, other.n) * 100 >= {percent} * greatest(n, other.n)"
+        return rows.filter(fits).select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+
+    hubs = paired(shared.select("key", "n", F.explode(F.array("copied", "any")).alias("other")))
+    first_found = _later_of_similar(hubs, distinct, percent).checkpoint()
 
     # At the first word they share, both lines must have enough words left.
-    left = shared.select("word", "line", "at", F.col("line.key").alias("key")).join(first_found, "key", "left_anti")
-    right = shared.select("word", F.col("line").alias("other"), F.col("at").alias("other_at"))
-    enough = f"least(line.n - at, other.n - other_at) * {100 + percent} >= {percent} * (line.n + other.n)"
-    rest = (
-        left.join(right, "word")
-        .filter(f"other.place < line.place AND {fits} AND {enough}")
-        .select(F.col("line.key").alias("later"), F.col("other.key").alias("earlier"))
-        .distinct()
-    )
-    similar = first_found.union(_similar(rest, distinct, percent)).withColumn("similar", F.lit(True))
+    left = shared.select("word", "key", "n", "at").join(first_found, "key", "left_anti")
+    right = prefixes.select("word", line.alias("other"), F.col("at").alias("other_at"))
+    enough = f"least(n - at, other.n - other_at) * {100 + percent} >= {percent} * (n + other.n)"
+    rest = paired(left.join(right, "word").filter(enough))
+    similar = first_found.union(_later_of_similar(rest, distinct, percent)).distinct().withColumn("similar", F.lit(True))
     firsts = distinct.select("key", F.col("place").alias("first")).join(similar, "key", "left")
     return (
         lines.select("id", "text_key", "line", F.xxhash64("text").alias("key"))
