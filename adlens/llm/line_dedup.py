@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import shared_root
+from adlens.session import new_work_path, shared_root
 
 # Frequencies of words are kept as 4-bit levels in a table of fixed size, 16 levels to a number.
 # A word takes the level of its slot, the highest of the words that share it.
@@ -26,11 +26,22 @@ LEVEL_SLOTS = 1 << 17
 FREQUENT = 1 / 500_000
 
 
+# Copies, length and place of a word are packed into one number; a line has fewer than 2**24 distinct words.
+_PACK = 1 << 24
+
+
 def _numbers(values: list[int]) -> Column:
     """A constant array, written as text so that the plan holds one literal."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder once and read by all their uses."""
+    path = new_work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _word_levels(lines: DataFrame) -> Column:
     """Constant table of word frequency levels."""
     counts = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
@@ -59,7 +70,8 @@ def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
     levelled = lines.select("key", "copies", "n", "words", _word_levels(lines).alias("levels"))
     rows = levelled.select("key", "copies", "n", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
-    return rows.repartition("word")  # one shuffle serves all uses below
+    packed = F.expr(f"(least(copies, 32767L) * {_PACK} + n) * {_PACK} + at")
+    return _stored(rows.select("word", "key", packed.alias("packed")), "line-prefixes")
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -93,20 +105,21 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     ).filter(F.col("text").rlike(r"[^ \t\x0B\f\r]"))
     place = F.struct("id", "text_key", "line")
     words = F.expr(r"array_distinct(transform(split(trim(BOTH ' \t\u000B\f\r' FROM lower(text)), '[ \\t\\x0B\\f\\r]+'), w -> hash(w)))")
-    distinct = (
+    distinct = _stored(
         lines.groupBy(F.xxhash64("text").alias("key"))
         .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.any_value("text").alias("text"))
         .select("key", "place", "copies", words.alias("words"))
-        .withColumn("n", F.size("words"))
-        .checkpoint()
+        .withColumn("n", F.size("words")),
+        "distinct-lines",
     )
     prefixes = _prefixes(distinct, percent)
-    line = F.struct("key", "n")
+    n, at = (F.expr(e) for e in (f"packed div {_PACK} % {_PACK}", f"packed % {_PACK}"))
+    line = F.struct("key", n.alias("n"))
     common = (
         prefixes.groupBy("word")
         .agg(
             F.count("*").alias("lines"),
-            F.max_by(line, F.struct("copies", "key")).alias("copied"),
+            F.max_by(line, F.struct("packed", "key")).alias("copied"),
             F.min(line).alias("any"),
         )
         .filter("lines > 1")
@@ -119,12 +132,12 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         fits = f"key != other.key AND least(n, other.n) * 100 >= {percent} * greatest(n, other.n)"
         return rows.filter(fits).select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
 
-    hubs = paired(shared.select("key", "n", F.explode(F.array("copied", "any")).alias("other")))
+    hubs = paired(shared.select("key", n.alias("n"), F.explode(F.array("copied", "any")).alias("other")))
     first_found = _later_of_similar(hubs, distinct, percent).checkpoint()
 
     # At the first word they share, both lines must have enough words left.
-    left = shared.select("word", "key", "n", "at").join(first_found, "key", "left_anti")
-    right = prefixes.select("word", line.alias("other"), F.col("at").alias("other_at"))
+    left = shared.select("word", "key", n.alias("n"), at.alias("at")).join(first_found, "key", "left_anti")
+    right = prefixes.select("word", line.alias("other"), at.alias("other_at"))
     enough = f"least(n - at, other.n - other_at) * {100 + percent} >= {percent} * (n + other.n)"
     rest = paired(left.join(right, "word").filter(enough))
     similar = first_found.union(_later_of_similar(rest, distinct, percent)).distinct().withColumn("similar", F.lit(True))
