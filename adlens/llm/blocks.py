@@ -13,6 +13,7 @@ Blocks and ranges have bounded sizes, and their number follows the corpus.
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -61,14 +62,14 @@ def requests(block: int, keys: np.ndarray, times: list[np.ndarray], ranges: int)
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers in the fewest bytes that fit all, after one byte that says how many."""
+    """Whole numbers, compressed, after one byte that tells their width."""
     width = next(w for w in (1, 2, 4, 8) if w == 8 or not numbers.size or numbers.max() < 1 << (8 * w - 1))
-    return bytes([width]) + numbers.astype(f"<i{width}").tobytes()
+    return bytes([width]) + zlib.compress(numbers.astype(f"<i{width}").tobytes(), 1)
 
 
 def unpack(data: bytes, rows: int) -> np.ndarray:
     """Numbers from :func:`pack`, in ``rows`` rows."""
-    return np.frombuffer(data, f"<i{data[0]}", offset=1).reshape(rows, -1)
+    return np.frombuffer(zlib.decompress(data[1:]), f"<i{data[0]}").reshape(rows, -1)
 
 
 def _sorted_totals(table: pa.Table, kinds: int):

@@ -14,7 +14,6 @@ how each document gets the counts of its own words and pairs.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,9 +76,9 @@ def _count(table: pa.Table, answers: pa.Table) -> pa.Table:
             "role": table["role"],
             "tokens": np.diff(first),
             "kinds": [0.0 if r == HELD_OUT else float(np.sum(1 / trained[0, a:b])) for r, a, b in rows],
-            "trained": pa.array([zlib.compress(blocks.pack(trained[:, a:b]), 1) for _, a, b in rows], pa.binary()),
+            "trained": pa.array([blocks.pack(trained[:, a:b]) for _, a, b in rows], pa.binary()),
             "counted": pa.array(
-                [zlib.compress(blocks.pack(counted[:, a:b]), 1) if r == DELETED else None for r, a, b in rows],
+                [blocks.pack(counted[:, a:b]) if r == DELETED else None for r, a, b in rows],
                 pa.binary(),
             ),
         }
@@ -88,7 +87,7 @@ def _count(table: pa.Table, answers: pa.Table) -> pa.Table:
 
 def _estimates(counts: bytes, all_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token of a text: its count, its bucket, the pair's estimate and the word's."""
-    words, pairs = blocks.unpack(zlib.decompress(counts), 2).astype(np.float64)
+    words, pairs = blocks.unpack(counts, 2).astype(np.float64)
     context = np.roll(words, 1)  # the first word follows an END, as the last token is
     bucket = np.minimum(np.frexp(context)[1], BUCKETS - 1)
     return words, bucket, pairs / np.maximum(context, 1), words / max(all_tokens, 1)

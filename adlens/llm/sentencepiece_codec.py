@@ -3,11 +3,10 @@
 The model file is read as the protocol buffer that it is, and its parts are
 rebuilt: the normaliser, the mark for white space, the scores or merges of the
 pieces, and the fallback to bytes.  No piece of a usual model goes on after a
-new word began, so texts are cut before each word and repeated words come from
-the tokenizer's cache.
+new word began, so words are encoded one by one, and repeated ones once.
 
-Each text's encoding is compared with the one of the SentencePiece library,
-and decoded again.
+All encodings are compared with those of the SentencePiece library, and each
+text is decoded again.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -27,9 +27,11 @@ from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_toke
 from adlens.llm.words import chunks
 
 SPACE = "▁"
-# A longer text is encoded in parts, cut at a space between two words.
-PART_CHARS = 1 << 17
-_GAP = re.compile(f"(?<=[^ {SPACE}]) (?=[^ {SPACE}])")
+# A word with the spaces before it, and with those at the end of the text.
+_WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
+
+# Each task remembers the encodings of so many words, then starts afresh.
+REMEMBERED_WORDS = 200_000
 
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 
@@ -83,22 +85,18 @@ def build_tokenizer(model: ModelProto) -> Tokenizer:
     return tokenizer
 
 
-def _cut(text: str, model: ModelProto) -> list[str]:
-    """Parts that can be encoded one by one; each part's own prefix stands for the space that was cut."""
-    parts, start = [], 0
-    while model.normalizer_spec.add_dummy_prefix and len(text) - start > PART_CHARS:
-        gap = _GAP.search(text, start + PART_CHARS)
-        if not gap:
-            break
-        parts.append(text[start : gap.start()])
-        start = gap.end()
-    return [*parts, text[start:]]
+def _parts(text: str, by_word: bool) -> list[str]:
+    """Parts to encode one by one; the prefix that each gets stands for the space it starts with."""
+    return [word[1:] for word in _WORD.findall(" " + text)] if by_word and text else [text]
 
 
 @lru_cache(maxsize=1)
-def _load(data: bytes) -> tuple[ModelProto, Tokenizer, SentencePieceProcessor]:
+def _load(data: bytes) -> tuple[bool, Tokenizer, SentencePieceProcessor]:
+    """Whether words can be encoded one by one, the tokenizer and the reference."""
     model = read_model(data)
-    return model, build_tokenizer(model), SentencePieceProcessor(model_proto=data)
+    spec, tokenizer = model.normalizer_spec, build_tokenizer(model)
+    plain = spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap
+    return plain and tokenizer.pre_tokenizer is not None, tokenizer, SentencePieceProcessor(model_proto=data)
 
 
 def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
@@ -114,16 +112,23 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
     rest = [c for c in docs.columns if c != text_col and c not in new]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_of, tokenizer, reference = _load(model)
+        by_word, tokenizer, reference = _load(model)
+        encoded: dict[str, list[int]] = {}
+        wrong: set[str] = set()
         for batch in batches:
             for a, b in chunks(batch.column("_text"), 1 << 20):
                 part = batch.slice(a, b - a)
                 given = part.column("_text").to_pylist()
                 texts = [t or "" for t in given]
-                cut = [_cut(t, parts_of) for t in texts]
-                found = iter(tokenizer.encode_batch_fast([p for parts in cut for p in parts], add_special_tokens=False))
-                ids = [[i for _ in parts for i in next(found).ids] for parts in cut]
-                same = [x == y for x, y in zip(ids, reference.encode(texts))]
+                parts = [_parts(t, by_word) for t in texts]
+                if len(encoded) > REMEMBERED_WORDS:
+                    encoded.clear()
+                new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in encoded]
+                found = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+                encoded.update(zip(new, found))
+                wrong.update(p for p, x, y in zip(new, found, reference.encode(new)) if x != y)
+                ids = [list(chain.from_iterable(map(encoded.__getitem__, p))) for p in parts]
+                same = [wrong.isdisjoint(p) for p in parts]
                 restored = [x == y for x, y in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))]
                 ids = [x if t is not None else None for x, t in zip(ids, given)]
                 columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())]
