@@ -123,10 +123,10 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
                 parts = [_parts(t, by_word) for t in texts]
                 if len(encoded) > REMEMBERED_WORDS:
                     encoded.clear()
-                new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in encoded]
-                found = [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-                encoded.update(zip(new, found))
-                wrong.update(p for p, x, y in zip(new, found, reference.encode(new)) if x != y)
+                unseen = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in encoded]
+                found = [e.ids for e in tokenizer.encode_batch_fast(unseen, add_special_tokens=False)]
+                encoded.update(zip(unseen, found))
+                wrong.update(p for p, x, y in zip(unseen, found, reference.encode(unseen)) if x != y)
                 ids = [list(chain.from_iterable(map(encoded.__getitem__, p))) for p in parts]
                 same = [wrong.isdisjoint(p) for p in parts]
                 restored = [x == y for x, y in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))]
