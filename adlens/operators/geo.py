@@ -112,6 +112,10 @@ def resolve_cells(cells: DataFrame, replies: DataFrame) -> DataFrame:
     return parsed.select("geohash", areas.alias("areas"))
 
 
+# Read with its schema, so that an empty cache is a table too.
+AREA_CACHE_SCHEMA = "geohash string, areas string"
+
+
 def refresh_area_cache(
     spark: SparkSession,
     log: DataFrame,
@@ -133,7 +137,7 @@ def refresh_area_cache(
     stored = read_if_exists(spark, cache_path)
     if stored is None:
         upsert_keyed_table(spark, cache.select("geohash", "areas"), cache_path, ["geohash"], buckets=buckets)
-        stored = spark.read.parquet(cache_path)
+        stored = spark.read.schema(AREA_CACHE_SCHEMA).parquet(cache_path)
     current = parse_area_cache(stored.select("geohash", "areas"))
     filled = current.filter(F.size("areas") > 0).select("geohash")
     todo = needed_cells(log).join(filled, "geohash", "left_anti")
@@ -141,7 +145,7 @@ def refresh_area_cache(
         "geohash", F.array_join("areas", ",").alias("areas")
     )
     upsert_keyed_table(spark, resolved, cache_path, ["geohash"], buckets=buckets)
-    return parse_area_cache(spark.read.parquet(cache_path).select("geohash", "areas"))
+    return parse_area_cache(spark.read.schema(AREA_CACHE_SCHEMA).parquet(cache_path).select("geohash", "areas"))
 
 
 def business_area_tags_long(log: DataFrame, area_cells: DataFrame) -> DataFrame:

@@ -82,7 +82,8 @@ def tagged_rows(
         (n_fixed + F.size("_areas") + F.size("_words")).alias("_kw_to"),
         (n_fixed + F.size("_areas") + F.size("_words") + F.size("_ids")).alias("_ids_to"),
         "_custom_weights",
-        F.posexplode(F.concat(*[F.col(n) for n in parts])).alias("_pos", "_tag"),
+        # A rule that gives null on a row adds no tags there.
+        F.posexplode(F.concat(*[F.coalesce(F.col(n), F.array().cast("array<string>")) for n in parts])).alias("_pos", "_tag"),
     )
     is_kw = (F.col("_pos") >= F.col("_kw_from")) & (F.col("_pos") < F.col("_kw_to"))
     kept = staged.filter(F.col("_tag").isNotNull() & (~is_kw | T.keyword_length_ok(F.col("_tag"))))

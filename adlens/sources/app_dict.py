@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # A field that has a tab on both sides and consists of two or more runs of
 # ASCII letters or digits joined by single dots; the greedy prefix makes the
-# last such field win.
-APP_ID_PATTERN = r"^.*\t([a-zA-Z0-9]+(?:\.[a-zA-Z0-9]+)+)\t.*$"
+# last such field win, and a name may hold any character, line separators too.
+APP_ID_PATTERN = r"(?s)^.*\t([a-zA-Z0-9]+(?:\.[a-zA-Z0-9]+)+)\t.*$"
 
 MIN_DICT_FIELDS = 5
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.funnel import funnel_from_partials, funnel_partials
-from adlens.operators.joins import broadcast_if_small
 from adlens.session import read_if_exists
 from adlens.sinks.keyed import upsert_keyed_table
 from adlens.sources.ad_log import AD_LOG_SCHEMA, parse_ad_log_lines
@@ -51,6 +51,7 @@ VALUES, LOG, FUNNEL, PROGRESS, CHECKPOINT = "values", "log", "funnel", "progress
 # The keyed progress table: one row per (group_id, topic, partition) with the
 # next offset after the last batch that read the partition, the start offset
 # that batch used and the batch's id.
+VALUES_SCHEMA = "topic string, partition int, offset bigint, value string, batch_id long"
 PROGRESS_SCHEMA = (
     "group_id string, topic string, partition int, next_offset bigint, prev_offset bigint, "
     "batch_id long, key_bucket int"
@@ -82,7 +83,6 @@ def kafka_records(
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
         .option("maxOffsetsPerTrigger", str(records_per_second_per_partition * batch_seconds * partitions))
-        .option("failOnDataLoss", "false")
     )
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
@@ -163,6 +163,16 @@ def _committed(spark: SparkSession, work_dir: str, group_id: str, epoch: int) ->
     return progress.filter(F.col("group_id") == group_id).select("topic", "partition", start.alias("start_offset"))
 
 
+def _not_read_before(spark: SparkSession, batch: DataFrame, work_dir: str, epoch: int) -> DataFrame:
+    """The records of ``batch`` at positions that no earlier batch stored."""
+    stored = read_if_exists(spark, f"{work_dir}/{VALUES}", schema=VALUES_SCHEMA)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first() if stored is not None else (None, None)
+    if low is None:
+        return batch
+    earlier = stored.filter((F.col("batch_id") < epoch) & F.col("offset").between(low, high)).select(*POSITION)
+    return batch.join(earlier, POSITION, "left_anti")
+
+
 def batch_handler(
     spark: SparkSession,
     work_dir: str,
@@ -184,19 +194,18 @@ def batch_handler(
 
     def handle(batch: DataFrame, epoch: int) -> None:
         b = batch.filter(F.col("topic") == topic)
+        # Only the group's first start position bounds a batch from below: files of a
+        # replay may bring lower offsets later than higher ones.
+        if start is not None:
+            b = b.join(start, ["topic", "partition"], "left").filter(
+                F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+            )
+        b = b.select("key", "value", "topic", "partition", "offset", "timestamp").dropDuplicates(POSITION)
+        b = _not_read_before(spark, b, work_dir, epoch)
         starts = [s for s in (start, _committed(spark, work_dir, group_id, epoch)) if s is not None]
         merged = None
         if starts:
-            merged = starts[0]
-            for s in starts[1:]:
-                merged = merged.unionByName(s)
-            merged = broadcast_if_small(
-                merged.groupBy("topic", "partition").agg(F.max("start_offset").alias("_start"))
-            )
-            b = b.join(merged, ["topic", "partition"], "left").filter(
-                F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))
-            )
-        b = b.dropDuplicates(POSITION).select("key", "value", "topic", "partition", "offset", "timestamp")
+            merged = reduce(DataFrame.unionByName, starts).groupBy("topic", "partition").agg(F.max("start_offset").alias("_start"))
         b = b.persist()
         try:
             _write_batch(b.select("topic", "partition", "offset", "value"), f"{work_dir}/{VALUES}", epoch)
@@ -266,10 +275,9 @@ def run_available(
 
 def consumed_values(spark: SparkSession, work_dir: str) -> DataFrame:
     """(topic, partition, offset, value), one row per consumed position."""
-    schema = "topic string, partition int, offset bigint, value string, batch_id long"
-    df = read_if_exists(spark, f"{work_dir}/{VALUES}", schema=schema)
+    df = read_if_exists(spark, f"{work_dir}/{VALUES}", schema=VALUES_SCHEMA)
     if df is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
+        return spark.createDataFrame([], VALUES_SCHEMA).drop("batch_id")
     return df.dropDuplicates(POSITION).select("topic", "partition", "offset", "value")
 
 
@@ -292,7 +300,10 @@ def consumed_log(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def funnel_report(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
     """The funnel per key over every consumed batch, from the stored partials."""
-    partials = spark.read.parquet(f"{work_dir}/{FUNNEL}")
+    no_rows = spark.createDataFrame([], AD_LOG_SCHEMA).groupBy(*keys).agg(*funnel_partials())
+    partials = read_if_exists(spark, f"{work_dir}/{FUNNEL}", schema=no_rows.schema)
+    if partials is None:
+        partials = no_rows
     return partials.groupBy(*keys).agg(*funnel_from_partials())
 
 

@@ -67,3 +67,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         a = Counter(tuple(r) for r in build(log).collect())
         b = Counter(tuple(r) for r in build(shuffled).collect())
         assert a == b
+
+
+def test_dictionary_name_with_a_line_separator(spark):
+    lines = spark.createDataFrame([("1\tA\u2028B\tgames\tdev\tcom.app.one\t-\t9",)], "line string")
+    assert [tuple(r) for r in load_app_dict_regex(lines).collect()] == [("com.app.one", "A\u2028B")]

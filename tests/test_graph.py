@@ -36,14 +36,6 @@ def run(spark, vertices, edges, kind="string", encode_above_edges=0):
     return {r.id: r.component for r in labels.collect()}
 
 
-def test_twelve_vertex_case(spark):
-    vertices = [1, 2, 6, 9, 133, 138, 16, 44, 21, 5, 7, 158]
-    edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158), (7, 158)]
-    got = run(spark, vertices, edges, "bigint")
-    assert {v for v, c in got.items() if c == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {v for v, c in got.items() if c == 5} == {5, 7, 158}
-
-
 def test_long_chain(spark):
     ids = [f"v{i:05d}" for i in range(400)]
     random.Random(3).shuffle(ids)

@@ -101,3 +101,20 @@ def test_replayed_batch_is_idempotent(spark, sf001, tmp_path):
     for k, v in report.items():
         for a, b in zip(v, direct[k]):
             assert a == b or (a != a and b != b) or abs(a - b) < 1e-6
+
+
+def test_interleaved_files_and_an_empty_topic(spark, sf001, tmp_path):
+    records = pd.read_parquet(f"{sf001}/ad_stream.parquet").sort_values(["partition", "offset"])
+    records["timestamp"] = records["timestamp"].astype("datetime64[us, UTC]")
+    src = tmp_path / "src"
+    src.mkdir()
+    records.iloc[1::2].to_parquet(src / "part-000.parquet", index=False)
+    records.iloc[::2].to_parquet(src / "part-001.parquet", index=False)
+    stream = C.table_records(spark, str(src), max_files_per_trigger=1)
+    C.run_available(spark, stream, str(tmp_path / "work"), "g", "ad-log")
+    want = records[records.topic == "ad-log"].drop_duplicates(["topic", "partition", "offset"])
+    assert spark.read.parquet(str(tmp_path / "work" / "values")).count() == len(want)
+
+    stream = C.table_records(spark, str(src))
+    C.run_available(spark, stream, str(tmp_path / "none"), "g", "no-such-topic", funnel_keys=["provincename"])
+    assert C.funnel_report(spark, str(tmp_path / "none"), ["provincename"]).count() == 0
