@@ -3,7 +3,9 @@
 Lines are sets of words.  Each line's words are put in order of rarity.  Two
 lines that share enough words share one among their first few, so only this
 prefix is joined; the lengths of the lines and the places of the shared word
-rule out most pairs before the sets are compared.
+rule out most pairs before the sets are compared.  So does a bitmap of each
+line, in which every word flips one bit: two lines differ in at least as many
+words as their bitmaps do in bits.
 
 A common line has many variants that share their prefix.  Each line is first
 compared with two lines of each shared word, one of them the most copied.
@@ -68,14 +70,16 @@ def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
     ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (cast(w as bigint) & 4294967295)))")
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
-    levelled = lines.select("key", "copies", "n", "words", _word_levels(lines).alias("levels"))
-    rows = levelled.select("key", "copies", "n", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
+    levelled = lines.select("key", "copies", "n", "bits", "words", _word_levels(lines).alias("levels"))
+    rows = levelled.select("key", "copies", "n", "bits", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
     packed = F.expr(f"(least(copies, 32767L) * {_PACK} + n) * {_PACK} + at")
-    return _stored(rows.select("word", "key", packed.alias("packed")), "line-prefixes")
+    return _stored(rows.select("word", "key", "bits", packed.alias("packed")), "line-prefixes")
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Key of the later line of each of the ``pairs`` (a, b) whose word sets are similar enough."""
+    # Stored, so that Spark knows their size: few pairs go to the sets, not all sets to the pairs.
+    pairs = _stored(pairs, "line-pairs")
     sets = lines.select("key", "place", "words")
     both = (
         pairs.join(sets.toDF("a", "a_place", "a_words"), "a")
@@ -109,12 +113,13 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         lines.groupBy(F.xxhash64("text").alias("key"))
         .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.any_value("text").alias("text"))
         .select("key", "place", "copies", words.alias("words"))
-        .withColumn("n", F.size("words")),
+        .withColumn("n", F.size("words"))
+        .withColumn("bits", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")),
         "distinct-lines",
     )
     prefixes = _prefixes(distinct, percent)
     n, at = (F.expr(e) for e in (f"packed div {_PACK} % {_PACK}", f"packed % {_PACK}"))
-    line = F.struct("key", n.alias("n"))
+    line = F.struct("key", n.alias("n"), "bits")
     common = (
         prefixes.groupBy("word")
         .agg(
@@ -128,15 +133,16 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     shared = prefixes.join(common, "word")
 
     def paired(rows: DataFrame) -> DataFrame:
-        """Pairs of lines whose lengths allow them to be similar, once each."""
-        fits = f"key != other.key AND least(n, other.n) * 100 >= {percent} * greatest(n, other.n)"
-        return rows.filter(fits).select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
+        """Pairs of lines whose lengths and bitmaps allow them to be similar, once each."""
+        lengths = f"key != other.key AND least(n, other.n) * 100 >= {percent} * greatest(n, other.n)"
+        differ = f"bit_count(bits ^ other.bits) * {100 + percent} <= {100 - percent} * (n + other.n)"
+        return rows.filter(lengths).filter(differ).select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
 
-    hubs = paired(shared.select("key", n.alias("n"), F.explode(F.array("copied", "any")).alias("other")))
-    first_found = _later_of_similar(hubs, distinct, percent).checkpoint()
+    hubs = paired(shared.select("key", "bits", n.alias("n"), F.explode(F.array("copied", "any")).alias("other")))
+    first_found = _stored(_later_of_similar(hubs, distinct, percent), "repeated-lines")
 
     # At the first word they share, both lines must have enough words left.
-    left = shared.select("word", "key", n.alias("n"), at.alias("at")).join(first_found, "key", "left_anti")
+    left = shared.select("word", "key", "bits", n.alias("n"), at.alias("at")).join(first_found, "key", "left_anti")
     right = prefixes.select("word", line.alias("other"), at.alias("other_at"))
     enough = f"least(n - at, other.n - other_at) * {100 + percent} >= {percent} * (n + other.n)"
     rest = paired(left.join(right, "word").filter(enough))
