@@ -108,7 +108,12 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         F.posexplode(F.split(text_col, "\n")).alias("line", "text"),
     ).filter(F.col("text").rlike(r"[^ \t\x0B\f\r]"))
     place = F.struct("id", "text_key", "line")
-    words = F.expr(r"array_distinct(transform(split(trim(BOTH ' \t\u000B\f\r' FROM lower(text)), '[ \\t\\x0B\\f\\r]+'), w -> hash(w)))")
+    spaced = F.lower("text")
+    for mark in "\t\v\f\r":
+        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
+    # Java splits at a plain character much faster than at a pattern; neighbouring spaces leave empty words.
+    hashes = F.transform(F.split(spaced, " "), lambda w: F.hash(w))
+    words = F.array_remove(F.array_distinct(hashes), F.hash(F.lit("")))
     distinct = _stored(
         lines.groupBy(F.xxhash64("text").alias("key"))
         .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.any_value("text").alias("text"))
