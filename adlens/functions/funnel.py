@@ -28,6 +28,16 @@ def _c(name: str) -> Column:
     return F.col(name)
 
 
+def is_impression() -> Column:
+    """True for a row that shows an ad."""
+    return (_c("requestmode") == 2) & (_c("iseffective") == 1)
+
+
+def is_click() -> Column:
+    """True for a row that clicks an ad."""
+    return (_c("requestmode") == 3) & (_c("iseffective") == 1)
+
+
 def _count(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
@@ -57,8 +67,8 @@ def funnel_measures() -> list[Column]:
         _count((mode == 1) & (node == 3)).alias("ad_requests"),
         _count(effective & billing & (_c("isbid") == 1)).alias("bids"),
         _count(paid & (_c("adorderid") != 0)).alias("wins"),
-        _count((mode == 2) & effective).alias("impressions"),
-        _count((mode == 3) & effective).alias("clicks"),
+        _count(is_impression()).alias("impressions"),
+        _count(is_click()).alias("clicks"),
         _money("winprice", paid).alias("spend"),
         _money("adpayment", paid).alias("cost"),
     ]

@@ -92,7 +92,7 @@ def all_user_ids() -> Column:
 # Reference SQL (DuckDB) over a view named bid_log.
 _ANY_ID_SQL = " OR ".join(nonblank_sql(name) for name, _, _ in ID_COLUMNS)
 
-_PRIMARY_ID_SQL = (
+PRIMARY_ID_SQL = (
     "CASE "
     + " ".join(f"WHEN {nonblank_sql(name)} THEN '{prefix}: ' || {name}" for name, prefix, _ in ID_COLUMNS)
     + " END"
@@ -106,6 +106,6 @@ _ALL_IDS_SQL = (
 
 USER_ID_FILTER_SQL = f"SELECT sessionid FROM bid_log WHERE {_ANY_ID_SQL}"
 
-PRIMARY_USER_ID_SQL = f"SELECT sessionid, {_PRIMARY_ID_SQL} AS user_id FROM bid_log"
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, {PRIMARY_ID_SQL} AS user_id FROM bid_log"
 
 ALL_USER_IDS_SQL = f"SELECT sessionid, {_ALL_IDS_SQL} AS ids FROM bid_log"

@@ -57,6 +57,11 @@ def nonblank(c: Column | str) -> Column:
     return F.coalesce(F.btrim(c, F.lit(_WHITESPACE_CHARS)) != F.lit(""), F.lit(False))
 
 
+def readable_int(c: Column) -> Column:
+    """The 32-bit int that Java's ``Integer.parseInt`` reads from ``c``; NULL where it rejects the text."""
+    return F.when(c.rlike(_JAVA_INT), c.try_cast("int"))
+
+
 def lenient_int(c: Column | str) -> Column:
     """Parse text as a 32-bit int the way the log ingest does.
 
@@ -64,8 +69,7 @@ def lenient_int(c: Column | str) -> Column:
     decimal point, overflow, words or ``''`` -- becomes 0.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = F.when(c.rlike(_JAVA_INT), c.try_cast("int"))
-    return F.coalesce(parsed, F.lit(0)).cast("int")
+    return F.coalesce(readable_int(c), F.lit(0)).cast("int")
 
 
 # Spark's text-to-double cast is Java's parser plus these case-insensitive
@@ -74,6 +78,13 @@ _CAST_SPECIAL = ["inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "n
 _JAVA_SPECIAL = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
+def readable_double(c: Column) -> Column:
+    """The double that Java's parser reads from ``c``; NULL where it rejects the text."""
+    t = F.btrim(c, F.lit(_JAVA_TRIM_CHARS))
+    loose = F.lower(t).isin(*_CAST_SPECIAL) & ~t.isin(*_JAVA_SPECIAL)
+    return F.when(~loose, c.try_cast("double"))
+
+
 def lenient_double(c: Column | str) -> Column:
     """Parse text as a double the way the log ingest does.
 
@@ -82,10 +93,7 @@ def lenient_double(c: Column | str) -> Column:
     ``NaN`` and ``Infinity`` name special values.  Anything else becomes 0.0.
     """
     c = F.col(c) if isinstance(c, str) else c
-    t = F.btrim(c, F.lit(_JAVA_TRIM_CHARS))
-    loose = F.lower(t).isin(*_CAST_SPECIAL) & ~t.isin(*_JAVA_SPECIAL)
-    parsed = F.when(~loose, c.try_cast("double"))
-    return F.coalesce(parsed, F.lit(0.0)).cast("double")
+    return F.coalesce(readable_double(c), F.lit(0.0)).cast("double")
 
 
 def utf16_length(c: Column | str) -> Column:
@@ -100,15 +108,20 @@ def nonblank_sql(c: str) -> str:
     return f"coalesce(regexp_matches({c}, '{_NON_WHITESPACE}'), false)"
 
 
-def lenient_double_sql(c: str) -> str:
-    """DuckDB: ``c`` parsed as a double by the rules of :func:`lenient_double`."""
+def readable_double_sql(c: str) -> str:
+    """DuckDB: ``c`` parsed as a double, NULL where that fails."""
     t = f"regexp_replace({c}, '{_JAVA_TRIM}', '', 'g')"
     return (
-        f"coalesce(CASE WHEN regexp_matches({t}, '{_JAVA_DOUBLE}') "
-        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
+        f"CASE WHEN regexp_matches({t}, '{_JAVA_DOUBLE}') "
+        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END"
     )
 
 
+def lenient_double_sql(c: str) -> str:
+    """DuckDB: ``c`` parsed as a double by the rules of :func:`lenient_double`."""
+    return f"coalesce({readable_double_sql(c)}, 0.0)"
+
+
 def utf16_length_sql(c: str) -> str:
     """DuckDB: length of ``c`` in UTF-16 code units."""
     return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"

@@ -9,7 +9,7 @@ from adlens.plans.profiles import DEFAULT_DAY, daily_profile_job
 from adlens.plans.tagging import app_dictionary
 from adlens.session import new_work_path, read_table
 from adlens.sinks.files import write_parquet
-from adlens.sources.ad_log import AD_LOG_SCHEMA, parse_ad_log_lines
+from adlens.sources.ad_log import AD_LOG_SCHEMA, feed_quality, incomplete_lines, parse_ad_log_lines
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,16 @@ def parquet_sink(spark: SparkSession, data_dir: str, path: str | None = None) ->
     return spark.read.schema(AD_LOG_SCHEMA).parquet(path)
 
 
+def feed_quality_job(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Set aside the raw lines that ingest drops in a new table, and count what ingest can't read.
+
+    Fails when ``quarantine_path`` exists, so no earlier lines are overwritten.
+    """
+    lines = read_table(spark, data_dir, "bid_log_lines")
+    write_parquet(incomplete_lines(lines), quarantine_path or new_work_path(spark, "dropped-lines"))
+    return feed_quality(lines)
+
+
 def append_to_log(spark: SparkSession, lines: DataFrame, log_path: str) -> None:
     """Parse raw lines and append them to the Parquet log at ``log_path``."""
     parse_ad_log_lines(lines, "line").write.mode("append").parquet(log_path)

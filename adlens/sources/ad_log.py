@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlens.functions.text import lenient_double, lenient_int
+from adlens.functions.text import lenient_double, lenient_int, readable_double, readable_double_sql, readable_int
 
 # The ad-log columns in record order with their stored types
 # (s = string, i = 32-bit int, d = double).
@@ -68,6 +68,35 @@ def _typed_field(fields: Column, position: int, name: str, kind: str) -> Column:
     return value.alias(name)
 
 
+def _is_complete(fields: Column, line: Column) -> Column:
+    return (F.size(fields) >= AD_LOG_FIELD_COUNT) & (F.length(line) >= AD_LOG_FIELD_COUNT)
+
+
+def incomplete_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """The rows of ``lines`` that :func:`parse_ad_log_lines` drops, unchanged."""
+    complete = _is_complete(F.split(F.col(column), ",", -1), F.col(column))
+    return lines.filter(~F.coalesce(complete, F.lit(False)))
+
+
+def feed_quality(lines: DataFrame, column: str = "line") -> DataFrame:
+    """(issue, column_name, cases): lines dropped and kept, and numbers missing or unreadable in kept lines."""
+    fields = F.split(F.col(column), ",", -1)
+    staged = lines.select(fields.alias("_fields"), F.coalesce(_is_complete(fields, F.col(column)), F.lit(False)).alias("_kept"))
+    checks = [("dropped", "", ~F.col("_kept")), ("kept", "", F.col("_kept"))]
+    for i, (name, kind) in enumerate(AD_LOG_COLUMNS):
+        if kind != "s":
+            raw = F.get("_fields", i)
+            value = readable_int(raw) if kind == "i" else readable_double(raw)
+            checks.append(("missing", name, F.col("_kept") & (raw == "")))
+            checks.append(("unreadable", name, F.col("_kept") & (raw != "") & value.isNull()))
+    counts = staged.agg(*[F.count_if(found).alias(f"_{i}") for i, (_, _, found) in enumerate(checks)])
+    rows = [
+        F.struct(F.lit(issue).alias("issue"), F.lit(name).alias("column_name"), F.col(f"_{i}").alias("cases"))
+        for i, (issue, name, _) in enumerate(checks)
+    ]
+    return counts.select(F.inline(F.array(*rows))).filter("cases > 0")
+
+
 def parse_ad_log_lines(lines: DataFrame, column: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Turn raw comma-separated records into typed ad-log rows.
 
@@ -81,7 +110,7 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line", keep: list[str] |
     value = F.col(column)
     fields = F.split(value, ",", -1)
     staged = lines.select(*keep, fields.alias("_fields"), value.alias("_line")).filter(
-        (F.size("_fields") >= AD_LOG_FIELD_COUNT) & (F.length("_line") >= AD_LOG_FIELD_COUNT)
+        _is_complete(F.col("_fields"), F.col("_line"))
     )
     f = F.col("_fields")
     return staged.select(
@@ -116,3 +145,23 @@ def _ingest_sql() -> str:
 
 
 LOG_INGEST_SQL = _ingest_sql()
+
+
+def _feed_quality_sql() -> str:
+    cases = []
+    for i, (name, kind) in enumerate(AD_LOG_COLUMNS):
+        if kind != "s":
+            field = f"f[{i + 1}]"
+            as_int = f"CASE WHEN regexp_matches({field}, '^[+-]?[0-9]+\\z') THEN TRY_CAST({field} AS INTEGER) END"
+            value = as_int if kind == "i" else readable_double_sql(field)
+            cases.append(f"CASE WHEN {field} = '' THEN 'missing {name}' WHEN ({value}) IS NULL THEN 'unreadable {name}' END")
+    complete = f"len(f) >= {AD_LOG_FIELD_COUNT} AND length(line) >= {AD_LOG_FIELD_COUNT}"
+    lines = "(SELECT line, string_split(line, ',') AS f FROM bid_log_lines)"
+    return (
+        f"SELECT split_part(c, ' ', 1) AS issue, split_part(c, ' ', 2) AS column_name, count(*) AS cases FROM ("
+        f"SELECT unnest([{', '.join(cases)}]) AS c FROM {lines} WHERE {complete} "
+        f"UNION ALL SELECT CASE WHEN {complete} THEN 'kept' ELSE 'dropped' END FROM {lines}) WHERE c IS NOT NULL GROUP BY ALL"
+    )
+
+
+FEED_QUALITY_SQL = _feed_quality_sql()
