@@ -10,14 +10,15 @@ plain minimum-label propagation needs, so long chains stay cheap.
 * small-star: every node links itself and each smaller neighbour to the
   smallest of them.
 
-On large graphs, string ids are first replaced by long ids that keep their order (a range
+String ids are first replaced by long ids that keep their order (a range
 partitioning sorted within partitions, numbered by
 ``monotonically_increasing_id`` and checkpointed so the numbering is fixed),
 so every round shuffles pairs of longs; the labels are mapped back at the
-end.  Each step is a min-aggregate per node and a join back to the edges; the
-aggregate is partial before the shuffle, and adaptive execution splits the
-join for a node with a huge degree (a placeholder id shared by many
-devices), so no node's neighbour list is ever gathered in one place.  Edge
+end.  Each step is a min-aggregate per node and a join back to the edges.  The
+aggregate is partial before the shuffle and is checkpointed before the join:
+adaptive execution splits a join for a node with a huge degree (a placeholder
+id shared by many devices) only where neither side is an aggregate of the same
+stage.  So no node's neighbour list is ever gathered in one place.  Edge
 tables are checkpointed every round to cut the lineage, so a lost executor
 recomputes at most one round.  The loop stops when the edges form a forest
 of stars whose centres are the smallest node of each component.
@@ -53,14 +54,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # Every output (v, m) has v > u >= m, so it is already oriented and free of
     # self loops; repeats are left for the small-star step, which removes them.
     d = _both_ways(edges)
-    low = d.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    low = d.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")).checkpoint()
     larger = d.filter(F.col("v") > F.col("u"))
     return larger.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # With edges stored as (a, b), a > b, the smaller neighbours of a are the b's.
-    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    low = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
     joined = edges.join(low, "a")
     neighbours = joined.select(F.col("b").alias("x"), F.col("m").alias("y"))
     selves = low.select(F.col("a").alias("x"), F.col("m").alias("y"))
@@ -103,7 +104,7 @@ def _components(vertices: DataFrame, current: DataFrame, max_rounds: int) -> Dat
     for _ in range(max_rounds):
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
     else:
         if not _is_star_forest(current):
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -112,31 +113,22 @@ def _components(vertices: DataFrame, current: DataFrame, max_rounds: int) -> Dat
     return labelled.select("id", F.coalesce("_centre", "id").alias("component"))
 
 
-# Edge count above which string ids are replaced by long ids for the rounds.
-ENCODE_ABOVE_EDGES = 5_000_000
-
-
 def connected_components(
     spark: SparkSession,
     vertices: DataFrame,
     edges: DataFrame,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
-    encode_above_edges: int = ENCODE_ABOVE_EDGES,
 ) -> DataFrame:
     """(id, component) for every vertex: the smallest id connected to it.
 
     ``vertices`` has an ``id`` column; ``edges`` has ``src`` and ``dst``
     columns of the same type, read as undirected.  Ids compare with their
-    natural order (code-point order for strings).  When the graph has more
-    than ``encode_above_edges`` distinct edges, string ids are replaced by
-    order-preserving long ids for the rounds; below that the fixed cost of
-    the encoding outweighs the smaller shuffles.  Raises ``RuntimeError``
+    natural order (code-point order for strings).  Raises ``RuntimeError``
     when ``max_rounds`` rounds do not converge.
     """
     shared_root(spark)
     current = _canonical(edges.select(F.col("src").alias("x"), F.col("dst").alias("y"))).checkpoint()
-    is_string = vertices.schema["id"].dataType.simpleString() == "string"
-    if not is_string or current.limit(encode_above_edges + 1).count() <= encode_above_edges:
+    if vertices.schema["id"].dataType.simpleString() != "string":
         return _components(vertices, current, max_rounds)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mapping, coded = _encode(vertices, current, partitions)

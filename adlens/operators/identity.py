@@ -62,7 +62,7 @@ def component_members(components: DataFrame) -> DataFrame:
     The member list of a component is gathered in one row, as the output
     shape asks; :func:`component_sizes` sizes components without doing so.
     """
-    return components.groupBy("component").agg(F.array_sort(F.collect_set("id")).alias("members"))
+    return components.groupBy("component").agg(F.array_sort(F.collect_list("id")).alias("members"))
 
 
 def component_sizes(components: DataFrame, log: DataFrame) -> DataFrame:
@@ -94,12 +94,15 @@ def unified_profiles(
     component of its first id; member ids therefore appear as tags of weight
     0.  Every row counts once, repeats included.
     """
+    shared_root(spark)
     if components is None:
         components = identity_components(spark, log)
     tags = P.tagged_rows(log, app_dict, area_cells, custom, with_ids=True)
     kept = T.drop_stop_words(tags, stop_words, word="word")
     per_first = kept.groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-    labelled = per_first.join(components.select(F.col("id").alias("first_id"), "component"), "first_id")
+    # Checkpointed, so that adaptive execution can split the join for an id with very many tags.
+    labels = components.select(F.col("id").alias("first_id"), "component").checkpoint()
+    labelled = per_first.join(labels, "first_id")
     return labelled.groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 

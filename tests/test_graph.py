@@ -7,7 +7,10 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from adlens.operators.graph import connected_components
+from pyspark.sql import functions as F
+
+from adlens.operators.graph import _large_star, connected_components
+from adlens.session import shared_root
 
 
 def union_find(vertices, edges):
@@ -29,10 +32,10 @@ def union_find(vertices, edges):
     return {v: min(members) for members in groups.values() for v in members}
 
 
-def run(spark, vertices, edges, kind="string", encode_above_edges=0):
+def run(spark, vertices, edges, kind="string"):
     vdf = spark.createDataFrame([(v,) for v in vertices], f"id {kind}")
     edf = spark.createDataFrame(edges, f"src {kind}, dst {kind}") if edges else spark.createDataFrame([], f"src {kind}, dst {kind}")
-    labels = connected_components(spark, vdf, edf, encode_above_edges=encode_above_edges)
+    labels = connected_components(spark, vdf, edf)
     return {r.id: r.component for r in labels.collect()}
 
 
@@ -67,7 +70,32 @@ def test_random_graphs_match_union_find(spark, pairs):
     assert run(spark, vertices, edges) == union_find(vertices, edges)
 
 
-def test_string_ids_without_encoding(spark):
-    ids = [f"v{i:03d}" for i in range(60)]
+def test_long_ids(spark):
+    ids = list(range(60))
     edges = list(zip(ids[::2], ids[1::2])) + [(ids[0], ids[59])]
-    assert run(spark, ids, edges, encode_above_edges=10**9) == union_find(ids, edges)
+    assert run(spark, ids, edges, "long") == union_find(ids, edges)
+
+
+def test_hub_join_is_split(spark):
+    # A hub on most edges; thresholds are low so that a small graph counts as skewed.
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in low}
+    shared_root(spark)
+    edges = spark.range(200_000).select((F.col("id") + 1).alias("a"), F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("b"))
+    edges = edges.repartition(16).checkpoint()
+    try:
+        for key, value in low.items():
+            spark.conf.set(key, value)
+        joined = _large_star(edges)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+    assert "skew=true" in plan
