@@ -39,8 +39,8 @@ LEAST_PRECISION = 0.9
 LEAST_COVERED = 5
 THRESHOLDS = 64
 
-# A word is listed if this share of bad-worded texts has it, and so many times the share of the others.
-LISTED_SHARE = 0.05
+# A word is listed if LEAST_COVERED bad-worded texts have it, and so many times the share of the others.
+# A share of all bad-worded texts is not asked for: it would leave out the words of smaller languages.
 LISTED_TIMES = 20
 
 
@@ -132,15 +132,15 @@ def failed_rule(rules: Sequence[Rule]) -> Column:
 
 
 def telling_words(texts: DataFrame) -> list[str]:
-    """Words that mark the texts with a true ``flag``: common there and rare elsewhere; at most 200."""
+    """Words that mark texts with a true ``flag``: found in several of them and rare elsewhere."""
     distinct = texts.select("flag", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x00-/:-`{-\x7F]+"))).alias("word"))
     sizes = texts.agg(F.count_if("flag"), F.count_if(~F.col("flag"))).first()
     inside, outside = F.count_if("flag") / max(sizes[0], 1), F.count_if(~F.col("flag")) / max(sizes[1], 1)
     words = (
         distinct.filter("word != ''").groupBy("word").agg(inside.alias("inside"), outside.alias("outside"), F.count_if("flag").alias("n"))
-        .filter((F.col("inside") >= LISTED_SHARE) & (F.col("inside") >= LISTED_TIMES * F.col("outside")) & (F.col("n") >= LEAST_COVERED))
+        .filter((F.col("n") >= LEAST_COVERED) & (F.col("inside") >= LISTED_TIMES * F.col("outside")))
     )
-    return [r["word"] for r in words.orderBy(F.desc("inside"), "word").limit(200).collect()]
+    return [r["word"] for r in words.orderBy(F.desc("n"), "word").collect()]
 
 
 class Learned(NamedTuple):

@@ -144,6 +144,19 @@ def test_learned_rules_part_labelled_texts(spark):
     assert frame.select(failed_rule([])).distinct().collect()[0][0] is None
 
 
+def test_rare_words_mark_texts_too(spark):
+    # Made up: 50 small groups of foul texts, each with five words of its own.
+    rng = random.Random(2)
+    plain = [" ".join(f"v{rng.randrange(300)}" for _ in range(40)) for _ in range(500)]
+    marks = [" ".join(f"m{i // 5 * 5 + k}" for k in range(5)) for i in range(250)]
+    rows = [(i, f"{text} {marks[i]}" if i < 250 else text, int(i < 250)) for i, text in enumerate(plain)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = learn(frame, "doc_id", "text", frame, "doc_id", F.lit(False), F.col("toxic") == 1)
+    assert set(learned.words) == {f"m{i}" for i in range(250)}
+    verdicts = apply_rules(frame, "text", learned).select("toxic", F.col("failed").isNotNull().alias("failed")).toPandas()
+    assert (verdicts.failed == (verdicts.toxic == 1)).all()
+
+
 def test_resampling(spark, docs):
     values = spark.createDataFrame([(float(x),) for x in [5, 1, 3, 3, 2, 9]], "v double")
     assert [kth_largest(values, "v", k) for k in range(1, 7)] == [9, 5, 3, 3, 2, 1]
