@@ -64,10 +64,13 @@ def _word_levels(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The rarest words of each line, one row each, with their place in the order."""
+    """The rarest words of each line, one row each, with their place in the order.
+
+    Half of a word's hash is enough here: words that share it only add pairs to compare.
+    """
     slot = f"pmod(w, {LEVEL_SLOTS})"
     level = f"(shiftrightunsigned(element_at(levels, cast({slot} div 16 as int) + 1), cast(4 * ({slot} % 16) as int)) & 15)"
-    ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (cast(w as bigint) & 4294967295)))")
+    ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (w & 4294967295)))")
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
     levelled = lines.select("key", "copies", "n", "bits", "words", _word_levels(lines).alias("levels"))
@@ -112,14 +115,15 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     for mark in "\t\v\f\r":
         spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
     # Java splits at a plain character much faster than at a pattern; neighbouring spaces leave empty words.
-    hashes = F.transform(F.split(spaced, " "), lambda w: F.hash(w))
-    words = F.array_remove(F.array_distinct(hashes), F.hash(F.lit("")))
+    # Sets are compared by 64-bit hashes: with 32 bits, thousands of pairs among ten million words would be alike.
+    hashes = F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w))
+    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
     distinct = _stored(
         lines.groupBy(F.xxhash64("text").alias("key"))
         .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.any_value("text").alias("text"))
         .select("key", "place", "copies", words.alias("words"))
         .withColumn("n", F.size("words"))
-        .withColumn("bits", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")),
+        .withColumn("bits", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")),
         "distinct-lines",
     )
     prefixes = _prefixes(distinct, percent)

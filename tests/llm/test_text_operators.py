@@ -97,6 +97,13 @@ def test_repeated_lines(docs, rows):
         assert left[i] == kept
 
 
+def test_lines_of_different_words_stay(spark):
+    # Made up: the two numbers have the same 32-bit hash.
+    frame = spark.createDataFrame([(1, "10107603"), (2, "10146540"), (3, "10107603")], "doc_id long, text string")
+    assert frame.select(F.hash("text")).distinct().count() == 1
+    assert [r["id"] for r in repeated_lines(frame, "doc_id", "text").collect()] == [3]
+
+
 def test_benchmark_overlap(spark, docs, rows):
     items = [(1, rows[20][1]), (1, rows[20][1]), (2, "B, c"), (3, None), (4, ""), (None, "one")]
     frame = spark.createDataFrame(items, "item long, text string")
