@@ -11,9 +11,12 @@ the one that shares most buckets with others, as the common source of a group
 does, the shortest and the longest, and two that differ from band to band.  So
 candidates grow with the number of documents, also in a group of thousands.
 Equal sets count as one from the start, and each candidate is confirmed on the
-full sets.  In a large group whose members mostly miss the threshold with each
-other, a member may link only to a few that are never its hub; such a link can
-be missed.
+full sets.
+
+In a large group whose members mostly miss the threshold with each other, a
+member may link only to a few that are never its hub.  So members of a bucket
+that are still apart are compared by an exact join: two sets that share enough
+shingles share one among their rarest.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.words import chunks, join_prints, shingles, split_words
@@ -144,6 +147,11 @@ def near_duplicates(docs: DataFrame, id_col: str, text_col: str, percent: int =
 
     named = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(docs.sparkSession, named, links).select(F.col("id").alias("node"), "component").checkpoint()
+    missed = _missed_links(texts, shared, groups, size, percent).checkpoint()
+    if not missed.isEmpty():
+        links = groups.filter("node != component").toDF("src", "dst").union(missed)
+        named = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
+        groups = connected_components(docs.sparkSession, named, links).select(F.col("id").alias("node"), "component").checkpoint()
     first = (
         groups.join(nodes.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("first"))
     )
@@ -178,6 +186,11 @@ def _links(texts: DataFrame, shared: DataFrame, size: int, percent: int) -> Data
         .distinct()
         .checkpoint()
     )
+    return _confirmed(texts, pairs, size, percent)
+
+
+def _confirmed(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (src, dst) of the ``pairs`` (a, b) whose full sets are similar enough."""
     ends = pairs.select(F.col("a.text_key").alias("text_key")).union(pairs.select("b.text_key")).distinct()
     chosen = texts.join(ends, "text_key").groupBy("text_key").agg(F.any_value("text").alias("text")).checkpoint()
     left = chosen.select(F.col("text_key").alias("left_key"), F.col("text").alias("left"))
@@ -188,3 +201,53 @@ def _links(texts: DataFrame, shared: DataFrame, size: int, percent: int) -> Data
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"), "left", "right")
         .mapInArrow(_confirm(size, percent), "src long, dst long")
     )
+
+
+def _spread(size: int):
+    """One row for each distinct shingle of each text."""
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in chunks(batch.column("text")):
+                part = batch.slice(a, b - a)
+                owner, prints = distinct_shingles(part.column("text"), size)
+                rows = part.select(["node", "text_key", "component", "n"]).take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(prints.view(np.int64))], [*rows.schema.names, "print"])
+
+    return rows_of
+
+
+def _missed_links(texts: DataFrame, shared: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (src, dst) between members of a bucket that ``groups`` leaves in different components."""
+    # The hubs of a bucket of two are its members, so their pair is settled.
+    members = shared.filter("members > 2").select("band", "doc.*").join(groups, "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    apart = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("band")
+    left = members.join(apart, "band", "left_semi").select("node", "text_key", "component", "n").distinct().checkpoint()
+    chosen = texts.join(left.select("text_key"), "text_key", "left_semi").groupBy("text_key").agg(F.any_value("text").alias("text"))
+    spread = (
+        left.join(chosen, "text_key")
+        .select("node", "text_key", "component", "n", "text")
+        .mapInArrow(_spread(size), "node long, text_key long, component long, n long, print long")
+        .checkpoint()
+    )
+    counts = spread.groupBy("print").agg(F.count("*").alias("texts"))
+    order = Window.partitionBy("node").orderBy("texts", "print")
+    # A partner shares at least percent of this text's shingles, so one of the others is left to differ.
+    prefixes = (
+        spread.join(counts, "print")
+        .withColumn("at", F.row_number().over(order) - 1)
+        .filter(f"texts > 1 AND at * 100 <= (100 - {percent}) * n")
+        .select("print", "component", "n", "at", F.struct("node", "text_key").alias("doc"))
+        .checkpoint()
+    )
+    # At the first shingle they share, both texts must have enough shingles left.
+    enough = f"least(a.n - a.at, b.n - b.at) * {100 + percent} >= {percent} * (a.n + b.n)"
+    pairs = (
+        prefixes.alias("a")
+        .join(prefixes.alias("b"), F.expr(f"a.print = b.print AND a.doc.node < b.doc.node AND a.component != b.component AND {enough}"))
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    return _confirmed(texts, pairs, size, percent)

@@ -82,6 +82,25 @@ def test_near_duplicates(docs, rows):
     assert got == {i: (len(s), first[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_within_a_large_loose_group(spark):
+    # Made up: 400 versions of one text; two by two they differ from it at the same places, and only those are similar.
+    rng = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for i in range(400):
+        places = places if i % 2 else rng.sample(range(5, 195, 10), 4)
+        texts.append(" ".join(f"x{i}" if k in places else w for k, w in enumerate(base)))
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in map(str.split, texts)]
+    want = list(range(400))
+    for a, b in combinations(range(400), 2):
+        if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]) and want[a] != want[b]:
+            low, high = sorted([want[a], want[b]])
+            want = [low if x == high else x for x in want]
+    assert len(set(want)) > 100
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.id: r.component for r in near_duplicates(frame, "doc_id", "text").collect()} == dict(enumerate(want))
+
+
 def test_repeated_lines(docs, rows):
     want, seen = set(), []
     for i, text, _ in rows:
