@@ -114,8 +114,6 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_word, tokenizer, reference = _load(model)
         encoded: dict[str, list[int]] = {}
-        wrong: set[str] = set()
-        lost: set[str] = set()
         for batch in batches:
             for a, b in chunks(batch.column("_text"), 1 << 20):
                 part = batch.slice(a, b - a)
@@ -127,12 +125,10 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
                 unseen = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in encoded]
                 found = [e.ids for e in tokenizer.encode_batch_fast(unseen, add_special_tokens=False)]
                 encoded.update(zip(unseen, found))
-                decoded = tokenizer.decode_batch(found, skip_special_tokens=False)
-                lost.update(p for p, text in zip(unseen, decoded) if p != text)
-                wrong.update(p for p, x, y in zip(unseen, found, reference.encode(unseen)) if x != y)
                 ids = [list(chain.from_iterable(map(encoded.__getitem__, p))) for p in parts]
-                same = [wrong.isdisjoint(p) for p in parts]
-                restored = [lost.isdisjoint(p) for p in parts]
+                # Whole texts are compared, so that a fault in cutting or joining words shows too.
+                same = [x == y for x, y in zip(ids, reference.encode(texts))]
+                restored = [x == y for x, y in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))]
                 ids = [x if t is not None else None for x, t in zip(ids, given)]
                 columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*rest, *new])

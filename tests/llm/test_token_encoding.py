@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from adlens.llm import sentencepiece_codec
 from adlens.llm.queries import token_model
 from adlens.llm.sentencepiece_codec import decode_ids, encode_texts
 
@@ -24,3 +26,10 @@ def test_round_trip_and_reference(spark):
         # The mark for white space can't be told from a space after encoding.
         assert got[n].restored == ("▁" not in (text or ""))
         assert got[n].text == (text and text.replace("▁", " "))
+
+
+def test_checks_see_lost_words(spark, monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "_parts", lambda text, by_word: text.split(" ")[:1])
+    frame = spark.createDataFrame([("one",), ("one two",)], "text string").withColumn("copy", F.col("text"))
+    found = encode_texts(frame, "text", token_model(os.environ["TOKENIZER_DIR"]))
+    assert {r["copy"]: (r["same"], r["restored"]) for r in found.collect()} == {"one": (True, True), "one two": (False, False)}
