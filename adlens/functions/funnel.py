@@ -88,6 +88,11 @@ def funnel_partials() -> list[Column]:
     ]
 
 
+def merged_partials() -> list[Column]:
+    """Add up partials from :func:`funnel_partials`, giving partials again."""
+    return [F.sum(c).alias(c) for c in [*FUNNEL_COLUMNS[:7], "spend_milli", "cost_milli"]]
+
+
 def funnel_from_partials() -> list[Column]:
     """Combine partials from :func:`funnel_partials` into the nine measures."""
     counts = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in FUNNEL_COLUMNS[:7]]

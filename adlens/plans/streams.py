@@ -1,13 +1,15 @@
 """Stream jobs over a stored dump of the ad-log topic.
 
 The jobs replay the ``ad_stream`` table (broker records) through the
-streaming consumer with an ``availableNow`` trigger, so they run the same
-foreachBatch code as a live Kafka consumer and stop when the dump is read.
+streaming consumer, so they run the same code as a live Kafka consumer, and
+stop when the dump is read.  Those that hand on the records keep a live
+consumer's pace; those that only need the result read the dump at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators.reports import region_funnel_report
 from adlens.session import new_work_path, read_table
@@ -24,29 +26,54 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.table_records(spark, f"{data_dir.rstrip('/')}/{{ad_stream.parquet}}")
 
 
-def _positions(spark: SparkSession, data_dir: str, group_id: str) -> DataFrame:
-    return C.start_positions(
-        read_table(spark, data_dir, "ad_stream"), read_table(spark, data_dir, "consumer_offsets"), group_id, AD_LOG_TOPIC
-    )
+def _replay(spark: SparkSession, data_dir: str, work_dir: str, group_id: str, positions: DataFrame, limit: int) -> None:
+    """Run the consumer over the stored topic from ``positions`` on, in timed batches."""
+    records = C.replayed_records(spark, read_table(spark, data_dir, "ad_stream"), positions, new_work_path(spark, "replay"), limit)
+    C.run_available(spark, records, work_dir, group_id, AD_LOG_TOPIC, timed=True)
 
 
 def stream_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the report loader resumes in each partition of the ad-log topic."""
-    return _positions(spark, data_dir, REPORT_GROUP)
+    return C.start_positions(
+        read_table(spark, data_dir, "ad_stream"), read_table(spark, data_dir, "consumer_offsets"), REPORT_GROUP, AD_LOG_TOPIC
+    )
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = C.OFFSETS_PER_BATCH
+) -> DataFrame:
     """Every ad-log record value from the earliest offsets, once per position."""
     work_dir = work_dir or new_work_path(spark, "stream-ingest")
-    C.run_available(spark, _records(spark, data_dir), work_dir, INGEST_GROUP, AD_LOG_TOPIC)
+    earliest = C.earliest_positions(read_table(spark, data_dir, "ad_stream"), AD_LOG_TOPIC)
+    _replay(spark, data_dir, work_dir, INGEST_GROUP, earliest, limit)
     return C.consumed_values(spark, work_dir)
 
 
-def stream_resume_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_intake_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = C.OFFSETS_PER_BATCH
+) -> DataFrame:
+    """Which range of offsets each timed batch took from each partition, and how many records it held.
+
+    Ranges span ``limit`` offsets from the partition's earliest on, unused ones
+    included; the last one ends after the largest offset.  A batch that took
+    more than it may would show with a longer range.
+    """
+    work_dir = work_dir or new_work_path(spark, "stream-intake")
+    stream_ingest(spark, data_dir, work_dir, limit)
+    taken = C.intake_log(spark, work_dir)
+    ends = taken.groupBy("topic", "partition").agg(F.min("first_offset").alias("_first"), F.max("next_offset").alias("_end"))
+    start = F.col("_first") + F.floor((F.col("first_offset") - F.col("_first")) / limit) * limit
+    ranges = taken.join(F.broadcast(ends), ["topic", "partition"]).withColumn("from_offset", start.cast("long"))
+    until = F.greatest(F.least(F.col("from_offset") + limit, "_end"), "next_offset")
+    return ranges.select("topic", "partition", "from_offset", until.alias("until_offset"), "records")
+
+
+def stream_resume_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, limit: int = C.OFFSETS_PER_BATCH
+) -> DataFrame:
     """Record values for the report loader, resuming from its saved positions."""
     work_dir = work_dir or new_work_path(spark, "stream-resume")
-    positions = _positions(spark, data_dir, REPORT_GROUP)
-    C.run_available(spark, _records(spark, data_dir), work_dir, REPORT_GROUP, AD_LOG_TOPIC, positions=positions)
+    _replay(spark, data_dir, work_dir, REPORT_GROUP, stream_start_positions(spark, data_dir), limit)
     return C.consumed_values(spark, work_dir)
 
 
@@ -65,7 +92,7 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def stream_region_funnel(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The province and city funnel kept current from per-batch partials."""
+    """The province and city funnel kept current from running sums."""
     work_dir = work_dir or new_work_path(spark, "stream-funnel")
     keys = ["provincename", "cityname"]
     C.run_available(spark, _records(spark, data_dir), work_dir, INGEST_GROUP, AD_LOG_TOPIC, funnel_keys=keys)
@@ -82,6 +109,16 @@ _POSITIONS_SQL = f"SELECT DISTINCT topic, partition, \"offset\", value FROM ad_s
 
 STREAM_INGEST_SQL = _POSITIONS_SQL
 
+STREAM_INTAKE_SQL = f"""
+SELECT topic, partition, first + 300 * step AS from_offset, least(first + 300 * (step + 1), final + 1) AS until_offset,
+       count(*)::BIGINT AS records
+FROM (SELECT *, ("offset" - first) // 300 AS step
+      FROM (SELECT *, min("offset") OVER w AS first, max("offset") OVER w AS final
+            FROM (SELECT DISTINCT topic, partition, "offset" FROM ({_POSITIONS_SQL}))
+            WINDOW w AS (PARTITION BY topic, partition)))
+GROUP BY topic, partition, first, final, step
+"""
+
 STREAM_START_POSITIONS_SQL = f"""
 SELECT p.topic, p.partition, coalesce(s.next_offset, p.first_offset)::BIGINT AS start_offset,
        s.next_offset IS NOT NULL AS from_saved

@@ -1,30 +1,36 @@
 """Consume ad-log records from a topic with saved consumer positions.
 
 The consumer is a Structured Streaming query over any streaming DataFrame
-with the broker record columns (key, value, topic, partition, offset):
-Spark's Kafka source in production, a Parquet dump of the topic in tests
-and replays.  Each micro-batch runs in ``foreachBatch``:
-
-1. keep records of the topic at or after the partition's start position --
-   the group's saved position for a new consumer, then the positions that
-   earlier batches committed -- and drop records delivered twice;
-2. write the batch's outputs (raw values, parsed log rows, funnel partials)
-   into a ``batch_id`` partition of their tables, replacing that partition,
-   so a replayed batch rewrites rather than appends;
-3. only then upsert the next offset per (group, topic, partition) into a
-   keyed progress table, whose size is bounded by the partition count; each
-   row also keeps the start position its batch used, so a replayed batch
-   reads the same records again.
-
-Recovery is decided by the streaming checkpoint; the outputs are idempotent
-per batch, so a restart neither loses nor repeats a record.  Nothing is
-collected to the driver except, for the Kafka source, the per-partition
-start offsets, whose size is bounded by the partition count.
+with the broker record columns (key, value, topic, partition, offset).  Three
+functions make one:
+
+* :func:`kafka_records` reads a live topic through Spark's Kafka source;
+* :func:`replayed_records` replays a stored topic at the pace of a live one;
+* :func:`table_records` follows a folder of Parquet files as they arrive.
+
+The first two let each batch take only so many offsets from a partition, so a
+partition with a long backlog can't fill a batch.  Stored records may come
+again later; the stream remembers the positions it has read in its state store
+and drops such repeats, so a batch never looks at the output of earlier ones.
+
+Each micro-batch runs in ``foreachBatch``:
+
+1. write the batch's records and parsed log rows to their tables, in a folder
+   that a replay of the batch overwrites, and note the offsets that it took
+   from each partition;
+2. add the batch's funnel sums to the running ones;
+3. only then store the next offset per (group, topic, partition).
+
+The running tables of steps 2 and 3 keep their last two versions, and a batch
+always builds on the version before it.  Recovery is decided by the streaming
+checkpoint, so a restart neither loses nor repeats a record.  Nothing is
+collected to the driver except the start positions, one row per partition.
 """
 
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -33,9 +39,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adlens.functions.funnel import funnel_from_partials, funnel_partials
+from adlens.functions.funnel import funnel_from_partials, funnel_partials, merged_partials
 from adlens.session import read_if_exists
-from adlens.sinks.keyed import upsert_keyed_table
+from adlens.sinks.batches import BatchTable
 from adlens.sources.ad_log import AD_LOG_SCHEMA, parse_ad_log_lines
 
 RECORD_SCHEMA = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
@@ -45,48 +51,55 @@ POSITION = ["topic", "partition", "offset"]
 # batches of this many seconds.
 RECORDS_PER_SECOND_PER_PARTITION = 100
 BATCH_SECONDS = 3
+OFFSETS_PER_BATCH = RECORDS_PER_SECOND_PER_PARTITION * BATCH_SECONDS
 
-VALUES, LOG, FUNNEL, PROGRESS, CHECKPOINT = "values", "log", "funnel", "progress", "checkpoint"
+VALUES, LOG, INTAKE, FUNNEL, PROGRESS, CHECKPOINT = "values", "log", "intake", "funnel", "progress", "checkpoint"
 
-# The keyed progress table: one row per (group_id, topic, partition) with the
-# next offset after the last batch that read the partition, the start offset
-# that batch used and the batch's id.
-VALUES_SCHEMA = "topic string, partition int, offset bigint, value string, batch_id long"
-PROGRESS_SCHEMA = (
-    "group_id string, topic string, partition int, next_offset bigint, prev_offset bigint, "
-    "batch_id long, key_bucket int"
-)
+VALUES_SCHEMA = "topic string, partition int, offset bigint, value string"
+INTAKE_SCHEMA = "batch_id bigint, topic string, partition int, first_offset bigint, next_offset bigint, records bigint"
+PROGRESS_SCHEMA = "group_id string, topic string, partition int, next_offset bigint, batch_id long"
 PROGRESS_KEYS = ["group_id", "topic", "partition"]
 
+# Positions already read are kept on the executors' disks, not in their memory.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def kafka_source_options(topic: str, partition: int, start: int | None = None, limit: int = OFFSETS_PER_BATCH) -> dict[str, str]:
+    """Options of a Kafka source that reads one partition, at most ``limit`` offsets a batch.
+
+    It starts at the offset ``start``, or at the earliest one; a checkpoint
+    that already has positions goes on from those.
+    """
+    earliest = -2  # Kafka's number for the earliest offset
+    return {
+        "assign": json.dumps({topic: [partition]}),
+        "startingOffsets": json.dumps({topic: {str(partition): earliest if start is None else start}}),
+        "maxOffsetsPerTrigger": str(limit),
+    }
+
 
 def kafka_records(
     spark: SparkSession,
     bootstrap_servers: str,
-    topics: Sequence[str],
-    partitions: int,
-    starting_offsets: str = "earliest",
-    records_per_second_per_partition: int = RECORDS_PER_SECOND_PER_PARTITION,
-    batch_seconds: int = BATCH_SECONDS,
+    partitions: Sequence[tuple[str, int]],
+    positions: DataFrame | None = None,
+    limit: int = OFFSETS_PER_BATCH,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A Kafka stream of string records, capped per batch.
+    """A Kafka stream of string records from the given (topic, partition) pairs.
 
-    The cap is ``records_per_second_per_partition * batch_seconds *
-    partitions`` records per batch (Spark caps the batch total, spread over
-    partitions by their lag).  ``starting_offsets`` is ``earliest`` or the
-    JSON of :func:`starting_offsets_json`; it applies only to a new
-    checkpoint.  Needs the Spark Kafka connector on the class path.
+    Spark's limit holds for a source as a whole, so each partition gets a
+    source of its own.  ``positions`` (topic, partition, start_offset) is where
+    a new consumer starts.  Needs the Spark Kafka connector on the class path.
     """
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", ",".join(topics))
-        .option("startingOffsets", starting_offsets)
-        .option("maxOffsetsPerTrigger", str(records_per_second_per_partition * batch_seconds * partitions))
-    )
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return normalize_records(reader.load())
+    starts = {(r["topic"], r["partition"]): r["start_offset"] for r in positions.collect()} if positions is not None else {}
+    sources = []
+    for topic, partition in partitions:
+        own = kafka_source_options(topic, partition, starts.get((topic, partition)), limit)
+        reader = spark.readStream.format("kafka").options(**(options or {}), **own)
+        sources.append(normalize_records(reader.option("kafka.bootstrap.servers", bootstrap_servers).load()))
+    return reduce(DataFrame.unionByName, sources)
 
 
 def table_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,6 +110,38 @@ def table_records(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return normalize_records(reader.parquet(path))
 
 
+def replayed_records(
+    spark: SparkSession, records: DataFrame, positions: DataFrame, folder: str, limit: int = OFFSETS_PER_BATCH
+) -> DataFrame:
+    """A stream of stored ``records``; each batch takes the next ``limit`` offsets of every partition.
+
+    ``positions`` (topic, partition, start_offset) says where the partitions
+    start; those without a row are left out.  The records are first laid out in
+    ``folder``, which must be new, in one file for each batch.  A file stream
+    reads older files first, so the files are dated in their order; the file
+    system must keep such dates, as HDFS and local disks do.
+    """
+    step = F.floor((F.col("offset") - F.col("start_offset")) / limit).cast("int")
+    waiting = normalize_records(records).join(F.broadcast(positions), ["topic", "partition"])
+    waiting = waiting.filter(F.col("offset") >= F.col("start_offset")).withColumn("step", step).drop("start_offset", "from_saved")
+    waiting.repartition("step").write.mode("errorifexists").partitionBy("step").parquet(folder)
+    _date_in_order(spark, folder)
+    stream = spark.readStream.schema(f"{RECORD_SCHEMA}, step int").option("maxFilesPerTrigger", "1").parquet(folder)
+    return normalize_records(stream)
+
+
+def _date_in_order(spark: SparkSession, folder: str) -> None:
+    """Date the files of ``folder``/step=N in the order of N, a millisecond apart."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/step=*/*.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted((int(f.getPath().getParent().getName()[5:]), f.getPath()) for f in files.globStatus(path))
+    first = int(time.time() * 1000)
+    for at, (_, file) in enumerate(found):
+        files.setTimes(file, first + at, -1)
+        if files.getFileStatus(file).getModificationTime() != first + at:
+            raise RuntimeError(f"the file system of {folder} doesn't keep the dates of files")
+
+
 def normalize_records(records: DataFrame) -> DataFrame:
     """Key and value as text, with topic, partition, offset and timestamp."""
     return records.select(
@@ -132,104 +177,75 @@ def start_positions(records: DataFrame, saved: DataFrame, group_id: str, topic:
     )
 
 
-def starting_offsets_json(positions: DataFrame) -> str:
-    """Kafka ``startingOffsets`` JSON from (topic, partition, start_offset) rows."""
-    out: dict[str, dict[str, int]] = {}
-    for row in positions.select("topic", "partition", "start_offset").toLocalIterator():
-        out.setdefault(row["topic"], {})[str(row["partition"])] = int(row["start_offset"])
-    return json.dumps(out)
+def earliest_positions(records: DataFrame, topic: str) -> DataFrame:
+    """(topic, partition, start_offset): the smallest offset in each partition of ``topic``."""
+    own = records.filter(F.col("topic") == topic)
+    return own.groupBy("topic", "partition").agg(F.min("offset").cast("long").alias("start_offset"))
 
 
-def _write_batch(df: DataFrame, path: str, epoch: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(epoch).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def _version(spark: SparkSession, path: str, schema: T.StructType | str, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """Newest version of the running table at ``path``, or the newest from ``before`` a batch.
 
+    Gives the place where it lies (1 if there is none) and its rows.
+    """
+    newest, place, found = -1, 1, None
+    for at in (0, 1):
+        rows = read_if_exists(spark, f"{path}/version-{at}", schema=schema)
+        epoch = rows.agg(F.max("batch_id")).first()[0] if rows is not None else None
+        if epoch is not None and epoch > newest and (before is None or epoch < before):
+            newest, place, found = epoch, at, rows.drop("batch_id")
+    return place, found
 
-def _committed(spark: SparkSession, work_dir: str, group_id: str, epoch: int) -> DataFrame | None:
-    """Start positions for batch ``epoch`` from the keyed progress table.
 
-    A row written by this same batch (a replay after a failure) still holds
-    the position from before it, so the replay starts where the first try did.
-    """
-    progress = read_if_exists(spark, f"{work_dir}/{PROGRESS}", schema=PROGRESS_SCHEMA)
-    if progress is None:
-        return None
-    start = F.when(F.col("batch_id") >= epoch, F.col("prev_offset")).otherwise(F.col("next_offset"))
-    return progress.filter(F.col("group_id") == group_id).select("topic", "partition", start.alias("start_offset"))
+def _write_version(rows: DataFrame, path: str, built_on: int, epoch: int) -> None:
+    """Store a batch's version of a running table, in the place that doesn't hold the one it builds on."""
+    rows.withColumn("batch_id", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{path}/version-{1 - built_on}")
 
 
-def _not_read_before(spark: SparkSession, batch: DataFrame, work_dir: str, epoch: int) -> DataFrame:
-    """The records of ``batch`` at positions that no earlier batch stored."""
-    stored = read_if_exists(spark, f"{work_dir}/{VALUES}", schema=VALUES_SCHEMA)
-    low, high = batch.agg(F.min("offset"), F.max("offset")).first() if stored is not None else (None, None)
-    if low is None:
-        return batch
-    earlier = stored.filter((F.col("batch_id") < epoch) & F.col("offset").between(low, high)).select(*POSITION)
-    return batch.join(earlier, POSITION, "left_anti")
+def _sums_schema(spark: SparkSession, keys: Sequence[str]) -> T.StructType:
+    sums = spark.createDataFrame([], AD_LOG_SCHEMA).groupBy(*keys).agg(*funnel_partials())
+    return sums.withColumn("batch_id", F.lit(0).cast("long")).schema
 
 
 def batch_handler(
     spark: SparkSession,
     work_dir: str,
     group_id: str,
-    topic: str,
-    positions: DataFrame | None = None,
     parse_log: bool = False,
     funnel_keys: Sequence[str] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of the consumer (see :func:`consume`).
 
     Running it again for the same batch id -- as Spark does after a failure
-    between the output and the checkpoint commit -- rewrites the same output
-    and leaves the progress table as the first run left it.
+    between the output and the checkpoint commit -- leaves every table as the
+    first run left it.
     """
-    start = None
-    if positions is not None:
-        start = positions.select("topic", "partition", "start_offset")
+    values, intake, log = (BatchTable(spark, f"{work_dir}/{name}") for name in (VALUES, INTAKE, LOG))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        b = batch.filter(F.col("topic") == topic)
-        # Only the group's first start position bounds a batch from below: files of a
-        # replay may bring lower offsets later than higher ones.
-        if start is not None:
-            b = b.join(start, ["topic", "partition"], "left").filter(
-                F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-            )
-        b = b.select("key", "value", "topic", "partition", "offset", "timestamp").dropDuplicates(POSITION)
-        b = _not_read_before(spark, b, work_dir, epoch)
-        starts = [s for s in (start, _committed(spark, work_dir, group_id, epoch)) if s is not None]
-        merged = None
-        if starts:
-            merged = reduce(DataFrame.unionByName, starts).groupBy("topic", "partition").agg(F.max("start_offset").alias("_start"))
-        b = b.persist()
+        b = batch.persist()
         try:
-            _write_batch(b.select("topic", "partition", "offset", "value"), f"{work_dir}/{VALUES}", epoch)
-            if parse_log or funnel_keys:
-                parsed = parse_ad_log_lines(b, "value", keep=POSITION)
-                if parse_log:
-                    _write_batch(parsed, f"{work_dir}/{LOG}", epoch)
-                if funnel_keys:
-                    partials = parsed.groupBy(*funnel_keys).agg(*funnel_partials())
-                    _write_batch(partials, f"{work_dir}/{FUNNEL}", epoch)
-            read = b.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_read"))
-            if merged is not None:
-                read = read.join(merged, ["topic", "partition"], "left")
-            else:
-                read = read.withColumn("_start", F.lit(None).cast("long"))
-            progress = read.select(
-                F.lit(group_id).alias("group_id"),
-                "topic",
-                "partition",
-                F.greatest("_read", "_start").alias("next_offset"),
-                F.col("_start").alias("prev_offset"),
-                F.lit(epoch).cast("long").alias("batch_id"),
+            values.write(b.select(*POSITION, "value"), epoch)
+            taken = b.groupBy("topic", "partition").agg(
+                F.min("offset").alias("first_offset"),
+                (F.max("offset") + 1).alias("next_offset"),
+                F.count(F.lit(1)).alias("records"),
             )
-            upsert_keyed_table(spark, progress, f"{work_dir}/{PROGRESS}", PROGRESS_KEYS, buckets=1)
+            intake.write(taken, epoch)
+            parsed = parse_ad_log_lines(b, "value", keep=POSITION) if parse_log or funnel_keys else None
+            if parse_log:
+                log.write(parsed, epoch)
+            if funnel_keys:
+                sums = parsed.groupBy(*funnel_keys).agg(*funnel_partials())
+                place, earlier = _version(spark, f"{work_dir}/{FUNNEL}", _sums_schema(spark, funnel_keys), epoch)
+                if earlier is not None:
+                    sums = sums.unionByName(earlier).groupBy(*funnel_keys).agg(*merged_partials())
+                _write_version(sums, f"{work_dir}/{FUNNEL}", place, epoch)
+            reached = taken.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset")
+            place, earlier = _version(spark, f"{work_dir}/{PROGRESS}", PROGRESS_SCHEMA, epoch)
+            if earlier is not None:
+                reached = reached.unionByName(earlier).groupBy(*PROGRESS_KEYS).agg(F.max("next_offset").alias("next_offset"))
+            _write_version(reached, f"{work_dir}/{PROGRESS}", place, epoch)
         finally:
             b.unpersist()
 
@@ -242,22 +258,31 @@ def consume(
     work_dir: str,
     group_id: str,
     topic: str,
-    positions: DataFrame | None = None,
     parse_log: bool = False,
     funnel_keys: Sequence[str] | None = None,
     trigger: dict | None = None,
+    may_repeat: bool = True,
 ) -> StreamingQuery:
     """Start the consumer; its tables and checkpoint live under ``work_dir``.
 
-    ``positions`` (topic, partition, start_offset) is where a new consumer
-    starts; records before it are skipped.  ``parse_log`` also writes the
-    parsed ad-log rows, and ``funnel_keys`` the funnel partials per key.
-    ``trigger`` defaults to a batch every three seconds.
+    ``parse_log`` also writes the parsed ad-log rows, and ``funnel_keys`` keeps
+    the funnel sums per key.  ``trigger`` defaults to a batch every three
+    seconds.  Set ``may_repeat`` to False for a source that never delivers a
+    position twice, as Kafka's; the stream then needs no state.
     """
-    handle = batch_handler(spark, work_dir, group_id, topic, positions, parse_log, funnel_keys)
-    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/{CHECKPOINT}")
+    own = records.filter(F.col("topic") == topic)
+    if may_repeat:
+        own = own.dropDuplicates(POSITION)
+    handle = batch_handler(spark, work_dir, group_id, parse_log, funnel_keys)
+    writer = own.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/{CHECKPOINT}")
     writer = writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"}))
-    return writer.start()
+    # A query keeps the settings that it started with.
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
 
 def run_available(
@@ -266,45 +291,59 @@ def run_available(
     work_dir: str,
     group_id: str,
     topic: str,
+    timed: bool = False,
     **kwargs,
 ) -> None:
-    """Consume everything available now, then stop (for replays and scheduled runs)."""
-    query = consume(spark, records, work_dir, group_id, topic, trigger={"availableNow": True}, **kwargs)
-    query.awaitTermination()
+    """Consume everything available now, then stop (for replays and scheduled runs).
+
+    Batches follow each other at once, or every three seconds if ``timed``.
+    """
+    trigger = None if timed else {"availableNow": True}
+    query = consume(spark, records, work_dir, group_id, topic, trigger=trigger, **kwargs)
+    if timed:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    else:
+        query.awaitTermination()
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Rows of a batch table, or none when no batch wrote it."""
+    none = spark.createDataFrame([], schema)
+    rows = read_if_exists(spark, path, schema=schema)
+    return rows.select(*none.columns) if rows is not None else none
 
 
 def consumed_values(spark: SparkSession, work_dir: str) -> DataFrame:
     """(topic, partition, offset, value), one row per consumed position."""
-    df = read_if_exists(spark, f"{work_dir}/{VALUES}", schema=VALUES_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], VALUES_SCHEMA).drop("batch_id")
-    return df.dropDuplicates(POSITION).select("topic", "partition", "offset", "value")
+    return _stored(spark, f"{work_dir}/{VALUES}", VALUES_SCHEMA).dropDuplicates(POSITION)
 
 
 def consumed_log(spark: SparkSession, work_dir: str) -> DataFrame:
     """Parsed ad-log rows of the consumed records, one per position."""
-    schema = T.StructType(
-        [
-            T.StructField("topic", T.StringType()),
-            T.StructField("partition", T.IntegerType()),
-            T.StructField("offset", T.LongType()),
-            *AD_LOG_SCHEMA.fields,
-            T.StructField("batch_id", T.LongType()),
-        ]
-    )
-    df = read_if_exists(spark, f"{work_dir}/{LOG}", schema=schema)
-    if df is None:
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return df.dropDuplicates(POSITION).drop("batch_id")
+    position = [T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())]
+    schema = T.StructType(position + AD_LOG_SCHEMA.fields)
+    return _stored(spark, f"{work_dir}/{LOG}", schema).dropDuplicates(POSITION)
+
+
+def intake_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    """What each batch took from each partition.
+
+    (batch_id, topic, partition, first_offset, next_offset, records): the first
+    offset that the batch read there, the one after the last, and how many.
+    """
+    return _stored(spark, f"{work_dir}/{INTAKE}", INTAKE_SCHEMA).distinct()
 
 
 def funnel_report(spark: SparkSession, work_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The funnel per key over every consumed batch, from the stored partials."""
-    no_rows = spark.createDataFrame([], AD_LOG_SCHEMA).groupBy(*keys).agg(*funnel_partials())
-    partials = read_if_exists(spark, f"{work_dir}/{FUNNEL}", schema=no_rows.schema)
-    if partials is None:
-        partials = no_rows
-    return partials.groupBy(*keys).agg(*funnel_from_partials())
+    """The funnel per key over every consumed batch, from the running sums."""
+    schema = _sums_schema(spark, keys)
+    _, sums = _version(spark, f"{work_dir}/{FUNNEL}", schema)
+    if sums is None:
+        sums = spark.createDataFrame([], schema)
+    return sums.groupBy(*keys).agg(*funnel_from_partials())
 
 
 def committed_offsets(spark: SparkSession, saved: DataFrame, work_dir: str) -> DataFrame:
@@ -313,9 +352,8 @@ def committed_offsets(spark: SparkSession, saved: DataFrame, work_dir: str) -> D
     Per (group_id, topic, partition) the greater of the saved and the
     committed next offset; replaying a batch never lowers a value.
     """
-    columns = PROGRESS_KEYS + ["next_offset"]
-    progress = read_if_exists(spark, f"{work_dir}/{PROGRESS}", schema=PROGRESS_SCHEMA)
-    rows = saved.select(*columns)
+    rows = saved.select(*PROGRESS_KEYS, "next_offset")
+    _, progress = _version(spark, f"{work_dir}/{PROGRESS}", PROGRESS_SCHEMA)
     if progress is not None:
-        rows = rows.unionByName(progress.select(*columns))
-    return rows.groupBy("group_id", "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+        rows = rows.unionByName(progress)
+    return rows.groupBy(*PROGRESS_KEYS).agg(F.max("next_offset").alias("next_offset"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from adlens.plans import streams
+from adlens.sinks.batches import BatchTable
 from adlens.streaming import consumer as C
 
 
@@ -74,27 +75,30 @@ def test_stream_funnel_matches_parsed_log(spark, sf001, tmp_path):
             assert a == b or (a != a and b != b) or abs(a - b) < 1e-6
 
 
+def _progress(spark, work):
+    saved = spark.createDataFrame([], "group_id string, topic string, partition int, next_offset bigint")
+    return {(r.topic, r.partition): r.next_offset for r in C.committed_offsets(spark, saved, work).collect()}
+
+
 def test_replayed_batch_is_idempotent(spark, sf001, tmp_path):
     records = spark.read.parquet(f"{sf001}/ad_stream.parquet").select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
-    log_records = records.filter("topic = 'ad-log'")
+    log_records = records.filter("topic = 'ad-log'").dropDuplicates(["topic", "partition", "offset"])
     cut = log_records.selectExpr("percentile_approx(offset, 0.5)").first()[0]
-    first, second = records.filter(f"offset < {cut}"), records.filter(f"offset >= {cut}")
+    first, second = log_records.filter(f"offset < {cut}"), log_records.filter(f"offset >= {cut}")
     work = str(tmp_path / "w")
-    handle = C.batch_handler(spark, work, "g", "ad-log", parse_log=True, funnel_keys=["provincename", "cityname"])
+    handle = C.batch_handler(spark, work, "g", parse_log=True, funnel_keys=["provincename", "cityname"])
     handle(first, 0)
     handle(second, 1)
-    progress_once = {(r.topic, r.partition): r.next_offset for r in C.committed_offsets(spark, first.limit(0).selectExpr("'g' AS group_id", "topic", "partition", "offset AS next_offset"), work).collect()}
+    progress_once = _progress(spark, work)
     handle(second, 1)  # the same batch again, as after a failure before the commit
-    handle(first, 2)  # an old delivery arriving later
+    # and once more after a restart
+    C.batch_handler(spark, work, "g", parse_log=True, funnel_keys=["provincename", "cityname"])(second, 1)
     values = spark.read.parquet(f"{work}/values")
-    distinct = log_records.dropDuplicates(["topic", "partition", "offset"]).count()
-    assert values.count() == distinct == C.consumed_values(spark, work).count()
-    progress = {(r.topic, r.partition): r.next_offset for r in C.committed_offsets(spark, first.limit(0).selectExpr("'g' AS group_id", "topic", "partition", "offset AS next_offset"), work).collect()}
-    assert progress == progress_once
+    assert values.count() == log_records.count() == C.consumed_values(spark, work).count()
     want = log_records.groupBy("partition").agg({"offset": "max"}).collect()
-    assert progress == {("ad-log", r[0]): r[1] + 1 for r in want}
+    assert _progress(spark, work) == progress_once == {("ad-log", r[0]): r[1] + 1 for r in want}
     report = {tuple(r)[:2]: tuple(r)[2:] for r in C.funnel_report(spark, work, ["provincename", "cityname"]).collect()}
     direct = {tuple(r)[:2]: tuple(r)[2:] for r in streams.stream_region_funnel_from_log(spark, work).collect()}
     assert report.keys() == direct.keys()
@@ -103,6 +107,47 @@ def test_replayed_batch_is_idempotent(spark, sf001, tmp_path):
             assert a == b or (a != a and b != b) or abs(a - b) < 1e-6
 
 
+def test_batches_keep_to_the_intake_limit(spark, sf001, tmp_path):
+    records = pd.read_parquet(f"{sf001}/ad_stream.parquet")
+    log = records[records.topic == "ad-log"].drop_duplicates(["partition", "offset"])
+    work = str(tmp_path / "w")
+    got = streams.stream_intake_log(spark, sf001, work, limit=90)
+    first, last = log.groupby("partition").offset.min(), log.groupby("partition").offset.max()
+    step = (log.offset - log.partition.map(first)) // 90
+    want = {
+        ("ad-log", p, first[p] + 90 * n, min(first[p] + 90 * (n + 1), last[p] + 1)): len(g)
+        for (p, n), g in log.groupby([log.partition, step])
+    }
+    assert {tuple(r)[:4]: r.records for r in got.collect()} == want
+    assert got.count() == len(want)
+    batches = C.intake_log(spark, work).orderBy("batch_id").collect()
+    assert all(b.next_offset - b.first_offset <= 90 for b in batches)
+    assert len({b.batch_id for b in batches}) == step.max() + 1
+    for p in first.index:  # each partition is read in order
+        starts = [b.first_offset for b in batches if b.partition == p]
+        assert starts == sorted(starts)
+
+
+def test_each_kafka_partition_has_a_limit_of_its_own():
+    assert C.kafka_source_options("ad-log", 3) == {
+        "assign": '{"ad-log": [3]}', "startingOffsets": '{"ad-log": {"3": -2}}', "maxOffsetsPerTrigger": "300",
+    }
+    assert C.kafka_source_options("ad-log", 0, 17, 50)["startingOffsets"] == '{"ad-log": {"0": 17}}'
+
+
+def test_folders_of_many_batches_are_merged(spark, tmp_path):
+    path = tmp_path / "table"
+    table = BatchTable(spark, str(path), merge_at=3)
+    most = 0
+    for batch_id in range(20):
+        for _ in range(1 + batch_id % 2):  # every other batch is replayed
+            table.write(spark.createDataFrame([(batch_id,)], "n int"), batch_id)
+        most = max(most, len(list(path.iterdir())))
+    rows = spark.read.parquet(str(path))
+    assert sorted((r.n, r.batch_id) for r in rows.collect()) == [(n, n) for n in range(20)]
+    assert most <= 8
+
+
 def test_interleaved_files_and_an_empty_topic(spark, sf001, tmp_path):
     records = pd.read_parquet(f"{sf001}/ad_stream.parquet").sort_values(["partition", "offset"])
     records["timestamp"] = records["timestamp"].astype("datetime64[us, UTC]")
