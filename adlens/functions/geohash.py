@@ -22,8 +22,11 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 def _axis(value: Column, low: float, span: float, bits: int) -> Column:
     """The ``bits`` halvings of one axis as the digits of a non-negative number."""
     top = (1 << bits) - 1
-    cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits)))
-    return F.least(F.greatest(cell.cast("long"), F.lit(0).cast("long")), F.lit(top).cast("long"))
+    cell = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits))).cast("long")
+    # A value just below a halving point may be rounded up to it; the cell's lower edge is exact.
+    edge = cell * F.lit(span) / F.lit(float(1 << bits)) + F.lit(low)
+    cell = cell - (value < edge).cast("long")
+    return F.least(F.greatest(cell, F.lit(0).cast("long")), F.lit(top).cast("long"))
 
 
 def geohash(lat: Column | str, long: Column | str, precision: int = 8) -> Column:

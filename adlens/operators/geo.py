@@ -3,22 +3,26 @@
 Log rows carry their point as text.  A row is *located* when the parsed
 point lies inside the national bounding box; a located row belongs to the
 8-character geohash cell of its point.  Business areas are cached per cell;
-a refresh resolves each cell that is needed but absent (or empty) once, from
-stored reverse-geocoder replies, and upserts the result into the cache
-table.  Every step is a DataFrame join or aggregate -- no per-row lookups
-and no network calls while tagging.
+a refresh resolves each cell that is needed but absent (or empty) once and
+upserts the result into the cache table.  Who answers is up to the caller: a
+table of stored reverse-geocoder replies, or a function that asks a service in
+batches.  Tagging itself is a join -- no per-row lookups and no network calls.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import GEOHASH_ALPHABET, geohash
 from adlens.functions.text import lenient_double, lenient_double_sql
-from adlens.operators.joins import broadcast_if_small
+from adlens.operators.joins import lookup_join
 from adlens.operators.tags import parse_area_cache
-from adlens.sinks.keyed import upsert_keyed_table
+from adlens.session import drop_work_path, new_work_path
+from adlens.sinks.keyed import bucket_count, read_keyed_table, upsert_keyed_table
 from adlens.sources.geocode import parse_geocode_replies
 
 # The national bounding box, bounds included.
@@ -112,47 +116,87 @@ def resolve_cells(cells: DataFrame, replies: DataFrame) -> DataFrame:
     return parsed.select("geohash", areas.alias("areas"))
 
 
+# A resolver takes cells (geohash, lat, long) and gives (geohash, areas) for those it has an answer to.
+Resolver = Callable[[DataFrame], DataFrame]
+
+
+def stored_replies(replies: DataFrame) -> Resolver:
+    """A resolver that answers from a table of reverse-geocoder replies."""
+    return lambda cells: resolve_cells(cells, replies)
+
+
+def batch_resolver(
+    ask: Callable[[list[tuple[float, float]]], Sequence[list[str] | None]], tasks: int = 8, batch_size: int = 100
+) -> Resolver:
+    """A resolver that calls ``ask`` with up to ``batch_size`` points (long, lat) at a time.
+
+    ``ask`` gives the area names of each point, an empty list where there are
+    none and None where it has no answer.  It runs inside Spark tasks, at most
+    ``tasks`` at once, so it and what it refers to must be picklable.  A task
+    that fails is run again and asks again.
+    """
+
+    def answers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), batch_size):
+                part = frame.iloc[at : at + batch_size]
+                yield pd.DataFrame({"geohash": part["geohash"], "areas": list(ask(list(zip(part["long"], part["lat"]))))})
+
+    def resolve(cells: DataFrame) -> DataFrame:
+        asked = cells.select("geohash", "long", "lat").repartition(tasks)
+        return asked.mapInPandas(answers, "geohash string, areas array<string>")
+
+    return resolve
+
+
 # Read with its schema, so that an empty cache is a table too.
 AREA_CACHE_SCHEMA = "geohash string, areas string"
+QUESTIONS_SCHEMA = "geohash string, long double, lat double, areas array<string>"
 
 
 def refresh_area_cache(
     spark: SparkSession,
     log: DataFrame,
     cache: DataFrame,
-    replies: DataFrame,
+    resolver: Resolver,
     cache_path: str,
-    buckets: int = 16,
+    questions_path: str | None = None,
 ) -> DataFrame:
     """Resolve needed cells that are absent or empty and upsert them into the cache table.
 
     ``cache`` is the raw cache (geohash, comma-joined areas text); it seeds
     the table at ``cache_path`` when that table does not exist yet.  Cells
-    with no stored reply stay as they were; a second refresh resolves only
-    cells that are still missing.  Returns the cache afterwards as
+    without an answer stay as they were; a second refresh asks only for
+    cells that still have no areas.  Returns the cache afterwards as
     (geohash, areas array).
+
+    Every question is stored with its answer before anything else reads it, so
+    no cell is asked twice: (geohash, long, lat, areas) in a new table at
+    ``questions_path``, which is kept if given.
     """
-    from adlens.session import read_if_exists
-
-    stored = read_if_exists(spark, cache_path)
-    if stored is None:
-        upsert_keyed_table(spark, cache.select("geohash", "areas"), cache_path, ["geohash"], buckets=buckets)
-        stored = spark.read.schema(AREA_CACHE_SCHEMA).parquet(cache_path)
-    current = parse_area_cache(stored.select("geohash", "areas"))
-    filled = current.filter(F.size("areas") > 0).select("geohash")
-    todo = needed_cells(log).join(filled, "geohash", "left_anti")
-    resolved = resolve_cells(todo, replies).select(
-        "geohash", F.array_join("areas", ",").alias("areas")
+    if bucket_count(spark, cache_path) is None:
+        upsert_keyed_table(spark, cache.select("geohash", "areas"), cache_path, ["geohash"])
+    stored = parse_area_cache(read_keyed_table(spark, cache_path, AREA_CACHE_SCHEMA))
+    filled = stored.filter(F.size("areas") > 0).select("geohash")
+    missing, questions = new_work_path(spark, "missing-cells"), questions_path or new_work_path(spark, "questions")
+    needed_cells(log).join(filled, "geohash", "left_anti").write.parquet(missing)
+    cells = spark.read.schema("geohash string, lat double, long double").parquet(missing)
+    answers = resolver(cells).select("geohash", split_names(F.col("areas")).alias("areas"))
+    cells.join(answers, "geohash", "left").select("geohash", "long", "lat", "areas").write.parquet(questions)
+    answered = spark.read.schema(QUESTIONS_SCHEMA).parquet(questions).filter(F.col("areas").isNotNull())
+    upsert_keyed_table(
+        spark, answered.select("geohash", F.array_join("areas", ",").alias("areas")), cache_path, ["geohash"]
     )
-    upsert_keyed_table(spark, resolved, cache_path, ["geohash"], buckets=buckets)
-    return parse_area_cache(spark.read.schema(AREA_CACHE_SCHEMA).parquet(cache_path).select("geohash", "areas"))
+    drop_work_path(spark, missing)
+    if questions_path is None:
+        drop_work_path(spark, questions)
+    return parse_area_cache(read_keyed_table(spark, cache_path, AREA_CACHE_SCHEMA))
 
 
 def business_area_tags_long(log: DataFrame, area_cells: DataFrame) -> DataFrame:
     """(sessionid, geohash, tag) per located row and area of its cell."""
     cells = geo_cells(log)
-    side = broadcast_if_small(area_cells.select("geohash", "areas"))
-    joined = cells.join(side, "geohash", "inner")
+    joined = lookup_join(cells, area_cells.select("geohash", "areas"), "geohash")
     return joined.select("sessionid", "geohash", F.explode("areas").alias("tag"))
 
 
@@ -160,8 +204,14 @@ def business_area_tags_long(log: DataFrame, area_cells: DataFrame) -> DataFrame:
 def _geohash_sql(lat: str, long: str) -> str:
     bits = CELL_PRECISION * 5 // 2
     scale = float(1 << bits)
-    x = f"least(greatest(floor(({long} + 180.0) / 360.0 * {scale})::BIGINT, 0), {(1 << bits) - 1})"
-    y = f"least(greatest(floor(({lat} + 90.0) / 180.0 * {scale})::BIGINT, 0), {(1 << bits) - 1})"
+
+
+    def axis(value: str, low: float, span: float) -> str:
+        cell = f"floor(({value} + {-low}) / {span} * {scale})::BIGINT"
+        cell = f"({cell} - ({value} < {cell} * {span} / {scale} + {low})::BIGINT)"
+        return f"least(greatest({cell}, 0), {(1 << bits) - 1})"
+
+    x, y = axis(long, -180.0, 360.0), axis(lat, -90.0, 180.0)
     code = (
         f"list_sum(list_transform(range({bits}), lambda i: "
         f"((({x} >> i) & 1) << (2 * i + 1)) | ((({y} >> i) & 1) << (2 * i))))"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import ID_COLUMN_NAMES, first_user_id, has_user_id, id_candidates, primary_user_id
@@ -24,11 +24,20 @@ from adlens.session import read_if_exists
 PROFILE_TABLE_SCHEMA = "user_id string, tags array<struct<tag:string,weight:bigint>>, day string"
 
 
-def _custom_parts(custom: Sequence[T.Tagger]) -> tuple[Column, Column]:
-    """Tags and weights of the user rules as two aligned arrays."""
-    tags = [F.transform(t.tags(), lambda x: x["tag"]) for t in custom]
-    weights = [F.transform(t.tags(), lambda x: x["weight"].cast("int")) for t in custom]
-    return F.concat(*tags), F.concat(*weights)
+def _with_custom_tags(rows: DataFrame, custom: Sequence[T.Tagger]) -> DataFrame:
+    """``rows`` with ``_rules``, the tags of all user rules.
+
+    Each rule is applied by itself: the columns of its side input are gone
+    before the next one, and where it gives null it adds nothing.
+    """
+    none = F.array().cast(T.TAG_TYPE)
+    rows = rows.withColumn("_rules", none)
+    for tagger in custom:
+        columns = [F.col(c) for c in rows.columns if c != "_rules"]
+        prepared = tagger.prepare(rows) if tagger.prepare is not None else rows
+        tags = F.coalesce(tagger.tags().cast(T.TAG_TYPE), none)
+        rows = prepared.select(*columns, F.concat("_rules", tags).alias("_rules"))
+    return rows
 
 
 def tagged_rows(
@@ -54,9 +63,7 @@ def tagged_rows(
     rows = log.filter(has_user_id()).withColumn("user_id", primary_user_id())
     rows = with_geo_cell(rows, "_cell")
     rows = T.attach_side_inputs(rows, app_dict, area_cells, cell_column="_cell")
-    for tagger in custom:
-        if tagger.prepare is not None:
-            rows = tagger.prepare(rows)
+    rows = _with_custom_tags(rows, custom)
     parts = {
         "_fixed": F.array(*T.fixed_candidates()),
         "_areas": T.business_area_tags(),
@@ -65,7 +72,8 @@ def tagged_rows(
     }
     custom_weights = F.array().cast("array<int>")
     if custom:
-        parts["_custom"], custom_weights = _custom_parts(custom)
+        parts["_custom"] = F.transform("_rules", lambda x: x["tag"])
+        custom_weights = F.transform("_rules", lambda x: x["weight"])
     laid_out = rows.select(
         "sessionid",
         "user_id",

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import nonblank, nonblank_sql, utf16_length, utf16_length_sql
 from adlens.sources.app_dict import APP_DICT_LATEST_SQL
-from adlens.operators.joins import broadcast_if_small
+from adlens.operators.joins import broadcast_if_small, lookup_join
 
 OTHER = "其他"  # "other": the app tag of an unknown app id
 
@@ -206,17 +206,13 @@ def attach_side_inputs(
     """Left-join the dictionary name and the cell's areas onto each log row.
 
     ``app_dict`` must hold one row per appid and ``area_cells`` one row per
-    geohash (``geohash``, ``areas`` array), so no log row is duplicated.  Each
-    side is broadcast only after a bounded count shows it is small.
+    geohash (``geohash``, ``areas`` array), so no log row is duplicated.
     """
     if app_dict is not None:
-        names = broadcast_if_small(app_dict.select("appid", F.col("name").alias(DICT_NAME)))
-        log = log.join(names, "appid", "left")
+        log = lookup_join(log, app_dict.select("appid", F.col("name").alias(DICT_NAME)), "appid")
     if area_cells is not None:
-        cells = broadcast_if_small(
-            area_cells.select(F.col("geohash").alias(cell_column), F.col("areas").alias(CELL_AREAS))
-        )
-        log = log.join(cells, cell_column, "left")
+        cells = area_cells.select(F.col("geohash").alias(cell_column), F.col("areas").alias(CELL_AREAS))
+        log = lookup_join(log, cells, cell_column)
     return log
 
 

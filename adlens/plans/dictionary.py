@@ -17,11 +17,6 @@ from adlens.sources.app_dict import (
     load_stop_words,
 )
 
-# Hash buckets of the published dictionary table; an upsert rewrites only
-# the buckets its ids fall in.
-DICT_BUCKETS = 8
-
-
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_catalog")
 
@@ -48,8 +43,8 @@ def stopwords_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_app_dict(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Upsert the reduced dictionary into the keyed table at ``table_path``; return the table."""
-    upsert_keyed_table(spark, app_dict_latest(spark, data_dir), table_path, ["appid"], buckets=DICT_BUCKETS)
-    return read_keyed_table(spark, table_path).select("appid", "name")
+    upsert_keyed_table(spark, app_dict_latest(spark, data_dir), table_path, ["appid"])
+    return read_keyed_table(spark, table_path, "appid string, name string")
 
 
 def app_dict_publish(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

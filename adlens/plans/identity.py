@@ -53,7 +53,7 @@ def unified_profile_job(spark: SparkSession, data_dir: str, cache_path: str | No
     )
 
 
-def unified_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_profile_export(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
     """Each merged profile rendered as ``tag,weight,...`` text."""
-    profiles = unified_profile_job(spark, data_dir)
+    profiles = unified_profile_job(spark, data_dir, cache_path)
     return P.profile_text(P.profile_arrays(profiles, "component"), "component")

@@ -9,7 +9,14 @@ from adlens.plans.profiles import DEFAULT_DAY, daily_profile_job
 from adlens.plans.tagging import app_dictionary
 from adlens.session import new_work_path, read_table
 from adlens.sinks.files import write_parquet
-from adlens.sources.ad_log import AD_LOG_SCHEMA, feed_quality, incomplete_lines, parse_ad_log_lines
+from adlens.sources.ad_log import (
+    AD_LOG_SCHEMA,
+    feed_quality,
+    incomplete_lines,
+    parse_ad_log_lines,
+    read_ad_log,
+    write_load,
+)
 
 
 def log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +44,6 @@ def feed_quality_job(spark: SparkSession, data_dir: str, quarantine_path: str |
     return feed_quality(lines)
 
 
-def append_to_log(spark: SparkSession, lines: DataFrame, log_path: str) -> None:
-    """Parse raw lines and append them to the Parquet log at ``log_path``."""
-    parse_ad_log_lines(lines, "line").write.mode("append").parquet(log_path)
-
-
 def nightly_batch(
     spark: SparkSession,
     data_dir: str,
@@ -49,20 +51,25 @@ def nightly_batch(
     day: str = DEFAULT_DAY,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest the day's lines, append them to the log, then run reports and profiles.
-
-    The log at ``log_path`` receives the day's typed rows; the region,
-    device and media reports are written under ``out_dir`` and the daily
-    profiles are upserted into ``out_dir``/user_tag_days.  Returns the region
-    report as written.
+    """Add the day's lines to the log, then run reports and profiles.
+
+    The log at ``log_path`` receives the day's typed rows as the load ``day``;
+    the region, device and media reports and the text form of the profiles are
+    written under ``out_dir``, where the business-area cache and the profile
+    table ``user_tag_days`` stay from one night to the next.  The job can be
+    run again for the same day: the load, the reports and the day's profiles
+    replace those of the first run.  Returns the region report as written.
     """
     out_dir = out_dir or new_work_path(spark, "nightly")
-    append_to_log(spark, read_table(spark, data_dir, "bid_log_lines"), log_path)
-    log = spark.read.schema(AD_LOG_SCHEMA).parquet(log_path)
-    R.region_funnel_report(log).write.mode("errorifexists").parquet(f"{out_dir}/region_funnel")
-    R.device_funnel_reports(log).write.mode("errorifexists").parquet(f"{out_dir}/device_funnel")
-    media = R.media_funnel_report(log, app_dictionary(spark, data_dir))
-    media.write.mode("errorifexists").parquet(f"{out_dir}/media_funnel")
+    write_load(log_ingest_job(spark, data_dir), log_path, day)
+    log = read_ad_log(spark, log_path)
+    reports = {
+        "region_funnel": R.region_funnel_report(log),
+        "device_funnel": R.device_funnel_reports(log),
+        "media_funnel": R.media_funnel_report(log, app_dictionary(spark, data_dir)),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out_dir}/{name}")
     daily_profile_job(
         spark,
         data_dir,
@@ -70,5 +77,6 @@ def nightly_batch(
         table_path=f"{out_dir}/user_tag_days",
         export_path=f"{out_dir}/profile_text",
         log=log,
+        cache_path=f"{out_dir}/area_cache",
     )
     return spark.read.parquet(f"{out_dir}/region_funnel")

@@ -27,9 +27,9 @@ def new_profiles(
     return P.profile_arrays(P.sum_profiles(tags))
 
 
-def profile_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_text_export(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:
     """Each user's new profile rendered as ``tag,weight,...`` text."""
-    return P.profile_text(new_profiles(spark, data_dir))
+    return P.profile_text(new_profiles(spark, data_dir, cache_path=cache_path))
 
 
 def daily_profile_job(
@@ -45,12 +45,12 @@ def daily_profile_job(
 
     The profile table at ``table_path`` (partitioned by day) is created from
     the stored ``user_tag_days`` rows when it does not exist.  The text form
-    of the new profiles is written to ``export_path``; the area cache lives
+    of the new profiles replaces what is at ``export_path``; the area cache lives
     at ``cache_path``.  Returns the table after the upsert.
     """
     table_path = table_path or new_work_path(spark, "user-tag-days")
     export_path = export_path or new_work_path(spark, "profile-text")
     arrays = new_profiles(spark, data_dir, log, cache_path).checkpoint()
-    P.profile_text(arrays).write.mode("errorifexists").parquet(export_path)
+    P.profile_text(arrays).write.mode("overwrite").parquet(export_path)
     seed = read_table(spark, data_dir, "user_tag_days")
     return P.upsert_daily_profiles(spark, arrays, day, table_path, seed=seed)

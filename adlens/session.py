@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_given_paths: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,7 +46,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder for one run's table."""
-    return f"{shared_root(spark)}/adlens-work/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/adlens-work/{name}-{uuid.uuid4().hex}"
+    _given_paths.add(path)
+    return path
+
+
+def drop_work_path(spark: SparkSession, path: str) -> None:
+    """Remove a working table once nothing reads it any more; only paths that :func:`new_work_path` gave."""
+    if path not in _given_paths:
+        raise ValueError(f"{path} isn't a working table of this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _given_paths.remove(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

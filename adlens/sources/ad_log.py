@@ -120,8 +120,17 @@ def parse_ad_log_lines(lines: DataFrame, column: str = "line", keep: list[str] |
 
 
 def read_ad_log(spark: SparkSession, *paths: str) -> DataFrame:
-    """Scan the typed Parquet log at one or more paths or globs."""
-    return spark.read.parquet(*paths)
+    """Scan the typed Parquet log at one or more paths or globs, the loads of :func:`write_load` included."""
+    return spark.read.schema(AD_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def write_load(rows: DataFrame, log_path: str, load: str) -> None:
+    """Add a delivery of log rows to the log at ``log_path``, in a folder named by ``load``.
+
+    Writing the same load again, say after a failure halfway, replaces what
+    was written first, so no row is added twice.
+    """
+    rows.write.mode("overwrite").parquet(f"{log_path}/load={load}")
 
 
 # Reference SQL (DuckDB) for the raw-line ingest, over a view named bid_log_lines.

@@ -88,3 +88,39 @@ def parse_reply(body: str):
             if isinstance(a, dict) and isinstance(a.get("name"), str):
                 areas.append(a["name"])
     return True, pois, areas
+
+
+ID_KINDS = [("imei", "IM", "IM"), ("mac", "MA", "MC"), ("openudid", "OP", "OD"), ("androidid", "AN", "AD"), ("idfa", "ID", "ID")]
+
+
+def user_ids(row: dict, own: bool = False) -> list[str]:
+    """All ids of a log row in order; ``own`` gives them the prefixes of the primary id."""
+    found = []
+    for form, mark in (("", ""), ("md5", "M"), ("sha1", "S")):
+        for column, primary, prefix in ID_KINDS:
+            value = row[column + form]
+            if not blank(value):
+                found.append(f"{primary if own else prefix}{mark}: {value}")
+    return found
+
+
+def row_tags(row: dict, names: dict, stops: set, areas: dict) -> list[str]:
+    """Every built-in tag of a log row; ``names`` by app id and ``areas`` by cell."""
+    tags = []
+    if row["adspacetype"] > 0:
+        tags.append("LC%02d" % row["adspacetype"])
+    for prefix, column in (("LN", "adspacetypename"), ("ZP", "provincename"), ("ZC", "cityname")):
+        if not blank(row[column]):
+            tags.append(prefix + row[column])
+    if not blank(row["appname"]):
+        tags.append("APP" + row["appname"])
+    elif not blank(row["appid"]):
+        tags.append("APP" + names.get(row["appid"], "其他"))
+    if row["adplatformproviderid"] >= 100000:
+        tags.append(f"CN{row['adplatformproviderid']}")
+    tags.append(" D0001000" + {1: "1", 2: "2", 3: "3"}.get(row["client"], "4"))
+    tags.append(" D0002000" + {"WIFI": "1", "4G": "2", "3G": "3", "2G": "4"}.get(row["networkmannername"], "5"))
+    tags.append(" D0003000" + {"移动": "1", "联通": "2", "电信": "3"}.get(row["ispname"], "4"))
+    tags += ["K" + w for w in row["keywords"].split("|") if 3 <= len(w.encode("utf-16-be")) // 2 <= 8 and w not in stops]
+    long, lat = lenient_double(row["long"]), lenient_double(row["lat"])
+    return tags + (areas.get(geohash(lat, long), []) if in_bounds(long, lat) else [])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import uuid
 from collections import Counter
 
 import pandas as pd
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import geohash
+from adlens.operators.geo import batch_resolver
 from adlens.plans import geo as geo_jobs
 from adlens.sources.geocode import parse_geocode_replies, poi_token_report
 from brute import geohash as py_geohash
@@ -148,8 +151,57 @@ def test_geo_cache_refresh(spark, data_root, folder):
     assert got == _brute_refresh(data_dir)
 
 
-def test_second_refresh_only_resolves_missing(spark, sf001, tmp_path):
-    path = str(tmp_path / "cache")
-    first = {r.geohash: list(r.areas) for r in geo_jobs.refreshed_area_cells(spark, sf001, path).collect()}
-    second = {r.geohash: list(r.areas) for r in geo_jobs.refreshed_area_cells(spark, sf001, path).collect()}
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_each_missing_cell_is_asked_once(spark, data_root, folder, tmp_path):
+    """A resolver that runs in tasks and notes each call; a second refresh asks only for cells without areas."""
+    data_dir, path, calls = f"{data_root}/{folder}", str(tmp_path / "cache"), tmp_path / "calls"
+    calls.mkdir()
+
+    def ask(points):
+        # made-up answers: nothing known in the north, no areas in the east
+        (calls / uuid.uuid4().hex).write_text("".join(f"{long!r} {lat!r}\n" for long, lat in points))
+        return [None if lat > 35 else [] if long > 110 else [f"at {long:.1f}", "a,b", "null"] for long, lat in points]
+
+    def asked():
+        found = [tuple(map(float, line.split())) for file in calls.iterdir() for line in file.read_text().splitlines()]
+        for file in calls.iterdir():
+            file.unlink()
+        return sorted(found)
+
+    resolver = batch_resolver(ask, tasks=3, batch_size=7)
+    log = pd.read_parquet(f"{data_dir}/bid_log.parquet", columns=["long", "lat"])
+    known = {r.geohash for r in pd.read_parquet(f"{data_dir}/area_cache.parquet").itertuples() if r.areas not in ("", "null")}
+    cells = {}
+    for long, lat in zip(log["long"].map(lenient_double), log["lat"].map(lenient_double)):
+        if in_bounds(long, lat) and (cell := py_geohash(lat, long)) not in known:
+            cells[cell] = min(cells.get(cell, (lat, long)), (lat, long))
+    first = {r.geohash: r.areas for r in geo_jobs.refreshed_area_cells(spark, data_dir, path, resolver=resolver).collect()}
+    assert asked() == sorted((long, lat) for lat, long in cells.values())
+    second = {r.geohash: r.areas for r in geo_jobs.refreshed_area_cells(spark, data_dir, path, resolver=resolver).collect()}
+    assert asked() == sorted((long, lat) for lat, long in cells.values() if lat > 35 or long > 110)
     assert first == second
+    for cell, (lat, long) in cells.items():
+        if lat <= 35:
+            assert first[cell] == ([] if long > 110 else [f"at {long:.1f}", "a", "b"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_area_resolver_job(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = geo_jobs.area_resolver_job(spark, data_dir).collect()
+    after = _brute_refresh(data_dir)
+    first = {r.geohash: r.areas for r in rows if r.run == 1}
+    assert len(rows) == len({(r.run, r.geohash) for r in rows})
+    assert {r.geohash: r.areas for r in rows if r.run == 2} == {g: a for g, a in first.items() if not a}
+    assert all(after[g] == a for g, a in first.items() if a is not None)
+    assert all(py_geohash(r.lat, r.long) == r.geohash for r in rows)
+
+
+def test_values_just_below_a_cell_edge(spark):
+    points = []
+    for edge in [112.5, 90.0, 101.25, 116.015625, 100.1953125, 73.125]:
+        points += [(30.0, edge), (30.0, math.nextafter(edge, -math.inf)), (30.0, math.nextafter(edge, math.inf))]
+    for edge in [45.0, 22.5, 39.375, 5.625]:
+        points += [(edge, 100.0), (math.nextafter(edge, -math.inf), 100.0), (math.nextafter(edge, math.inf), 100.0)]
+    df = spark.createDataFrame(points, "lat double, long double").select("lat", "long", geohash("lat", "long").alias("g"))
+    assert [r.g for r in df.collect()] == [py_geohash(lat, long) for lat, long in points]

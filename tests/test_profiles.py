@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+import brute
 from adlens.functions.ids import all_user_ids, primary_user_id
 from adlens.functions.text import lenient_double, lenient_int, nonblank
 from adlens.operators import identity as I
 from adlens.operators import profiles as P
 from adlens.operators import reports as R
 from adlens.operators import tags as T
+from adlens.plans import geo as geo_jobs
 from adlens.plans import identity as identity_jobs
 from adlens.plans import profiles as profile_jobs
 from adlens.plans import tagging
 from adlens.sources.ad_log import AD_LOG_COLUMNS, AD_LOG_SCHEMA, parse_ad_log_lines
+from adlens.sources.app_dict import latest_app_dict, load_app_dict
 
 
 def log_rows(spark, rows: list[dict]):
@@ -156,3 +163,81 @@ def test_funnel_hand_case(spark):
         "raw_requests": 4, "valid_requests": 3, "ad_requests": 1, "bids": 2, "wins": 1,
         "impressions": 1, "clicks": 1, "spend": 3.0, "cost": 2.0,
     }
+
+
+def test_rules_with_side_inputs_of_their_own(spark):
+    df = log_rows(spark, [{"imei": "i1", "cityname": "X", "client": 1}, {"imei": "i2", "cityname": "Y", "client": 2}])
+    sides = {"cityname": [("X", 5)], "client": [(2, 7)]}
+
+    def rule(key):
+        # Both side inputs name their column alike; each lacks one of the rows.
+        side = spark.createDataFrame(sides[key], f"{key} {df.schema[key].dataType.simpleString()}, bonus int")
+        entry = F.struct(F.concat(F.lit(f"{key} "), F.col(key)).alias("tag"), F.col("bonus").alias("weight"))
+        return T.Tagger(key, lambda: F.when(F.col("bonus").isNotNull(), F.array(entry)), lambda log: log.join(side, key, "left"))
+
+    stops = spark.createDataFrame([], "word string")
+    cells = spark.createDataFrame([], "geohash string, areas array<string>")
+    app_dict = spark.createDataFrame([], "appid string, name string")
+    plain = P.row_tags(df, app_dict, stops, cells).collect()
+    ruled = P.row_tags(df, app_dict, stops, cells, custom=[rule("cityname"), rule("client")]).collect()
+    extra = [("IM: i1", "cityname X", 5), ("IM: i2", "client 2", 7)]
+    assert sorted((r.user_id, r.tag, r.weight) for r in ruled) == sorted([(r.user_id, r.tag, r.weight) for r in plain] + extra)
+
+
+@pytest.fixture(scope="module")
+def tagged(spark, data_root):
+    """Log rows of the odd tables with their plain-Python tags, from a refreshed area cache."""
+    data_dir = f"{data_root}/odd"
+    names = {r.appid: r.name for r in latest_app_dict(load_app_dict(spark.read.parquet(f"{data_dir}/app_catalog.parquet"))).collect()}
+    stops = set(pd.read_parquet(f"{data_dir}/stop_words.parquet").word)
+    areas = {r.geohash: r.areas for r in geo_jobs.geo_cache_refresh(spark, data_dir).collect()}
+    rows = pd.read_parquet(f"{data_dir}/bid_log.parquet").to_dict("records")
+    return data_dir, [(r, brute.row_tags(r, names, stops, areas), areas) for r in rows]
+
+
+def test_daily_profiles_against_plain_python(spark, tagged, tmp_path):
+    data_dir, rows = tagged
+    profiles = defaultdict(Counter)
+    for row, tags, _ in rows:
+        if ids := brute.user_ids(row, own=True):
+            profiles[ids[0]].update(tags)
+    table = profile_jobs.daily_profile_job(spark, data_dir, day="20260307", table_path=str(tmp_path / "t"), export_path=str(tmp_path / "x"))
+    want = {(r.user_id, r.day): {t["tag"]: t["weight"] for t in r.tags} for r in pd.read_parquet(f"{data_dir}/user_tag_days.parquet").itertuples()}
+    want |= {(user, "20260307"): dict(tags) for user, tags in profiles.items()}
+    assert {(r.user_id, r.day): {t.tag: t.weight for t in r.tags} for r in table.collect()} == want
+    text = {user: ",".join(f"{t},{n}" for t, n in sorted(tags.items())) for user, tags in profiles.items()}
+    assert {r.user_id: r.tags for r in spark.read.parquet(str(tmp_path / "x")).collect()} == text
+    assert {r.user_id: r.tags for r in profile_jobs.profile_text_export(spark, data_dir).collect()} == text
+
+
+def test_business_area_profiles_against_plain_python(spark, tagged):
+    data_dir, rows = tagged
+    want = Counter()
+    for row, _, areas in rows:
+        long, lat = brute.lenient_double(row["long"]), brute.lenient_double(row["lat"])
+        if (ids := brute.user_ids(row, own=True)) and brute.in_bounds(long, lat):
+            want.update((ids[0], area) for area in areas.get(brute.geohash(lat, long), []))
+    got = {(r.user_id, r.tag): r.weight for r in geo_jobs.business_area_profiles(spark, data_dir).collect()}
+    assert got == dict(want)
+
+
+def test_unified_profiles_against_plain_python(spark, tagged):
+    data_dir, rows = tagged
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for row, _, _ in rows:
+        for one in (ids := brute.user_ids(row)):
+            low, high = sorted((find(ids[0]), find(one)))
+            parent[high] = low
+    profiles = defaultdict(Counter)
+    for row, tags, _ in rows:
+        if ids := brute.user_ids(row):
+            profiles[find(ids[0])].update(tags)
+            profiles[find(ids[0])].update({i: 0 for i in ids})
+    text = {person: ",".join(f"{t},{n}" for t, n in sorted(tags.items())) for person, tags in profiles.items()}
+    assert {r.component: r.tags for r in identity_jobs.unified_profile_export(spark, data_dir).collect()} == text

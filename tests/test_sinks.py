@@ -6,9 +6,13 @@ import glob
 
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import lookup_join
 from adlens.operators.profiles import upsert_daily_profiles
-from adlens.plans import dictionary, exports
-from adlens.sinks.keyed import read_keyed_table, upsert_keyed_table
+from adlens.operators.reports import region_funnel_report
+from adlens.plans import dictionary, exports, ingest
+from adlens.sinks.keyed import bucket_count, read_keyed_table, upsert_keyed_table
+from adlens.sources.ad_log import read_ad_log, write_load
+from compare import spark_rows
 
 PROFILE = "user_id string, tags array<struct<tag:string,weight:bigint>>"
 
@@ -35,6 +39,54 @@ def test_keyed_upsert_buckets(spark, tmp_path):
     assert got == {"a": "9", "b": "2", "c": "3"}
 
 
+def test_more_buckets_leave_one_row_per_key(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "k int, v int"
+    want = {}
+    for turn, (first, last, settings) in enumerate(
+        [(0, 40, {}), (30, 90, {"rows_per_bucket": 20}), (0, 10, {"buckets": 16}), (85, 95, {"buckets": 2}), (0, 0, {})]
+    ):
+        new = {k: turn for k in range(first, last)}
+        upsert_keyed_table(spark, spark.createDataFrame(list(new.items()), schema), path, ["k"], **settings)
+        want |= new
+        rows = read_keyed_table(spark, path, schema).collect()
+        assert sorted((r.k, r.v) for r in rows) == sorted(want.items())
+        assert bucket_count(spark, path) == [1, 8, 16, 16, 16][turn]
+
+
+def test_lookup_of_a_frequent_key_is_spread(spark):
+    # made-up log: two thirds of the rows share one id, some have none
+    rows = spark.range(30_000).selectExpr(
+        "id", "CASE WHEN id % 3 < 2 THEN 'hot' WHEN id % 100 = 2 THEN NULL ELSE concat('a', id) END AS appid"
+    )
+    side = rows.filter("appid IS NOT NULL AND id % 7 > 0").select("appid").distinct().selectExpr("appid", "concat('name of ', appid) AS name")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = lookup_join(rows, side, "appid", max_bytes=0)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        got = {r.id: (r.appid, r.name) for r in joined.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(t["count"] for t in tasks) < 30_000 / 4
+    assert got == {r.id: (r.appid, r.name) for r in rows.join(side, "appid", "left").collect()} and len(got) == 30_000
+
+
+def test_nightly_batch_can_be_repeated(spark, odd, tmp_path):
+    log_path, out = str(tmp_path / "log"), str(tmp_path / "out")
+    stored = spark.read.parquet(f"{odd}/bid_log.parquet")
+    write_load(stored, log_path, "stored")
+    lines = ingest.log_ingest_job(spark, odd)
+    both = stored.unionByName(lines)
+    for _ in range(2):
+        report = ingest.nightly_batch(spark, odd, log_path, day="20260307", out_dir=out)
+        assert read_ad_log(spark, log_path).count() == both.count()
+        assert spark_rows(report) == spark_rows(region_funnel_report(both))
+    days = spark.read.parquet(f"{out}/user_tag_days")
+    assert days.count() == days.select("user_id", "day").distinct().count()
+
+
 def test_app_dict_publish_twice(spark, sf001, tmp_path):
     path = str(tmp_path / "published")
     first = {r.appid: r.name for r in dictionary.app_dict_publish(spark, sf001, path).collect()}
@@ -75,8 +127,6 @@ def test_profile_table_partition_values_stay_text(spark, tmp_path):
 
 
 def test_parquet_sink_round_trip(spark, sf001, tmp_path):
-    from adlens.plans import ingest
-
     path = str(tmp_path / "log")
     back = ingest.parquet_sink(spark, sf001, path)
     direct = ingest.log_ingest_job(spark, sf001)
