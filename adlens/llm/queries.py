@@ -14,6 +14,7 @@ from adlens.llm.importance_resampling import resample
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.line_dedup import repeated_lines
 from adlens.llm.minhash import near_duplicates
+from adlens.llm.packing import pack, token_pieces
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sentencepiece_codec import encode_texts
 from adlens.llm.sparse_suffixes import repeated_text
@@ -138,3 +139,11 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of documents that nearly repeat an earlier line."""
     found = repeated_lines(read_table(spark, data_dir, "documents"), "doc_id", "text")
     return found.select(F.col("id").alias("doc_id"), "line")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as tokens, packed into sequences of 2048; a checksum stands for the ids."""
+    spec = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), "doc_id", "text", spec)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(pieces, "length", ["id", "piece"]).withColumnRenamed("id", "doc_id")
