@@ -11,6 +11,7 @@ then take the places planned for it in the order of their ranks.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -57,7 +58,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
                     known.clear()
                 unseen = list(set().union(*words).difference(known))
                 for word, found in zip(unseen, encode(unseen, add_special_tokens=False)):
-                    known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+                    known[word] = array("I", found.ids).tobytes()
                 owners, pieces, starts, ids = [], [], [], []
                 for owner, own in enumerate(words):
                     tokens = b"".join(map(known.__getitem__, own)) + end
