@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import reports as R
 from adlens.plans.profiles import DEFAULT_DAY, daily_profile_job
 from adlens.plans.tagging import app_dictionary
-from adlens.session import new_work_path, read_table
+from adlens.session import new_work_path, read_table, shared_root
 from adlens.sinks.files import write_parquet
 from adlens.sources.ad_log import (
     AD_LOG_SCHEMA,
     feed_quality,
     incomplete_lines,
+    latest_requests,
     parse_ad_log_lines,
     read_ad_log,
     write_load,
@@ -44,6 +46,21 @@ def feed_quality_job(spark: SparkSession, data_dir: str, quarantine_path: str |
     return feed_quality(lines)
 
 
+def log_compaction_job(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite the log with each request once, in a folder for the day it was made; list what was kept.
+
+    The compacted log is a new table at ``path`` with the columns of the log
+    and the partition ``request_day``.
+    """
+    shared_root(spark)
+    kept = latest_requests(read_table(spark, data_dir, "bid_log")).checkpoint()
+    days = kept.drop("copies").withColumn("request_day", F.substring("requestdate", 1, 10))
+    # A large day is spread over several tasks, and a task writes few days.
+    days = days.repartitionByRange("request_day", "sessionid")
+    write_parquet(days, path or new_work_path(spark, "compacted-log"), ["request_day"])
+    return kept.select("sessionid", "requestdate", "callbackdate", "copies")
+
+
 def nightly_batch(
     spark: SparkSession,
     data_dir: str,

@@ -133,6 +133,19 @@ def write_load(rows: DataFrame, log_path: str, load: str) -> None:
     rows.write.mode("overwrite").parquet(f"{log_path}/load={load}")
 
 
+def latest_requests(log: DataFrame) -> DataFrame:
+    """Each request once, as its latest callback left it, with ``copies``, the number of rows it stands for.
+
+    Of the rows with one ``sessionid`` the one with the greatest
+    ``callbackdate`` stays, then the greatest ``requestdate``.  Rows without a
+    session id can't be told apart by it and all stay.
+    """
+    named = F.coalesce(F.col("sessionid") != "", F.lit(False))
+    newest = F.max_by(F.struct(*log.columns), F.struct("callbackdate", "requestdate")).alias("_row")
+    kept = log.filter(named).groupBy(F.col("sessionid").alias("_id")).agg(newest, F.count(F.lit(1)).alias("copies"))
+    return kept.select("_row.*", "copies").unionByName(log.filter(~named).withColumn("copies", F.lit(1).cast("long")))
+
+
 # Reference SQL (DuckDB) for the raw-line ingest, over a view named bid_log_lines.
 def _ingest_sql() -> str:
     from adlens.functions.text import lenient_double_sql
@@ -174,3 +187,11 @@ def _feed_quality_sql() -> str:
 
 
 FEED_QUALITY_SQL = _feed_quality_sql()
+
+# Over a view named bid_log.
+LATEST_REQUESTS_SQL = """
+SELECT sessionid, requestdate, callbackdate, copies FROM (
+  SELECT *, row_number() OVER (w ORDER BY callbackdate DESC, requestdate DESC) AS place, count(*) OVER w AS copies
+  FROM bid_log WHERE sessionid <> '' WINDOW w AS (PARTITION BY sessionid)) WHERE place = 1
+UNION ALL SELECT sessionid, requestdate, callbackdate, 1 FROM bid_log WHERE sessionid = ''
+"""
