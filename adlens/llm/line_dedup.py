@@ -30,6 +30,8 @@ FREQUENT = 1 / 500_000
 
 # Copies, length and place of a word are packed into one number; a line has fewer than 2**24 distinct words.
 _PACK = 1 << 24
+# Half of a word's hash is enough to find pairs: words that share it only add pairs to compare.
+_HALF = (1 << 32) - 1
 
 
 def _numbers(values: list[int]) -> Column:
@@ -39,14 +41,21 @@ def _numbers(values: list[int]) -> Column:
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder once and read by all their uses."""
-    path = new_work_path(rows.sparkSession, name)
+    spark, path = rows.sparkSession, new_work_path(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    # Spark removes shuffle files when it finds that nothing refers to them any more, which may be much later.
+    spark._jvm.System.gc()
+    return spark.read.parquet(path)
 
 
-def _word_levels(lines: DataFrame) -> Column:
+def _word_counts(lines: DataFrame) -> DataFrame:
+    """Number of lines that have a word with the same half hash."""
+    halves = lines.select(F.explode("words").alias("word")).select(F.col("word").bitwiseAND(_HALF).alias("word"))
+    return _stored(halves.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+
+
+def _word_levels(counts: DataFrame) -> Column:
     """Constant table of word frequency levels."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
     least = max(2.0, FREQUENT * (counts.agg(F.sum("n")).first()[0] or 0))
     slot = F.pmod("word", F.lit(LEVEL_SLOTS))
     level = F.least(F.floor(F.log2(F.col("n") / least)) + 1, F.lit(15))
@@ -64,19 +73,19 @@ def _word_levels(lines: DataFrame) -> Column:
 
 
 def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The rarest words of each line, one row each, with their place in the order.
-
-    Half of a word's hash is enough here: words that share it only add pairs to compare.
-    """
+    """The rarest words of each line, one row each, with their place in the order; without those that no other line has."""
+    counts = _word_counts(lines)
     slot = f"pmod(w, {LEVEL_SLOTS})"
     level = f"(shiftrightunsigned(element_at(levels, cast({slot} div 16 as int) + 1), cast(4 * ({slot} % 16) as int)) & 15)"
     ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (w & 4294967295)))")
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
     length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
-    levelled = lines.select("key", "copies", "n", "bits", "words", _word_levels(lines).alias("levels"))
+    levelled = lines.select("key", "copies", "n", "bits", "words", _word_levels(counts).alias("levels"))
     rows = levelled.select("key", "copies", "n", "bits", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
     packed = F.expr(f"(least(copies, 32767L) * {_PACK} + n) * {_PACK} + at")
-    return _stored(rows.select("word", "key", "bits", packed.alias("packed")), "line-prefixes")
+    rows = rows.select("word", "key", "bits", packed.alias("packed"))
+    shared = counts.filter("n > 1").select(F.col("word").alias("half")).hint("shuffle_hash")
+    return _stored(rows.join(shared, F.col("word").bitwiseAND(_HALF) == F.col("half"), "left_semi"), "line-prefixes")
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -167,13 +176,19 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 80) -> DataFrame:
-    """``docs`` with the lines found by :func:`repeated_lines` taken out of its text."""
-    found = (
-        repeated_lines(docs, id_col, text_col, percent)
-        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_text_key"))
-        .agg(F.collect_list("line").alias("_gone"))
+    """``docs`` with the lines found by :func:`repeated_lines` taken out of its text.
+
+    A null or empty text stays as it is, and so do lines without words.  Rows
+    that repeat both id and text lose the same lines.
+    """
+    found = repeated_lines(docs, id_col, text_col, percent).groupBy("id", "text_key").agg(F.collect_list("line").alias("gone"))
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key"),
+        F.split(text_col, "\n").alias("lines"),
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_text_key"))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, at: ~F.array_contains("_gone", at)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept)
-    return docs.join(found, same, "left").withColumn(text_col, text).select(*docs.columns)
+    joined = rows.join(found, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left")
+    # The lines that stay are found by a set, so that very long texts take no more time a line than others.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    kept = F.array_join(F.transform(stay, lambda at: F.get("lines", at)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("row")[text_col]).otherwise(kept)
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

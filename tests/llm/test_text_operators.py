@@ -116,6 +116,16 @@ def test_repeated_lines(docs, rows):
         assert left[i] == kept
 
 
+def test_clashing_columns_and_very_long_texts(spark):
+    long = "\n".join(f"line {n % 15_000} of a long text number {n % 15_000}" for n in range(30_000))
+    names = ["id", "text_key", "gone", "lines", "row", "_id"]
+    rows = [(1, long, *names), (2, None, *names), (3, "", *names), (4, "line 7 of a long text number 7\n\nown words", *names)]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    got = {r.doc_id: r for r in remove_repeated_lines(frame, "doc_id", "text", percent=100).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "\n".join(long.split("\n")[:15_000]), 2: None, 3: "", 4: "\nown words"}
+    assert all(tuple(r)[2:] == tuple(names) for r in got.values())
+
+
 def test_lines_of_different_words_stay(spark):
     # Made up: the two numbers have the same 32-bit hash.
     frame = spark.createDataFrame([(1, "10107603"), (2, "10146540"), (3, "10107603")], "doc_id long, text string")
