@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import identity as I
+from adlens.operators import merges as M
 from adlens.operators import profiles as P
 from adlens.plans.geo import refreshed_area_cells
 from adlens.plans.tagging import app_dictionary, stop_word_list
-from adlens.session import read_table
+from adlens.session import new_work_path, read_table
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +58,14 @@ def unified_profile_export(spark: SparkSession, data_dir: str, cache_path: str |
     """Each merged profile rendered as ``tag,weight,...`` text."""
     profiles = unified_profile_job(spark, data_dir, cache_path)
     return P.profile_text(P.profile_arrays(profiles, "component"), "component")
+
+
+def identity_merge_job(spark: SparkSession, data_dir: str, persons_path: str | None = None) -> DataFrame:
+    """Person names that ended because two persons turned out to be one, with the day.
+
+    Every id with its person after the last day is saved at ``persons_path``
+    (a new table in the shared folder when not given), which must not exist.
+    """
+    found = M.grow_persons(spark, M.daily_links(_log(spark, data_dir)))
+    found.members.write.parquet(persons_path or new_work_path(spark, "persons"))
+    return found.merges
