@@ -94,13 +94,13 @@ def learned_quality_rules(docs: DataFrame, labels: DataFrame) -> decision_lists.
 
 
 def judged_documents(docs: DataFrame, learned: decision_lists.Learned) -> DataFrame:
-    """``docs`` with text statistics, ``base_failed`` and ``kept``.
+    """The columns of ``docs`` but its ``text``, with text statistics, ``base_failed`` and ``kept``.
 
     A text fails the fixed rules with fewer than 20 words, or if over 30 % of
     them lie in repeated windows; it is kept if it passes these and the
     learned rules.
     """
-    judged = decision_lists.apply_rules(docs.withColumn("_judged", F.col("text")), "_judged", learned)
+    judged = decision_lists.apply_rules(docs, "text", learned)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("failed").isNull())
 

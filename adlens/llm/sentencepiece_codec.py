@@ -115,9 +115,9 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
         by_word, tokenizer, reference = _load(model)
         encoded: dict[str, list[int]] = {}
         for batch in batches:
-            for a, b in chunks(batch.column("_text"), 1 << 20):
+            for a, b in chunks(batch.column(text_col), 1 << 20):
                 part = batch.slice(a, b - a)
-                given = part.column("_text").to_pylist()
+                given = part.column(text_col).to_pylist()
                 texts = [t or "" for t in given]
                 parts = [_parts(t, by_word) for t in texts]
                 if len(encoded) > REMEMBERED_WORDS:
@@ -134,7 +134,7 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*rest, *new])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest] + [f"{c} {t}" for c, t in new.items()]
-    return docs.select(*rest, F.col(text_col).alias("_text")).mapInArrow(encode, ", ".join(fields))
+    return docs.select(*rest, text_col).mapInArrow(encode, ", ".join(fields))
 
 
 def decode_ids(tokens: DataFrame, ids_col: str, model: bytes) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from adlens.llm.words import (
     NOT_ALPHANUMERIC, WHITE_SPACE, chunks, covered, fingerprints, split_words, text_buffers, text_index, windows,
@@ -92,11 +92,11 @@ def text_counts(docs: DataFrame, text_col: str, listed_words: Sequence[str] = ()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in chunks(batch.column("_text")):
+            for a, b in chunks(batch.column(text_col)):
                 part = batch.slice(a, b - a)
-                counts = count_texts(part.column("_text"), listed)
+                counts = count_texts(part.column(text_col), listed)
                 columns = [*part.columns[:-1], *(pa.array(counts[c], pa.int64()) for c in COUNTS)]
                 yield pa.RecordBatch.from_arrays(columns, [*rest, *COUNTS])
 
-    fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest] + [f"{c} long" for c in COUNTS]
-    return docs.select(*rest, F.col(text_col).alias("_text")).mapInArrow(count, ", ".join(fields))
+    schema = StructType([docs.schema[c] for c in rest] + [StructField(c, LongType()) for c in COUNTS])
+    return docs.select(*rest, text_col).mapInArrow(count, schema)
