@@ -6,7 +6,7 @@ and read again.  All but the last return the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import queries
@@ -17,30 +17,61 @@ from adlens.llm.sentencepiece_codec import encode_texts
 from adlens.session import new_work_path, read_table
 
 
+def _row_id() -> Column:
+    """Names a document by its id and text, so that texts which share an id are told apart."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+
+
+def _chosen(docs: DataFrame, row_ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose :func:`_row_id` is in the column ``id`` of ``row_ids`` (``left_semi``) or isn't (``left_anti``)."""
+    key = F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_key"))
+    return docs.join(row_ids, key == row_ids["id"], how)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that fail the fixed quality rules or those learned from the folder's labels."""
+    """Drop documents that fail the fixed quality rules or those learned from the folder's labels.
+
+    Null and empty texts have no words, so they fail.
+    """
     learned = queries.learned_quality_rules(docs, read_table(spark, data_dir, "labels"))
-    return queries.judged_documents(docs, learned).filter("kept").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return queries.judged_documents(rows, learned).filter("kept").select("document.*")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take out lines that nearly repeat an earlier one, and documents that lose all their text by that."""
-    had_text = docs.withColumn("_had_text", F.coalesce(F.length("text") > 0, F.lit(False)))
-    left = remove_repeated_lines(had_text, "doc_id", "text").filter(~F.col("_had_text") | F.col("text").rlike(r"\S"))
+    """Take out lines that nearly repeat an earlier one, and documents that lose all their text by that.
+
+    Documents whose text was null or empty before stay.
+    """
+    had_text = "had_text"
+    while had_text in docs.columns:
+        had_text += "_"
+    marked = docs.withColumn(had_text, F.coalesce(F.length("text") > 0, F.lit(False)))
+    left = remove_repeated_lines(marked, "doc_id", "text").filter(~F.col(had_text) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 5-word shingles overlap by 80 % or more."""
-    groups = near_duplicates(docs, "doc_id", "text", percent=80)
-    return docs.join(groups.filter("id != component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group whose 5-word shingles overlap by 80 % or more.
+
+    Rows that repeat both id and text are one document.  Null and empty texts
+    are like no other.
+    """
+    groups = near_duplicates(docs.select(_row_id().alias("id"), "text"), "id", "text", percent=80)
+    copied = groups.groupBy("id").agg(F.any_value("component").alias("component"), F.count("*").alias("copies"))
+    copied = copied.filter("copies > 1 OR id != component").checkpoint()
+    kept = _chosen(docs, copied.select("id"), "left_anti")
+    repeated = copied.filter("id = component").select("id")
+    if not repeated.isEmpty():
+        kept = kept.union(_chosen(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
-    found = benchmark_overlap(docs, "doc_id", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text")
-    hit = found.filter(F.size("hits") > 0).select(F.col("id").alias("doc_id"))
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(_row_id().alias("id"), "text")
+    found = benchmark_overlap(rows, "id", "text", read_table(spark, data_dir, "benchmark"), "item_id", "text")
+    return _chosen(docs, found.filter(F.size("hits") > 0).select("id"), "left_anti")
 
 
 def encoding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
