@@ -24,8 +24,6 @@ from adlens.session import shared_root
 BUCKET_BITS = 18
 # The target model is fitted on at most so many texts, chosen by a hash of their id.
 MAX_TARGET = 10_000
-# A long text gives no more evidence than so many n-grams, and a short one no less.
-EVIDENCE = 500
 
 _NOT_PUNCTUATION = bytes(b for b in range(256) if b > 127 or chr(b).isalnum() or b <= 32 or b == 127)
 
@@ -66,7 +64,7 @@ def _weigh(ratios: np.ndarray):
                 part = batch.slice(a, b - a)
                 owner, bucket = hashed_ngrams(part.column("text"))
                 n = np.bincount(owner, minlength=b - a)
-                weight = EVIDENCE * np.bincount(owner, ratios[bucket], b - a) / np.maximum(n, 1)
+                weight = np.bincount(owner, ratios[bucket], b - a)
                 weight[n == 0] = -np.inf
                 yield pa.record_batch({"id": part.column("id"), "noise": part.column("noise"), "log_weight": weight})
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.decision_lists import apply_rules, failed_rule, learn, learn_rules
 from adlens.llm.decontamination import benchmark_overlap
-from adlens.llm.importance_resampling import kth_largest, resample
+from adlens.llm.importance_resampling import BUCKET_BITS, kth_largest, resample
 from adlens.llm.interpolated_lm import score_texts
 from adlens.llm.line_dedup import remove_repeated_lines, repeated_lines
 from adlens.llm.minhash import near_duplicates
@@ -201,6 +201,22 @@ def test_resampling(spark, docs):
     assert drawn.filter("id < 3").count() == 0  # nothing to weigh
 
 
+def test_weight_is_the_ratio_of_both_models(spark):
+    # Made up: words alone, so that n-grams are words and pairs of neighbours; 1 and 2 are good.
+    texts = {1: "a b a", 2: "b", 3: "c c b", 4: "a b a b a b"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    grams = {i: [*t.split(), *zip(t.split(), t.split()[1:])] for i, t in texts.items()}
+    raw, good = Counter(g for x in grams.values() for g in x), Counter(grams[1] + grams[2])
+    buckets = 1 << BUCKET_BITS
+
+    def share(counts, gram):
+        return (counts[gram] + 1) / (counts.total() + buckets)
+
+    drawn = resample(frame, "doc_id", "text", frame.select("doc_id").filter("doc_id < 3"), 1.0)
+    want = {i: sum(np.log(share(good, g) / share(raw, g)) for g in x) for i, x in grams.items()}
+    assert {r.id: r.log_weight for r in drawn.collect()} == pytest.approx(want)
+
+
 def test_url_rules(spark):
     urls = [None, "x", "http://A.NET", "http://A.NET/b?c", "a://x.example.net/en/q#f", "http://spam.org/", "s://planet/x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page long, url string")
