@@ -8,8 +8,11 @@ line, in which every word flips one bit: two lines differ in at least as many
 words as their bitmaps do in bits.
 
 A common line has many variants that share their prefix.  Each line is first
-compared with two lines of each shared word, one of them the most copied.
-Only lines that are still kept are then joined with all others.
+compared with two lines of each word that many lines share, one of them the
+most copied.  Only lines that are still kept are then joined with all others.
+
+Only prefixes are stored and shuffled.  The words of the few lines that pass
+all this are read from the documents again.
 
 Everything here is built-in DataFrame functions.
 """
@@ -19,17 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import new_work_path, shared_root
-
-# Frequencies of words are kept as 4-bit levels in a table of fixed size, 16 levels to a number.
-# A word takes the level of its slot, the highest of the words that share it.
-LEVEL_SLOTS = 1 << 17
-# A word is frequent from this share of all words on; each level doubles it.
-FREQUENT = 1 / 500_000
+from adlens.session import drop_work_path, new_work_path, shared_root
 
-
-# Copies, length and place of a word are packed into one number; a line has fewer than 2**24 distinct words.
-_PACK = 1 << 24
+# Frequencies of words are kept as levels in a table of fixed size.  A word takes the level of its slot:
+# 0 up to an equal share of all words, and one more for each doubling.
+LEVEL_SLOTS = 1 << 18
+# Words in the prefixes of more lines than this have two of these lines compared with all others first.
+MANY_LINES = 16
+# A line's copies, up to 2047, and this part of its key are packed into one number.
+_KEY_PART = (1 << 52) - 1
 
 
 def _numbers(values: list[int]) -> Column:
@@ -44,54 +45,71 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _word_levels(lines: DataFrame) -> Column:
-    """Constant table of word frequency levels."""
-    counts = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).checkpoint()
-    least = max(2.0, FREQUENT * (counts.agg(F.sum("n")).first()[0] or 0))
-    slot = F.pmod("word", F.lit(LEVEL_SLOTS))
-    level = F.least(F.floor(F.log2(F.col("n") / least)) + 1, F.lit(15))
-    packed = (
-        counts.filter(F.col("n") >= least)
-        .groupBy(slot.alias("slot"))
-        .agg(F.max(level).alias("level"))
-        .groupBy(F.floor(F.col("slot") / 16).alias("at"))
-        .agg(F.sum(F.expr("shiftleft(level, cast(4 * (slot % 16) as int))")).alias("levels"))
-    )
-    table = [0] * (LEVEL_SLOTS // 16)
-    for row in packed.collect():  # at most one row for each entry of the table
-        table[row["at"]] = row["levels"]
+def _plain(text: Column) -> Column:
+    """``text`` in lower case, with a space for each white space but line ends."""
+    text = F.lower(text)
+    for mark in "\t\v\f\r":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return text
+
+
+def _words(line: Column) -> Column:
+    """Distinct words of a plain line, as 64-bit hashes: with 32 bits, thousands of pairs among ten million words would be alike."""
+    # Java splits at a plain character much faster than at a pattern; neighbouring spaces leave empty words.
+    hashes = F.transform(F.split(line, " "), lambda w: F.xxhash64(w))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
+def _word_levels(docs: DataFrame, text_col: str) -> Column:
+    """Constant table of word frequency levels, shifted to stand before half of a word's hash."""
+    words = docs.select(F.explode(F.split(F.replace(_plain(F.col(text_col)), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    slot = F.xxhash64("word").bitwiseAND(LEVEL_SLOTS - 1).cast("int")
+    counts = _stored(words.filter("word != ''").groupBy(slot.alias("slot")).agg(F.count("*").alias("n")), "word-counts")
+    least = max(2.0, (counts.agg(F.sum("n")).first()[0] or 0) / LEVEL_SLOTS)
+    frequent = counts.filter(F.col("n") >= least).select("slot", (F.floor(F.log2(F.col("n") / least)) + 1).alias("level"))
+    table = [0] * LEVEL_SLOTS
+    for row in frequent.collect():  # at most one row for each slot
+        table[row["slot"]] = row["level"] << 32
     return _numbers(table)
 
 
-def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The rarest words of each line, one row each, with their place in the order.
+def _distinct_lines(lines: DataFrame, levels: Column, percent: int) -> DataFrame:
+    """Each distinct line once: its first place, copies, number of words, bitmap, and prefix of its rarest words.
 
-    Half of a word's hash is enough here: words that share it only add pairs to compare.
+    Half of a word's hash is enough in the prefix: words that share it only add pairs to compare.
     """
-    slot = f"pmod(w, {LEVEL_SLOTS})"
-    level = f"(shiftrightunsigned(element_at(levels, cast({slot} div 16 as int) + 1), cast(4 * ({slot} % 16) as int)) & 15)"
-    ranked = F.expr(f"sort_array(transform(words, w -> {level} * 4294967296 + (w & 4294967295)))")
+    ranked = f"sort_array(transform(words, w -> get(levels, cast(w & {LEVEL_SLOTS - 1} as int)) | (w & 4294967295)))"
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
-    length = F.expr(f"cast(n - ceil(n * {percent} / 100) + 1 as int)")
-    levelled = lines.select("key", "copies", "n", "bits", "words", _word_levels(lines).alias("levels"))
-    rows = levelled.select("key", "copies", "n", "bits", F.posexplode(F.slice(ranked, 1, length)).alias("at", "word"))
-    packed = F.expr(f"(least(copies, 32767L) * {_PACK} + n) * {_PACK} + at")
-    return _stored(rows.select("word", "key", "bits", packed.alias("packed")), "line-prefixes")
+    length = f"cast(n - ceil(n * {percent} / 100) + 1 as int)"
+    prefix = f"transform(slice({ranked}, 1, {length}), w -> cast((w & 4294967295) - 2147483648 as int))"
+    bits = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))"
+    sets = lines.select("key", "place", _words(F.col("text")).alias("words"), levels.alias("levels")).withColumn("n", F.size("words"))
+    sets = sets.select("key", "place", F.struct("n", F.expr(bits).alias("bits"), F.expr(prefix).alias("prefix")).alias("set"))
+    found = sets.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("set").alias("set"))
+    return _stored(found.select("key", "place", "copies", "set.*"), "distinct-lines")
+
+
+def _by_word(distinct: DataFrame) -> DataFrame:
+    """A row for each word of each line's prefix, with its place there."""
+    return distinct.select("key", "n", "bits", F.posexplode("prefix").alias("at", "word"))
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Key of the later line of each of the ``pairs`` (a, b) whose word sets are similar enough."""
-    # Stored, so that Spark knows their size: few pairs go to the sets, not all sets to the pairs.
-    pairs = _stored(pairs, "line-pairs")
-    sets = lines.select("key", "place", "words")
-    both = (
-        pairs.join(sets.toDF("a", "a_place", "a_words"), "a")
-        .join(sets.toDF("b", "b_place", "b_words"), "b")
-        .withColumn("shared", F.size(F.array_intersect("a_words", "b_words")))
-    )
-    union = F.size("a_words") + F.size("b_words") - F.col("shared")
+    # Stored, so that Spark knows their size: few keys go to the lines, not all lines to the keys.
+    pairs = _stored(pairs.distinct(), "line-pairs")
+    asked = _stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "asked-lines")
+    texts = lines.join(asked, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
+    path = new_work_path(lines.sparkSession, "line-words")
+    texts.select("key", "place", _words(F.col("text")).alias("words")).write.parquet(path)
+    sets = lines.sparkSession.read.parquet(path)
+    both = pairs.join(sets.toDF("a", "a_place", "a_words"), "a").join(sets.toDF("b", "b_place", "b_words"), "b")
+    # The same as shared >= percent of the union.
+    similar = F.size(F.array_intersect("a_words", "b_words")) * (100 + percent) >= (F.size("a_words") + F.size("b_words")) * percent
     later = F.when(F.col("a_place") > F.col("b_place"), F.col("a")).otherwise(F.col("b"))
-    return both.filter(100 * F.col("shared") >= percent * union).select(later.alias("key")).distinct()
+    found = _stored(both.filter(similar).select(later.alias("key")).distinct(), "repeated-lines")
+    drop_work_path(lines.sparkSession, path)
+    return found
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 80) -> DataFrame:
@@ -105,63 +123,48 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     one.
     """
     shared_root(docs.sparkSession)
-    lines = docs.select(
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_key"),
-        F.posexplode(F.split(text_col, "\n")).alias("line", "text"),
-    ).filter(F.col("text").rlike(r"[^ \t\x0B\f\r]"))
-    place = F.struct("id", "text_key", "line")
-    spaced = F.lower("text")
-    for mark in "\t\v\f\r":
-        spaced = F.replace(spaced, F.lit(mark), F.lit(" "))
-    # Java splits at a plain character much faster than at a pattern; neighbouring spaces leave empty words.
-    # Sets are compared by 64-bit hashes: with 32 bits, thousands of pairs among ten million words would be alike.
-    hashes = F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w))
-    words = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-    distinct = _stored(
-        lines.groupBy(F.xxhash64("text").alias("key"))
-        .agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.any_value("text").alias("text"))
-        .select("key", "place", "copies", words.alias("words"))
-        .withColumn("n", F.size("words"))
-        .withColumn("bits", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")),
-        "distinct-lines",
+    # In two steps, so that a line's row doesn't carry the whole text.
+    # The outer form spares a check for empty arrays, for which Spark would split each text again.
+    split = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.split(_plain(F.col(text_col)), "\n").alias("lines")
+    )
+    lines = split.select("id", "text_key", F.posexplode_outer("lines").alias("line", "text"))
+    lines = lines.filter(F.trim("text") != "").select(F.xxhash64("text").alias("key"), F.struct("id", "text_key", "line").alias("place"), "text")
+    distinct = _distinct_lines(lines, _word_levels(docs, text_col), percent)
+
+    # The lengths and bitmaps of two lines must allow them to be similar.
+    alike = (
+        f"least(l.n, r.n) * 100 >= {percent} * greatest(l.n, r.n)"
+        f" AND bit_count(l.bits ^ r.bits) * {100 + percent} <= {100 - percent} * (l.n + r.n)"
     )
-    prefixes = _prefixes(distinct, percent)
-    n, at = (F.expr(e) for e in (f"packed div {_PACK} % {_PACK}", f"packed % {_PACK}"))
-    line = F.struct("key", n.alias("n"), "bits")
-    common = (
-        prefixes.groupBy("word")
-        .agg(
-            F.count("*").alias("lines"),
-            F.max_by(line, F.struct("packed", "key")).alias("copied"),
-            F.min(line).alias("any"),
-        )
-        .filter("lines > 1")
-        .drop("lines")
+    # At the first word they share, both must have enough words left.
+    enough = f"least(l.n - l.at, r.n - r.at) * {100 + percent} >= {percent} * (l.n + r.n)"
+    pair = F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")
+
+    hub = F.expr(f"least(copies, 2047L) * {_KEY_PART + 1} + (key & {_KEY_PART})")
+    often = (
+        distinct.select(hub.alias("hub"), F.explode("prefix").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("lines"), F.max("hub").alias("copied"), F.min("hub").alias("any"))
+        .filter(F.col("lines") > MANY_LINES)
+        .select("word", F.explode(F.array("copied", "any")).alias("hub"))
     )
-    shared = prefixes.join(common, "word")
-
-    def paired(rows: DataFrame) -> DataFrame:
-        """Pairs of lines whose lengths and bitmaps allow them to be similar, once each."""
-        lengths = f"key != other.key AND least(n, other.n) * 100 >= {percent} * greatest(n, other.n)"
-        differ = f"bit_count(bits ^ other.bits) * {100 + percent} <= {100 - percent} * (n + other.n)"
-        return rows.filter(lengths).filter(differ).select(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b")).distinct()
-
-    hubs = paired(shared.select("key", "bits", n.alias("n"), F.explode(F.array("copied", "any")).alias("other")))
-    first_found = _stored(_later_of_similar(hubs, distinct, percent), "repeated-lines")
-
-    # At the first word they share, both lines must have enough words left.
-    left = shared.select("word", "key", "bits", n.alias("n"), at.alias("at")).join(first_found, "key", "left_anti")
-    right = prefixes.select("word", line.alias("other"), at.alias("other_at"))
-    enough = f"least(n - at, other.n - other_at) * {100 + percent} >= {percent} * (n + other.n)"
-    rest = paired(left.join(right, "word").filter(enough))
-    similar = first_found.union(_later_of_similar(rest, distinct, percent)).distinct().withColumn("similar", F.lit(True))
+    hubs = _stored(_stored(often, "frequent-words").join(distinct.select(hub.alias("hub"), "key", "n", "bits"), "hub").drop("hub"), "line-hubs")
+    first = _by_word(distinct).alias("l").join(hubs.alias("r"), F.expr(f"l.word = r.word AND l.key != r.key AND {alike}")).select(*pair)
+    first_found = _later_of_similar(first, lines, percent)
+
+    left = _by_word(distinct.join(first_found, "key", "left_anti"))
+    gone = _by_word(distinct.join(first_found, "key", "left_semi"))
+    same_word = f"l.word = r.word AND {alike} AND {enough}"
+    rest = left.alias("l").join(left.alias("r"), F.expr(f"{same_word} AND l.key < r.key")).select(*pair)
+    rest = rest.union(left.alias("l").join(gone.alias("r"), F.expr(same_word)).select(*pair))
+    similar = first_found.union(_later_of_similar(rest, lines, percent)).distinct().withColumn("similar", F.lit(True))
     firsts = distinct.select("key", F.col("place").alias("first")).join(similar, "key", "left")
     return (
-        lines.select("id", "text_key", "line", F.xxhash64("text").alias("key"))
+        lines.select("key", "place")
         .join(firsts, "key")
-        .filter(F.col("similar") | (place > F.col("first")))
-        .select("id", "text_key", "line")
+        .filter(F.col("similar") | (F.col("place") > F.col("first")))
+        .select("place.*")
         .distinct()
     )
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.llm.url_rules import Rule, judge_urls
+from adlens.session import shared_root
 
 
 def _texts() -> list[tuple[int | None, str | None, str]]:
@@ -133,6 +135,18 @@ def test_lines_of_different_words_stay(spark):
     assert [r["id"] for r in repeated_lines(frame, "doc_id", "text").collect()] == [3]
 
 
+def test_search_for_repeated_lines_stores_less_than_the_text(spark):
+    # Made up: lines of 40 random numbers, none like another.
+    texts = ["\n".join(" ".join(str(hash((i, k, w)) % 10**6) for w in range(40)) for k in range(10)) for i in range(500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tables = Path(shared_root(spark).removeprefix("file:"), "adlens-work")
+    before = set(tables.rglob("*.parquet"))
+    assert repeated_lines(frame, "doc_id", "text").count() == 0
+    stored = {p for p in tables.rglob("*.parquet") if p not in before}
+    lines = [p for p in stored if p.is_file() and p.parent.name.startswith(("distinct-lines", "line-"))]
+    assert 0 < sum(p.stat().st_size for p in lines) < sum(map(len, texts)) / 2
+
+
 def test_benchmark_overlap(spark, docs, rows):
     items = [(1, rows[20][1]), (1, rows[20][1]), (2, "B, c"), (3, None), (4, ""), (None, "one")]
     frame = spark.createDataFrame(items, "item long, text string")
