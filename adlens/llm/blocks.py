@@ -35,13 +35,13 @@ class Blocks(NamedTuple):
     ranges: int
 
 
-def in_blocks(docs: DataFrame, text: str) -> Blocks:
-    """Deal documents into blocks of about ``BLOCK_BYTES`` of the column ``text``.
+def in_blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
+    """Deal documents into blocks of about ``block_bytes`` of the column ``text``.
 
     A document longer than that lies in one block whole.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(size // BLOCK_BYTES + 1))
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(size // block_bytes + 1))
     return Blocks(docs.withColumn("block", block), size // RANGE_BYTES + 1)
 
 
@@ -55,26 +55,44 @@ def requests(block: int, keys: np.ndarray, times: list[np.ndarray], ranges: int)
         {
             "block": pa.array(np.full(len(used), block), pa.int64()),
             "range": pa.array(used, pa.int64()),
-            "keys": pa.array([keys[bounds[r] : bounds[r + 1]].tobytes() for r in used], pa.binary()),
+            "keys": pa.array([pack_keys(keys[bounds[r] : bounds[r + 1]]) for r in used], pa.binary()),
             "times": pa.array([pack(numbers[:, bounds[r] : bounds[r + 1]]) for r in used], pa.binary()),
         }
     )
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted fingerprints as the first one and the steps between them, after one byte that tells the steps' width."""
+    steps = np.diff(keys)
+    width = max(1, -(-int(steps.max()).bit_length() // 8)) if len(steps) else 1
+    return bytes([width]) + keys[:1].tobytes() + steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    """Fingerprints from :func:`pack_keys`."""
+    steps = np.frombuffer(data, np.uint8, offset=9).reshape(-1, data[0])
+    keys = np.zeros((len(steps) + 1, 8), np.uint8)
+    keys[1:, : data[0]] = steps
+    keys[0] = np.frombuffer(data, np.uint8, 8, offset=1)
+    return np.cumsum(keys.view("<u8").ravel(), dtype=np.uint64)
+
+
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed, after one byte that tells their width."""
+    """Whole numbers, compressed, after one byte that tells their width; bytes of the same weight stand together."""
     width = next(w for w in (1, 2, 4, 8) if w == 8 or not numbers.size or numbers.max() < 1 << (8 * w - 1))
-    return bytes([width]) + zlib.compress(numbers.astype(f"<i{width}").tobytes(), 1)
+    weights = numbers.astype(f"<i{width}").reshape(-1, 1).view(np.uint8).T
+    return bytes([width]) + zlib.compress(weights.tobytes(), 1)
 
 
 def unpack(data: bytes, rows: int) -> np.ndarray:
     """Numbers from :func:`pack`, in ``rows`` rows."""
-    return np.frombuffer(zlib.decompress(data[1:]), f"<i{data[0]}").reshape(rows, -1)
+    weights = np.frombuffer(zlib.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.ascontiguousarray(weights.T).view(f"<i{data[0]}").reshape(rows, -1)
 
 
 def _sorted_totals(table: pa.Table, kinds: int):
     """Requests of one range: bounds of each, order of their keys, number of each key, its totals."""
-    keys = [np.frombuffer(k.as_buffer(), "<u8") for k in table["keys"]]
+    keys = [unpack_keys(k.as_py()) for k in table["keys"]]
     bounds = np.cumsum([0, *map(len, keys)])
     keys = np.concatenate(keys)
     order = np.argsort(keys)
@@ -111,7 +129,7 @@ def repeated(asked: DataFrame) -> DataFrame:
         bounds, which, sums = _sorted_totals(table, 1)
         often = sums[0] > 1
         answers = [
-            np.frombuffer(k.as_buffer(), "<u8")[often[which[a:b]]].tobytes()
+            unpack_keys(k.as_py())[often[which[a:b]]].tobytes()
             for k, a, b in zip(table["keys"], bounds, bounds[1:])
         ]
         return pa.table([table["block"], table["range"], pa.array(answers, pa.binary())], ["block", "range", "answer"])

@@ -14,6 +14,7 @@ how each document gets the counts of its own words and pairs.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,9 @@ from adlens.session import shared_root
 # Ends a text, and stands before its first word.
 END = np.uint64(1)
 
+# Larger blocks repeat more of their pairs, so they ask for fewer counts.
+BLOCK_BYTES = 10 << 20
+
 # Roles of documents: counted, deleted to learn the weights, only scored.
 COUNTED, DELETED, HELD_OUT = 0, 1, 2
 DELETED_SHARE = 10  # one in so many training documents
@@ -39,11 +43,23 @@ EM_ROUNDS = 60
 STEPS = 4
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as compressed UTF-8, null as empty: they take a third less room in a shuffle than in Spark's own compression."""
+    for batch in batches:
+        texts = [zlib.compress(t or b"", 1) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
+
+
+def _texts(table: pa.Table) -> pa.Array:
+    return pa.array([zlib.decompress(t.as_py()) for t in table["text"]], pa.large_binary()).view(pa.large_string())
+
+
 def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens, pairs with the token before, and first token of each text; every text ends with END."""
     tokens, lengths = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for a, b in chunks(table["text"]):
-        words = split_words(table["text"].slice(a, b - a), lower=True)
+    texts = _texts(table)
+    for a, b in chunks(texts):
+        words = split_words(texts.slice(a, b - a), lower=True)
         tokens.append(np.insert(words.prints, words.first[1:], END))
         lengths.append(np.diff(words.first) + 1)
     tokens = np.concatenate(tokens)
@@ -140,9 +156,9 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column) -
     deleted = F.pmod(F.xxhash64(id_col, text_col), F.lit(DELETED_SHARE)) == 0
     role = F.when(held_out, HELD_OUT).when(deleted, DELETED).otherwise(COUNTED)
     rows, ranges = blocks.in_blocks(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.alias("role")), "text"
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), role.alias("role")), "text", BLOCK_BYTES
     )
-    by_block = rows.groupBy("block")
+    by_block = rows.mapInArrow(_compressed, f"id {id_type}, text binary, role int, block long").groupBy("block")
     answers = blocks.totals(by_block.applyInArrow(lambda table: _ask(table, ranges), blocks.REQUEST), kinds=2)
     schema = f"id {id_type}, role int, tokens long, kinds double, trained binary, counted binary"
     counted = by_block.cogroup(answers.groupBy("block")).applyInArrow(_count, schema).checkpoint()

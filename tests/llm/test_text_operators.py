@@ -10,9 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from adlens.llm import blocks
 from adlens.llm.decision_lists import apply_rules, failed_rule, learn, learn_rules
 from adlens.llm.decontamination import benchmark_overlap
 from adlens.llm.importance_resampling import BUCKET_BITS, kth_largest, resample
@@ -168,6 +170,16 @@ def test_benchmark_overlap(spark, docs, rows):
         assert got[i] == (len(words), sorted(hits), sorted(found))
 
 
+def test_requests_for_counts_take_less_than_their_fingerprints():
+    keys = np.unique(np.random.default_rng(5).integers(0, 2**64, 1_000_000, np.uint64))
+    asked = blocks.requests(0, keys, [np.ones(len(keys), np.int64)], ranges=4)
+    assert sum(len(k.as_py()) for k in asked["keys"]) < 7 * len(keys)
+    again = blocks.requests(1, keys[::2], [np.ones(len(keys[::2]), np.int64)], ranges=4)
+    tables = [pa.concat_tables([asked.slice(r, 1), again.slice(r, 1)]) for r in range(4)]
+    totals = np.concatenate([blocks._sorted_totals(t, 1)[2][0] for t in tables])
+    assert (totals == 2 - np.arange(len(keys)) % 2).all()
+
+
 def test_language_model(docs, rows):
     got = score_texts(docs, "doc_id", "text", F.col("doc_id") % 5 == 1).toPandas().set_index("id")
     counts = Counter(w for i, t, _ in rows if i % 5 != 1 for w in [*_words((t or "").lower()), None])
