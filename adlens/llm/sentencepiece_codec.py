@@ -14,24 +14,25 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from adlens.llm.word_tokens import WordTokens
 from adlens.llm.words import chunks
 
 SPACE = "▁"
 # A word with the spaces before it, and with those at the end of the text.
 _WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
-
-# Each task remembers the encodings of so many words, then starts afresh.
-REMEMBERED_WORDS = 200_000
+_BYTE_PIECE = re.compile("<0x[0-9A-Fa-f]{2}>")
 
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _BYTE = 1, 2, 3, 4, 6
 
@@ -87,16 +88,37 @@ def build_tokenizer(model: ModelProto) -> Tokenizer:
 
 def _parts(text: str, by_word: bool) -> list[str]:
     """Parts to encode one by one; the prefix that each gets stands for the space it starts with."""
-    return [word[1:] for word in _WORD.findall(" " + text)] if by_word and text else [text]
+    if not by_word:
+        return [text]
+    if "  " in text or text.startswith(" ") or text.endswith(" "):
+        return [word[1:] for word in _WORD.findall(" " + text)]
+    return text.split(" ")  # the same, but much faster
+
+
+class _Decoder:
+    """Texts of token ids, put together from the bytes of the pieces."""
+
+    def __init__(self, tokenizer: Tokenizer, prefix: bool) -> None:
+        self._tokenizer, self._prefix = tokenizer, prefix
+        pieces = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+        self._bytes = [bytes([int(p[3:5], 16)]) if _BYTE_PIECE.fullmatch(p) else p.replace(SPACE, " ").encode() for p in pieces]
+
+    def __call__(self, ids: list[int]) -> str:
+        try:
+            text = b"".join(map(self._bytes.__getitem__, ids)).decode()
+        except (UnicodeDecodeError, IndexError):  # broken characters and unknown ids are left to the library
+            return self._tokenizer.decode(ids, skip_special_tokens=False)
+        return text[1:] if self._prefix and text.startswith(" ") else text
 
 
 @lru_cache(maxsize=1)
-def _load(data: bytes) -> tuple[bool, Tokenizer, SentencePieceProcessor]:
-    """Whether words can be encoded one by one, the tokenizer and the reference."""
+def _load(data: bytes) -> tuple[bool, Tokenizer, _Decoder, SentencePieceProcessor]:
+    """Whether words can be encoded one by one, the tokenizer, its decoder and the reference."""
     model = read_model(data)
     spec, tokenizer = model.normalizer_spec, build_tokenizer(model)
     plain = spec.add_dummy_prefix and not spec.remove_extra_whitespaces and not spec.precompiled_charsmap
-    return plain and tokenizer.pre_tokenizer is not None, tokenizer, SentencePieceProcessor(model_proto=data)
+    decoder = _Decoder(tokenizer, spec.add_dummy_prefix)
+    return plain and tokenizer.pre_tokenizer is not None, tokenizer, decoder, SentencePieceProcessor(model_proto=data)
 
 
 def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
@@ -112,25 +134,23 @@ def encode_texts(docs: DataFrame, text_col: str, model: bytes) -> DataFrame:
     rest = [c for c in docs.columns if c != text_col and c not in new]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_word, tokenizer, reference = _load(model)
-        encoded: dict[str, list[int]] = {}
+        by_word, tokenizer, decode, reference = _load(model)
+        encoder = WordTokens(tokenizer)
         for batch in batches:
-            for a, b in chunks(batch.column(text_col), 1 << 20):
+            for a, b in chunks(batch.column(text_col)):
                 part = batch.slice(a, b - a)
-                given = part.column(text_col).to_pylist()
-                texts = [t or "" for t in given]
-                parts = [_parts(t, by_word) for t in texts]
-                if len(encoded) > REMEMBERED_WORDS:
-                    encoded.clear()
-                unseen = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in encoded]
-                found = [e.ids for e in tokenizer.encode_batch_fast(unseen, add_special_tokens=False)]
-                encoded.update(zip(unseen, found))
-                ids = [list(chain.from_iterable(map(encoded.__getitem__, p))) for p in parts]
+                given = part.column(text_col)
+                filled = pc.fill_null(given, "")
+                texts = filled.to_pylist()
+                tokens, first = encoder.ids(pa.array([_parts(t, by_word) for t in texts], pa.list_(pa.string())))
+                all_ids = tokens.tolist()
+                ids = [all_ids[i:j] for i, j in pairwise(first.tolist())]
                 # Whole texts are compared, so that a fault in cutting or joining words shows too.
-                same = [x == y for x, y in zip(ids, reference.encode(texts))]
-                restored = [x == y for x, y in zip(texts, tokenizer.decode_batch(ids, skip_special_tokens=False))]
-                ids = [x if t is not None else None for x, t in zip(ids, given)]
-                columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())]
+                same = [x == y for x, y in zip(ids, reference.encode(texts, num_threads=1))]
+                restored = [x == decode(y) for x, y in zip(texts, ids)]
+                bounds = pa.array(first.astype(np.int32), mask=np.append(given.is_null().to_numpy(zero_copy_only=False), False))
+                lists = pa.ListArray.from_arrays(bounds, pa.array(tokens.astype(np.int32)))
+                columns = [lists, pa.array(same, pa.bool_()), pa.array(restored, pa.bool_())]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*rest, *new])
 
     fields = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest] + [f"{c} {t}" for c, t in new.items()]
@@ -142,8 +162,7 @@ def decode_ids(tokens: DataFrame, ids_col: str, model: bytes) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        _, tokenizer, _ = _load(model)
-        texts = tokenizer.decode_batch([[] if x is None else x.tolist() for x in ids], skip_special_tokens=False)
-        return pd.Series([None if x is None else t for x, t in zip(ids, texts)], dtype=object)
+        to_text = _load(model)[2]
+        return pd.Series([None if x is None else to_text(x.tolist()) for x in ids], dtype=object)
 
     return tokens.withColumn("text", decode(ids_col))
