@@ -11,30 +11,31 @@ then take the places planned for it in the order of their ranks.
 from __future__ import annotations
 
 import heapq
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adlens.llm.ranks import ranked
+from adlens.llm.word_tokens import WordTokens
 from adlens.llm.words import chunks
 
-# Each task remembers the encodings of so many words, then starts afresh.
-REMEMBERED_WORDS = 500_000
 ID_BYTES = 4
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(spec: str) -> Tokenizer:
+def _encoder(spec: str) -> WordTokens:
+    """Kept by the Python process, so that its next tasks know the words of those before."""
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    return WordTokens(tokenizer)
 
 
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int = 0, size: int = 2048) -> DataFrame:
@@ -46,33 +47,24 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, en
     little-endian unsigned 32-bit numbers, and ``start`` counts the document's
     tokens before the piece.
     """
-    end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known = _tokenizer(tokenizer).encode_batch_fast, {}
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for a, b in chunks(batch.column("text")):
                 part = batch.slice(a, b - a)
-                words = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                unseen = list(set().union(*words).difference(known))
-                for word, found in zip(unseen, encode(unseen, add_special_tokens=False)):
-                    known[word] = array("I", found.ids).tobytes()
-                owners, pieces, starts, ids = [], [], [], []
-                for owner, own in enumerate(words):
-                    tokens = b"".join(map(known.__getitem__, own)) + end
-                    for piece, at in enumerate(range(0, len(tokens), size * ID_BYTES)):
-                        owners.append(owner)
-                        pieces.append(piece)
-                        starts.append(at // ID_BYTES)
-                        ids.append(tokens[at : at + size * ID_BYTES])
-                lengths = pa.array([len(i) // ID_BYTES for i in ids], pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(owners, pa.int64())), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                     lengths, pa.array(ids, pa.binary())],
-                    ["id", "piece", "start", "length", "ids"],
-                )
+                texts = pc.replace_substring(pc.fill_null(part.column("text"), ""), "\n", " ")
+                tokens, first = encoder.ids(pc.split_pattern(texts, " "))
+                tokens = np.insert(tokens, first[1:], end_id)
+                first = first + np.arange(len(first))
+                pieces = -(-np.diff(first) // size)
+                owners = np.repeat(np.arange(len(part)), pieces)
+                piece = np.arange(len(owners)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                bounds = np.append(first[owners] + piece * size, len(tokens))
+                buffers = [None, pa.py_buffer(bounds * ID_BYTES), pa.py_buffer(tokens.astype("<u4"))]
+                ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(owners), buffers).cast(pa.binary())
+                columns = [part.column("id").take(pa.array(owners)), piece.astype(np.int32), piece * size, np.diff(bounds), ids]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adlens.llm import packing
 from adlens.llm.packing import pack, plan, token_pieces
 
 
@@ -77,6 +78,11 @@ def test_documents_are_packed_whole(spark):
     assert used == _sequences_one_by_one([r.length for r in rows], 64)
 
 
+def test_next_task_knows_the_words_of_those_before():
+    spec = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    assert packing._encoder(spec) is packing._encoder(spec)
+
+
 def test_no_documents(spark):
     pieces = spark.createDataFrame([], "id long, length long")
     assert pack(pieces, "length", ["id"]).columns == ["id", "length", "sequence_id", "offset"]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from adlens.llm import sentencepiece_codec
+from adlens.llm import sentencepiece_codec, word_tokens
 from adlens.llm.queries import token_model
 from adlens.llm.sentencepiece_codec import decode_ids, encode_texts
 from adlens.llm.word_tokens import WordTokens
@@ -66,3 +66,21 @@ def test_each_word_is_encoded_once():
         got = encoder.ids(pa.array(texts, pa.list_(pa.string())))
         assert [x.tolist() for x in got] == [ids, first]
     assert sorted(seen) == ["", "ab", "abc", "d"]
+
+
+def test_words_that_come_up_again_stay_known(monkeypatch):
+    monkeypatch.setattr(word_tokens, "REMEMBERED_WORDS", 3)
+    seen = []
+
+    class Lengths:
+        """Stands in for a tokenizer: a word's only id is its length."""
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            seen.extend(words)
+            return [SimpleNamespace(ids=[len(w)]) for w in words]
+
+    encoder = WordTokens(Lengths())
+    for n in range(20):
+        assert encoder.ids(pa.array([["often", f"{n}", "often"]]))[0].tolist() == [5, len(str(n)), 5]
+    assert sorted(seen) == sorted(["often", *map(str, range(20))])
+    assert len(encoder._known) + len(encoder._older) <= 10
