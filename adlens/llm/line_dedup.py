@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import drop_work_path, new_work_path, shared_root
+from adlens.session import drop_work_path, new_work_path, shared_root, store
 
 # Frequencies of words are kept as levels in a table of fixed size.  A word takes the level of its slot:
 # 0 up to an equal share of all words, and one more for each doubling.
@@ -40,9 +40,7 @@ def _numbers(values: list[int]) -> Column:
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written to the shared folder once and read by all their uses."""
-    path = new_work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return store(rows, new_work_path(rows.sparkSession, name))
 
 
 def _plain(text: Column) -> Column:
@@ -101,8 +99,7 @@ def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataF
     asked = _stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "asked-lines")
     texts = lines.join(asked, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
     path = new_work_path(lines.sparkSession, "line-words")
-    texts.select("key", "place", _words(F.col("text")).alias("words")).write.parquet(path)
-    sets = lines.sparkSession.read.parquet(path)
+    sets = store(texts.select("key", "place", _words(F.col("text")).alias("words")), path)
     both = pairs.join(sets.toDF("a", "a_place", "a_words"), "a").join(sets.toDF("b", "b_place", "b_words"), "b")
     # The same as shared >= percent of the union.
     similar = F.size(F.array_intersect("a_words", "b_words")) * (100 + percent) >= (F.size("a_words") + F.size("b_words")) * percent
@@ -176,11 +173,10 @@ def remove_repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent:
     that repeat both id and text lose the same lines.
     """
     found = repeated_lines(docs, id_col, text_col, percent).groupBy("id", "text_key").agg(F.collect_list("line").alias("gone"))
-    rows = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key"),
-        F.split(text_col, "\n").alias("lines"),
-    )
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key"))
     joined = rows.join(found, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")), "left")
+    # Split after the join, so that its shuffle holds each text once.
+    joined = joined.select("row", "gone", F.when(F.col("gone").isNotNull(), F.split(F.col("row")[text_col], "\n")).alias("lines"))
     # The lines that stay are found by a set, so that very long texts take no more time a line than others.
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     kept = F.array_join(F.transform(stay, lambda at: F.get("lines", at)), "\n")

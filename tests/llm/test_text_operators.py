@@ -24,7 +24,7 @@ from adlens.llm.minhash import near_duplicates
 from adlens.llm.recompression import remove_long_repeats
 from adlens.llm.sparse_suffixes import repeated_text
 from adlens.llm.url_rules import Rule, judge_urls
-from adlens.session import shared_root
+from adlens.session import new_work_path, shared_root, store
 
 
 def _texts() -> list[tuple[int | None, str | None, str]]:
@@ -137,6 +137,18 @@ def test_lines_of_different_words_stay(spark):
     assert [r["id"] for r in repeated_lines(frame, "doc_id", "text").collect()] == [3]
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {p for folder in folders for p in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    counts = store(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count(), new_work_path(spark, "counts"))
+    assert shuffle_files() <= before
+    assert counts.count() == 7
+
+
 def test_search_for_repeated_lines_stores_less_than_the_text(spark):
     # Made up: lines of 40 random numbers, none like another.
     texts = ["\n".join(" ".join(str(hash((i, k, w)) % 10**6) for w in range(40)) for k in range(10)) for i in range(500)]
