@@ -80,16 +80,18 @@ def _distinct_lines(lines: DataFrame, levels: Column, percent: int) -> DataFrame
     # A partner shares at least percent of this line's words, so one of the others is left to differ.
     length = f"cast(n - ceil(n * {percent} / 100) + 1 as int)"
     prefix = f"transform(slice({ranked}, 1, {length}), w -> cast((w & 4294967295) - 2147483648 as int))"
-    bits = "aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))"
+    # 128 bits in two halves, as a long line would fill 64 of them and be like any other.
+    half = "aggregate(words, 0L, (bits, w) -> if((w & 64) = {}, bits ^ shiftleft(1L, cast(w & 63 as int)), bits))"
+    bits = F.expr(half.format(0)).alias("bits"), F.expr(half.format(64)).alias("bits2")
     sets = lines.select("key", "place", _words(F.col("text")).alias("words"), levels.alias("levels")).withColumn("n", F.size("words"))
-    sets = sets.select("key", "place", F.struct("n", F.expr(bits).alias("bits"), F.expr(prefix).alias("prefix")).alias("set"))
+    sets = sets.select("key", "place", F.struct("n", *bits, F.expr(prefix).alias("prefix")).alias("set"))
     found = sets.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("set").alias("set"))
     return _stored(found.select("key", "place", "copies", "set.*"), "distinct-lines")
 
 
 def _by_word(distinct: DataFrame) -> DataFrame:
     """A row for each word of each line's prefix, with its place there."""
-    return distinct.select("key", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    return distinct.select("key", "n", "bits", "bits2", F.posexplode("prefix").alias("at", "word"))
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -132,7 +134,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     # The lengths and bitmaps of two lines must allow them to be similar.
     alike = (
         f"least(l.n, r.n) * 100 >= {percent} * greatest(l.n, r.n)"
-        f" AND bit_count(l.bits ^ r.bits) * {100 + percent} <= {100 - percent} * (l.n + r.n)"
+        f" AND (bit_count(l.bits ^ r.bits) + bit_count(l.bits2 ^ r.bits2)) * {100 + percent} <= {100 - percent} * (l.n + r.n)"
     )
     # At the first word they share, both must have enough words left.
     enough = f"least(l.n - l.at, r.n - r.at) * {100 + percent} >= {percent} * (l.n + r.n)"
@@ -146,7 +148,7 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         .filter(F.col("lines") > MANY_LINES)
         .select("word", F.explode(F.array("copied", "any")).alias("hub"))
     )
-    hubs = _stored(_stored(often, "frequent-words").join(distinct.select(hub.alias("hub"), "key", "n", "bits"), "hub").drop("hub"), "line-hubs")
+    hubs = _stored(_stored(often, "frequent-words").join(distinct.select(hub.alias("hub"), "key", "n", "bits", "bits2"), "hub").drop("hub"), "line-hubs")
     first = _by_word(distinct).alias("l").join(hubs.alias("r"), F.expr(f"l.word = r.word AND l.key != r.key AND {alike}")).select(*pair)
     first_found = _later_of_similar(first, lines, percent)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.llm import blocks
+from adlens.llm import blocks, line_dedup
 from adlens.llm.decision_lists import apply_rules, failed_rule, learn, learn_rules
 from adlens.llm.decontamination import benchmark_overlap
 from adlens.llm.importance_resampling import BUCKET_BITS, kth_largest, resample
@@ -137,6 +137,18 @@ def test_lines_of_different_words_stay(spark):
     assert [r["id"] for r in repeated_lines(frame, "doc_id", "text").collect()] == [3]
 
 
+def test_bitmaps_tell_long_lines_apart(spark):
+    rng = random.Random(5)
+    # Made up: lines of 170 words each, none like another.
+    lines = [(n, n, " ".join(f"w{rng.randrange(10**6)}" for _ in range(170))) for n in range(60)]
+    frame = spark.createDataFrame(lines, "key long, place long, text string")
+    rows = line_dedup._distinct_lines(frame, line_dedup._numbers([0] * line_dedup.LEVEL_SLOTS), 80).collect()
+    bits = [[r[c] % 2**64 for c in r.__fields__ if c.startswith("bits")] for r in rows]
+    differ = [sum((x ^ y).bit_count() for x, y in zip(a, b)) for a, b in combinations(bits, 2)]
+    # Similar lines of this length differ in at most 37 words.
+    assert sum(d <= 37 for d in differ) < len(differ) / 100
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
 
