@@ -11,14 +11,18 @@ A common line has many variants that share their prefix.  Each line is first
 compared with two lines of each word that many lines share, one of them the
 most copied.  Only lines that are still kept are then joined with all others.
 
-Only prefixes are stored and shuffled.  The words of the few lines that pass
-all this are read from the documents again.
+Only prefixes are stored and shuffled, and one part of the words is joined
+after the other, so that the rows of only one part lie on disk.  The words of
+the few lines that pass all this are read from the documents again.
 
 Everything here is built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,8 @@ from adlens.session import drop_work_path, new_work_path, shared_root, store
 LEVEL_SLOTS = 1 << 18
 # Words in the prefixes of more lines than this have two of these lines compared with all others first.
 MANY_LINES = 16
+# Lines are joined by one of so many parts of the words at a time.
+WORD_PARTS = 4
 # A line's copies, up to 2047, and this part of its key are packed into one number.
 _KEY_PART = (1 << 52) - 1
 
@@ -89,9 +95,32 @@ def _distinct_lines(lines: DataFrame, levels: Column, percent: int) -> DataFrame
     return _stored(found.select("key", "place", "copies", "set.*"), "distinct-lines")
 
 
-def _by_word(distinct: DataFrame) -> DataFrame:
-    """A row for each word of each line's prefix, with its place there."""
-    return distinct.select("key", "n", "bits", "bits2", F.posexplode("prefix").alias("at", "word"))
+def _by_word(distinct: DataFrame, part: int) -> DataFrame:
+    """A row for each word of each line's prefix that belongs to this ``part`` of the words, with its place there."""
+    others = [c for c in distinct.columns if c != "prefix"]
+    return distinct.select(*others, F.posexplode("prefix").alias("at", "word")).filter(F.pmod("word", F.lit(WORD_PARTS)) == part)
+
+
+def _joined_by_word(left: DataFrame, right: Callable[[int], DataFrame], condition: str) -> DataFrame:
+    """Pairs (a, b) of keys of lines that meet the ``condition`` on ``l`` and ``r``, found for one part of the words after the other."""
+    pair = F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")
+    found = [
+        _stored(_by_word(left, part).alias("l").join(right(part).alias("r"), F.expr(condition)).select(*pair), "word-pairs")
+        for part in range(WORD_PARTS)
+    ]
+    return reduce(DataFrame.union, found)
+
+
+def _likely_asked(lines: DataFrame, asked: DataFrame) -> DataFrame:
+    """``lines`` without most of those whose key isn't ``asked``, so that their texts needn't be shuffled.
+
+    Each asked key sets one of the 64 bits of its slot; there are eight keys to a slot.
+    """
+    slot = F.pmod("key", F.lit(asked.count() // 8 + 1)).alias("slot")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 58) as int))")
+    slots = asked.groupBy(slot).agg(F.bit_or(bit).alias("asked_bits"))
+    marked = lines.select("*", slot).join(F.broadcast(slots), "slot")
+    return marked.filter(F.col("asked_bits").bitwiseAND(bit) != 0).select(*lines.columns)
 
 
 def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -99,7 +128,8 @@ def _later_of_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataF
     # Stored, so that Spark knows their size: few keys go to the lines, not all lines to the keys.
     pairs = _stored(pairs.distinct(), "line-pairs")
     asked = _stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "asked-lines")
-    texts = lines.join(asked, "key", "left_semi").groupBy("key").agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
+    # Not a semi join, which Spark would move before the filter.
+    texts = _likely_asked(lines, asked).join(asked, "key").groupBy("key").agg(F.min("place").alias("place"), F.any_value("text").alias("text"))
     path = new_work_path(lines.sparkSession, "line-words")
     sets = store(texts.select("key", "place", _words(F.col("text")).alias("words")), path)
     both = pairs.join(sets.toDF("a", "a_place", "a_words"), "a").join(sets.toDF("b", "b_place", "b_words"), "b")
@@ -138,7 +168,6 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
     )
     # At the first word they share, both must have enough words left.
     enough = f"least(l.n - l.at, r.n - r.at) * {100 + percent} >= {percent} * (l.n + r.n)"
-    pair = F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b")
 
     hub = F.expr(f"least(copies, 2047L) * {_KEY_PART + 1} + (key & {_KEY_PART})")
     often = (
@@ -149,14 +178,16 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, percent: int = 8
         .select("word", F.explode(F.array("copied", "any")).alias("hub"))
     )
     hubs = _stored(_stored(often, "frequent-words").join(distinct.select(hub.alias("hub"), "key", "n", "bits", "bits2"), "hub").drop("hub"), "line-hubs")
-    first = _by_word(distinct).alias("l").join(hubs.alias("r"), F.expr(f"l.word = r.word AND l.key != r.key AND {alike}")).select(*pair)
+    searched = distinct.select("key", "n", "bits", "bits2", "prefix")
+    first = _joined_by_word(searched, lambda part: hubs, f"l.word = r.word AND l.key != r.key AND {alike}")
     first_found = _later_of_similar(first, lines, percent)
 
-    left = _by_word(distinct.join(first_found, "key", "left_anti"))
-    gone = _by_word(distinct.join(first_found, "key", "left_semi"))
-    same_word = f"l.word = r.word AND {alike} AND {enough}"
-    rest = left.alias("l").join(left.alias("r"), F.expr(f"{same_word} AND l.key < r.key")).select(*pair)
-    rest = rest.union(left.alias("l").join(gone.alias("r"), F.expr(same_word)).select(*pair))
+    path = new_work_path(docs.sparkSession, "searched-lines")
+    gone = first_found.withColumn("is_gone", F.lit(True))
+    searched = store(searched.join(gone, "key", "left").withColumn("gone", F.coalesce("is_gone", F.lit(False))).drop("is_gone"), path)
+    not_both_gone = "l.key < r.key AND NOT (l.gone AND r.gone)"
+    rest = _joined_by_word(searched, lambda part: _by_word(searched, part), f"l.word = r.word AND {not_both_gone} AND {alike} AND {enough}")
+    drop_work_path(docs.sparkSession, path)
     similar = first_found.union(_later_of_similar(rest, lines, percent)).distinct().withColumn("similar", F.lit(True))
     firsts = distinct.select("key", F.col("place").alias("first")).join(similar, "key", "left")
     return (

@@ -161,6 +161,22 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert counts.count() == 7
 
 
+def test_most_lines_that_are_not_compared_are_left_out_before_the_shuffle(spark):
+    lines = spark.range(20_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("place"), F.lit("words").alias("text"))
+    asked = lines.filter("place % 20 = 0").select("key")
+    places = {r["place"] for r in line_dedup._likely_asked(lines, asked).collect()}
+    assert places >= set(range(0, 20_000, 20)) and len(places) < 5_000
+    assert line_dedup._likely_asked(lines, asked.limit(0)).count() == 0
+
+
+def test_lines_are_joined_by_one_part_of_the_words_at_a_time(spark):
+    prefixes = [(k, [(k * 7919 + i * 104_729) % 1000 - 500 for i in range(5)]) for k in range(200)]
+    frame = spark.createDataFrame(prefixes, "key long, prefix array<int>")
+    parts = [[tuple(r) for r in line_dedup._by_word(frame, part).collect()] for part in range(line_dedup.WORD_PARTS)]
+    assert max(map(len, parts)) < 500
+    assert sorted(sum(parts, [])) == [(k, at, word) for k, words in prefixes for at, word in enumerate(words)]
+
+
 def test_search_for_repeated_lines_stores_less_than_the_text(spark):
     # Made up: lines of 40 random numbers, none like another.
     texts = ["\n".join(" ".join(str(hash((i, k, w)) % 10**6) for w in range(40)) for k in range(10)) for i in range(500)]
