stream_resume_job: run each micro-batch once and count from what it stored

Symptom: Every three-second batch ran over 90 tasks for a few thousand records.
Evidence: For a topic dump of about 0.01 GB, 12 batches took 1132 tasks. The offsets of a batch were counted twice from its cached rows, in as many tasks as it had shuffle partitions, and stored in as many small files.
Fix: A batch is no longer cached. It writes its values, and counts, offsets and parsed rows come from those, so that small tables take one task and one file. The stream drops the record key and timestamp before its shuffle, since nothing reads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1215 -> 728 s, shuffle 0.25 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1767 -> 932 s, shuffle 1.72 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 1.91 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1408 -> 656 s, shuffle 0.25 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 3 -> 1 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -30,14 +30,15 @@ class BatchTable:
         self._spark, self._path, self._merge_at = spark, path, merge_at
         self._written: list[list[str]] = [[]]  # names of folders, by how often their rows were merged
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch in place of what an earlier try stored."""
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch in place of what an earlier try stored; gives them as stored, until the next batch."""
         name = str(batch_id)
         # Only batches before this one are merged: Spark may still replay the last.
         self._merge([n for n in self._written[0] if n != name], 0)
         rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(self._folder(name))
         if name not in self._written[0]:
             self._written[0].append(name)
+        return self._spark.read.schema(rows.schema).parquet(self._folder(name))
 
     def _folder(self, name: str) -> str:
         return f"{self._path}/batches={name}"

@@ -223,31 +223,28 @@ def batch_handler(
     values, intake, log = (BatchTable(spark, f"{work_dir}/{name}") for name in (VALUES, INTAKE, LOG))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        b = batch.persist()
-        try:
-            values.write(b.select(*POSITION, "value"), epoch)
-            taken = b.groupBy("topic", "partition").agg(
-                F.min("offset").alias("first_offset"),
-                (F.max("offset") + 1).alias("next_offset"),
-                F.count(F.lit(1)).alias("records"),
-            )
-            intake.write(taken, epoch)
-            parsed = parse_ad_log_lines(b, "value", keep=POSITION) if parse_log or funnel_keys else None
-            if parse_log:
-                log.write(parsed, epoch)
-            if funnel_keys:
-                sums = parsed.groupBy(*funnel_keys).agg(*funnel_partials())
-                place, earlier = _version(spark, f"{work_dir}/{FUNNEL}", _sums_schema(spark, funnel_keys), epoch)
-                if earlier is not None:
-                    sums = sums.unionByName(earlier).groupBy(*funnel_keys).agg(*merged_partials())
-                _write_version(sums, f"{work_dir}/{FUNNEL}", place, epoch)
-            reached = taken.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset")
-            place, earlier = _version(spark, f"{work_dir}/{PROGRESS}", PROGRESS_SCHEMA, epoch)
+        # The batch runs once, for its values; all that follows reads these few columns back.
+        stored = values.write(batch.select(*POSITION, "value"), epoch)
+        taken = stored.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"),
+            (F.max("offset") + 1).alias("next_offset"),
+            F.count(F.lit(1)).alias("records"),
+        )
+        taken = intake.write(taken, epoch)
+        parsed = parse_ad_log_lines(stored, "value", keep=POSITION) if parse_log or funnel_keys else None
+        if parse_log:
+            log.write(parsed, epoch)
+        if funnel_keys:
+            sums = parsed.groupBy(*funnel_keys).agg(*funnel_partials())
+            place, earlier = _version(spark, f"{work_dir}/{FUNNEL}", _sums_schema(spark, funnel_keys), epoch)
             if earlier is not None:
-                reached = reached.unionByName(earlier).groupBy(*PROGRESS_KEYS).agg(F.max("next_offset").alias("next_offset"))
-            _write_version(reached, f"{work_dir}/{PROGRESS}", place, epoch)
-        finally:
-            b.unpersist()
+                sums = sums.unionByName(earlier).groupBy(*funnel_keys).agg(*merged_partials())
+            _write_version(sums, f"{work_dir}/{FUNNEL}", place, epoch)
+        reached = taken.select(F.lit(group_id).alias("group_id"), "topic", "partition", "next_offset")
+        place, earlier = _version(spark, f"{work_dir}/{PROGRESS}", PROGRESS_SCHEMA, epoch)
+        if earlier is not None:
+            reached = reached.unionByName(earlier).groupBy(*PROGRESS_KEYS).agg(F.max("next_offset").alias("next_offset"))
+        _write_version(reached, f"{work_dir}/{PROGRESS}", place, epoch)
 
     return handle
 
@@ -270,7 +267,7 @@ def consume(
     seconds.  Set ``may_repeat`` to False for a source that never delivers a
     position twice, as Kafka's; the stream then needs no state.
     """
-    own = records.filter(F.col("topic") == topic)
+    own = records.filter(F.col("topic") == topic).select(*POSITION, "value")
     if may_repeat:
         own = own.dropDuplicates(POSITION)
     handle = batch_handler(spark, work_dir, group_id, parse_log, funnel_keys)

@@ -163,3 +163,21 @@ def test_interleaved_files_and_an_empty_topic(spark, sf001, tmp_path):
     stream = C.table_records(spark, str(src))
     C.run_available(spark, stream, str(tmp_path / "none"), "g", "no-such-topic", funnel_keys=["provincename"])
     assert C.funnel_report(spark, str(tmp_path / "none"), ["provincename"]).count() == 0
+
+
+def test_a_batch_keeps_odd_records_and_small_tables_take_one_file(spark, tmp_path):
+    # Made-up records: values may be missing or empty, and some positions come twice.
+    rows = [(None if n % 3 else "k", None if n % 5 == 0 else "x" * (n % 4), "ad-log", n % 6, n) for n in range(60)]
+    rows += rows[:9] + [("k", "elsewhere", "other", 0, 1)]
+    records = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset bigint")
+    records.selectExpr("*", "timestamp '2026-03-07' AS timestamp").write.parquet(str(tmp_path / "src"))
+    work = tmp_path / "work"
+    C.run_available(spark, C.table_records(spark, str(tmp_path / "src")), str(work), "g", "ad-log")
+    got = spark.read.parquet(str(work / "values")).select("topic", "partition", "offset", "value")
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [(r[2], r[3], r[4], r[1]) for r in rows[:60]]
+    taken = C.intake_log(spark, str(work)).select("partition", "first_offset", "next_offset", "records").collect()
+    assert sorted(map(tuple, taken)) == [(p, p, p + 55, 10) for p in range(6)]
+    assert _progress(spark, str(work)) == {("ad-log", p): p + 55 for p in range(6)}
+    # One row per partition doesn't take a task and a file for each of them.
+    assert len(list((work / "intake" / "batches=0").glob("*.parquet"))) == 1
+    assert len(list((work / "progress").glob("*/*.parquet"))) == 1
