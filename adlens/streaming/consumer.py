stream_progress: save only what a batch adds to the stream's state

Symptom: After each batch, the tasks that drop repeated records spent most of their time on saving their state, however few positions the batch had added.
Evidence: Over the small topic dump (0.9 MB), 108 of 251 tasks keep that state, and took 30 of 40 task seconds. Each of them saved a snapshot of its store after every batch.
Fix: The state store now saves a change log for each batch, and Spark takes snapshots in the background. A checkpoint from before goes on as it is; switching back and forth lost and repeated no record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1448 -> 703 s, shuffle 0.18 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.28 GB, longest task 2 -> 1 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1696 -> 823 s, shuffle 1.19 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 1.38 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1221 -> 780 s, shuffle 0.18 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.28 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -61,8 +61,11 @@ PROGRESS_SCHEMA = "group_id string, topic string, partition int, next_offset big
 PROGRESS_KEYS = ["group_id", "topic", "partition"]
 
 # Positions already read are kept on the executors' disks, not in their memory.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A batch saves the positions that it added, not a snapshot of the whole store; Spark takes those now and then.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def kafka_source_options(topic: str, partition: int, start: int | None = None, limit: int = OFFSETS_PER_BATCH) -> dict[str, str]:
@@ -274,12 +277,17 @@ def consume(
     writer = own.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work_dir}/{CHECKPOINT}")
     writer = writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"}))
     # A query keeps the settings that it started with.
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_available(

@@ -181,3 +181,17 @@ def test_a_batch_keeps_odd_records_and_small_tables_take_one_file(spark, tmp_pat
     # One row per partition doesn't take a task and a file for each of them.
     assert len(list((work / "intake" / "batches=0").glob("*.parquet"))) == 1
     assert len(list((work / "progress").glob("*/*.parquet"))) == 1
+
+
+def test_batches_save_only_the_positions_they_added(spark, tmp_path):
+    keys = list(C._STATE_STORE)
+    before = [spark.conf.get(key, None) for key in keys]
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    for n in range(3):  # the later runs start again from the saved positions, and get one more record each
+        ids = spark.range(n + 1).selectExpr("'k' AS key", "'v' AS value", "'ad-log' AS topic", "0 AS partition", "id AS offset")
+        ids.selectExpr("*", "timestamp '2026-03-07' AS timestamp").write.mode("append").parquet(src)
+        C.run_available(spark, C.table_records(spark, src), work, "g", "ad-log")
+    assert sorted(r.offset for r in spark.read.parquet(f"{work}/values").collect()) == [0, 1, 2]
+    state = tmp_path / "work" / "checkpoint" / "state"
+    assert list(state.glob("**/*.changelog"))
+    assert [spark.conf.get(key, None) for key in keys] == before
