@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.functions.ids import primary_user_id
 from adlens.operators import profiles as P
 from adlens.plans.geo import refreshed_area_cells
 from adlens.plans.tagging import app_dictionary, stop_word_list
@@ -20,11 +21,21 @@ def new_profiles(
 
     ``cache_path`` is the persistent business-area cache table (a fresh one
     seeded from the folder's ``area_cache`` when not given).
+
+    Log rows are shuffled once, by user, before they are spread out into tags.
+    The rows of a frequent user would all meet in one task, so their tags are
+    summed where they are first, and only the sums are shuffled.
     """
     log = log if log is not None else read_table(spark, data_dir, "bid_log")
     cells = refreshed_area_cells(spark, data_dir, cache_path=cache_path, log=log)
-    tags = P.row_tags(log, app_dictionary(spark, data_dir), stop_word_list(spark, data_dir), cells)
-    return P.profile_arrays(P.sum_profiles(tags))
+    sides = app_dictionary(spark, data_dir), stop_word_list(spark, data_dir), cells
+    frequent = P.frequent_users(log)
+    is_frequent = primary_user_id().isin(frequent)
+    profiles = P.profile_arrays(P.sum_profiles(P.row_tags(log.filter(~is_frequent), *sides, by_user=True)))
+    if frequent:
+        tags = P.row_tags(log.filter(is_frequent), *sides)
+        profiles = profiles.unionByName(P.profile_arrays(P.sum_profiles(tags)))
+    return profiles
 
 
 def profile_text_export(spark: SparkSession, data_dir: str, cache_path: str | None = None) -> DataFrame:

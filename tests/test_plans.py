@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import primary_user_id
-from adlens.plans import geo, reports, tagging
+from adlens.plans import geo, profiles, reports, tagging
 from adlens.session import read_table
 
 
@@ -62,6 +62,13 @@ def test_device_reports_use_one_exchange(spark, sf001):
     assert text.count("Exchange (") == 1
 
 
+def test_profiles_are_not_shuffled_by_tag(spark, sf001):
+    log = read_table(spark, sf001, "bid_log").withColumn("imei", F.monotonically_increasing_id().cast("string"))
+    text = plan_text(profiles.new_profiles(spark, sf001, log=log))
+    by_user = [line for line in text.splitlines() if re.match(r"Arguments: hashpartitioning\(user_id", line)]
+    assert len(by_user) == 1 and "tag" not in by_user[0]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reach_within_five_percent(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"

@@ -210,6 +210,23 @@ def test_daily_profiles_against_plain_python(spark, tagged, tmp_path):
     assert {r.user_id: r.tags for r in profile_jobs.profile_text_export(spark, data_dir).collect()} == text
 
 
+def test_frequent_and_other_users_get_the_same_profiles(spark, sf001):
+    # Made-up device ids: a placeholder on every fourth row, and users with one or two rows.
+    rows = [{"imei": "0" if n % 4 == 0 else f"i{n // 2}", "client": n % 3, "keywords": "abcd|ef|abcd" if n % 2 else None} for n in range(2400)]
+    rows += rows[4:12] + [{}, {"imei": None, "mac": " "}, {"imei": None, "mac": "m"}]
+    log = log_rows(spark, rows)
+    frequent = P.frequent_users(log)
+    assert "IM: 0" in frequent and len(frequent) < 10
+    want = defaultdict(Counter)
+    codes = {0: " D00010004", 1: " D00010001", 2: " D00010002"}
+    for row in rows:
+        if user := f"IM: {row['imei']}" if row.get("imei") else "MA: m" if row.get("mac") == "m" else None:
+            want[user].update([codes[row.get("client", 0)], " D00020005", " D00030004", *["Kabcd"] * 2 * bool(row.get("keywords"))])
+    got = profile_jobs.new_profiles(spark, sf001, log=log).collect()
+    assert len(got) == len(want)
+    assert {r.user_id: [tuple(t) for t in r.tags] for r in got} == {user: sorted(tags.items()) for user, tags in want.items()}
+
+
 def test_business_area_profiles_against_plain_python(spark, tagged):
     data_dir, rows = tagged
     want = Counter()
